@@ -139,14 +139,80 @@ def _rule_predicate(code: Column, tokens, exact, ex_exact, ex_prefix) -> Column:
     return inc & ~exc
 
 
-def cancer_type(code: Column) -> Column:
-    """Cancer type of a normalized ICD-10-CM code, or NULL."""
+def cancer_type_by_rules(code: Column) -> Column:
+    """Cancer type by evaluating the ordered rules one by one (the reference form)."""
     return classify_first_match([(label, _rule_predicate(code, *rest)) for label, *rest in CANCER_RULES])
 
 
+def _token_matches_py(code: str, token: str) -> bool:
+    if len(token) == 3:
+        return len(code) >= 4 and code[3] == "." and all(t in ("_", c) for t, c in zip(token, code[:3]))
+    return code.startswith(token)
+
+
+def _first_rule_py(code: str) -> str | None:
+    """The first matching rule's type for one code, evaluated in Python."""
+    for label, tokens, exact, ex_exact, ex_prefix in CANCER_RULES:
+        hit = any(_token_matches_py(code, t) for t in tokens) or code in exact
+        if hit and code not in ex_exact and not any(code.startswith(p) for p in ex_prefix):
+            return label
+    return None
+
+
+def _compiled_lookups() -> tuple[dict, dict, dict]:
+    """Compile the ordered rules into exact-code, five-character and category lookups.
+
+    Rule tokens are at most five characters, so a code's type depends only on
+    whether it equals a listed exact code, on its first five characters when
+    those are a listed prefix, and otherwise on its three-character category.
+    Each key's type is found by running the ordered rules on a representative
+    code, so the lookups agree with the rules by construction.
+    """
+    exact_keys, prefix_keys, category_keys = set(), set(), set()
+    for _, tokens, exact, ex_exact, ex_prefix in CANCER_RULES:
+        exact_keys.update(exact)
+        exact_keys.update(ex_exact)
+        for t in [*tokens, *ex_prefix]:
+            if len(t) == 3:
+                cats = [t[:2] + str(d) for d in range(10)] if t[2] == "_" else [t]
+                category_keys.update(cats)
+            else:
+                prefix_keys.add(t)
+                category_keys.add(t[:3])
+    # '#' appears in no token, so a representative never hits a longer key.
+    exact = {k: _first_rule_py(k) for k in exact_keys}
+    prefix = {k: _first_rule_py(k + "#") for k in prefix_keys}
+    category = {k: _first_rule_py(k + ".#") for k in category_keys}
+    return exact, prefix, category
+
+
+def _map_literal(d: dict) -> Column:
+    pairs = []
+    for k, v in sorted(d.items()):
+        pairs += [F.lit(k), F.lit(v).cast("string")]
+    return F.create_map(*pairs)
+
+
+def cancer_type(code: Column) -> Column:
+    """Cancer type of a normalized ICD-10-CM code, or NULL.
+
+    Three map lookups instead of one pattern test per rule: the exact code,
+    then its first five characters, then its dotted three-character category.
+    """
+    exact, prefix, category = (_map_literal(m) for m in _compiled_lookups())
+    k5 = F.substring(code, 1, 5)
+    dotted = F.substring(code, 4, 1) == "."
+    by_category = F.when(dotted, F.try_element_at(category, F.substring(code, 1, 3)))
+    by_prefix = F.when(F.map_contains_key(prefix, k5), F.try_element_at(prefix, k5)).otherwise(by_category)
+    return F.when(F.map_contains_key(exact, code), F.try_element_at(exact, code)).otherwise(by_prefix)
+
+
+VTE_TYPE = {code: label for label, codes in VTE_CODES.items() for code in codes}
+
+
 def vte_type(code: Column) -> Column:
     """VTE type of a normalized code, or NULL."""
-    return classify_first_match([(label, code.isin(codes)) for label, codes in VTE_CODES.items()])
+    return F.try_element_at(_map_literal(VTE_TYPE), code)
 
 
 def is_metastatic(code: Column) -> Column:

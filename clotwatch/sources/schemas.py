@@ -6,8 +6,6 @@ cannot be read as these types fail the job instead of yielding rows.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
-
 _CYCLE_DAY = (
     "struct<cycle_day_key: bigint, cycle_number: int, day_number: int, "
     "cycle_status: string, day_status: string>"
@@ -81,21 +79,35 @@ DDL = {
 
 TABLES = tuple(DDL)
 
-SCHEMAS: dict[str, StructType] = {name: StructType.fromDDL(ddl) for name, ddl in DDL.items()}
+# Readers accept the DDL text directly, so no session is needed to build them.
+SCHEMAS: dict[str, str] = dict(DDL)
+
+
+def _columns(ddl: str) -> list[tuple[str, str]]:
+    """Top-level (name, type) pairs of a DDL string (nested types kept whole)."""
+    cols, depth, cur = [], 0, ""
+    for ch in ddl + ",":
+        if ch == "," and depth == 0:
+            name, _, typ = cur.strip().partition(" ")
+            cols.append((name, typ.strip()))
+            cur = ""
+            continue
+        depth += ch == "<"
+        depth -= ch == ">"
+        cur += ch
+    return cols
+
+
+COLUMNS = {name: _columns(ddl) for name, ddl in DDL.items()}
 
 # Tables without a live-row marker: dimensions count every row.
 DIMENSIONS = ("providers", "medications", "patients")
 
 # Each table's identifying key: its first column.
-FIRST_COLUMN = {name: SCHEMAS[name].fields[0].name for name in TABLES}
+FIRST_COLUMN = {name: COLUMNS[name][0][0] for name in TABLES}
 
-# Columns holding yyyyMMdd int keys, per fact table.
+# Columns holding yyyyMMdd int keys, per table.
 DATE_KEY_COLUMNS = {
-    name: [
-        f.name
-        for f in SCHEMAS[name].fields
-        if f.dataType.simpleString() == "int"
-        and (f.name.endswith("_date_key") or f.name == "date_key")
-    ]
+    name: [c for c, t in COLUMNS[name] if t == "int" and (c.endswith("_date_key") or c == "date_key")]
     for name in TABLES
 }
