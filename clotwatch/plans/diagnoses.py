@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clotwatch.config import ScreeningConfig
 from clotwatch.functions.dates import decode_date_key, is_open_end, key_of, key_window
 from clotwatch.functions.text import norm
-from clotwatch.operators.aggregate import modal_value, top_one_per_group
+from clotwatch.operators.aggregate import modal_value
 from clotwatch.operators.rules import flag
 from clotwatch.operators.temporal import in_window, real_key
 from clotwatch.plans import codes
@@ -70,29 +70,57 @@ def diagnosis_event_union(src: Sources, cfg: ScreeningConfig = ScreeningConfig()
     )
 
 
-def diagnosis_history(src: Sources, cfg: ScreeningConfig = ScreeningConfig()) -> DataFrame:
-    """Metastasis, VTE and paralysis features per patient in one aggregate.
+def diagnosis_features(src: Sources, cfg: ScreeningConfig = ScreeningConfig()) -> DataFrame:
+    """Primary cancer type and metastasis, VTE and paralysis history per patient, from one scan.
 
-    has_metastatic_icd / metastatic_icd_date: a metastatic code within
-    [I-3m, I+3m], dated by the earliest key. vte_hx_date: latest VTE key on or
-    before I, any lookback. paralysis_hx_date: latest paralysis key within
-    [I-12m, I]. Dates decode the chosen key, so an invalid key gives NULL.
+    cancer_type: the type with the most rows within [I-3m, I+3m], ties to the
+    earliest key, then the name. has_metastatic_icd / metastatic_icd_date: a
+    metastatic code within [I-3m, I+3m], dated by the earliest key.
+    vte_hx_date: latest VTE key on or before I, any lookback.
+    paralysis_hx_date: latest paralysis key within [I-12m, I]. Dates decode
+    the chosen key, so an invalid key gives NULL.
+
+    Two aggregates, both combined map-side: per (patient, cancer type in the
+    window) and then per patient, which picks the modal type and folds the
+    history partials.
     """
     i_key = key_of(cfg.as_of)
     lo3, hi3 = key_window(cfg.as_of, 3, 3)
     lo12, _ = key_window(cfg.as_of, 12, None)
     dx = classify_codes(diagnosis_event_union(src, cfg))
     key = F.col("start_date_key")
-    met = (F.col("is_metastatic") == 1) & in_window(key, lo3, hi3)
+    in3 = in_window(key, lo3, hi3)
+    cancer = F.col("cancer_type").isNotNull() & in3
+    met = (F.col("is_metastatic") == 1) & in3
     vte = F.col("vte_type").isNotNull() & (key <= i_key)
     par = (F.col("is_paralysis") == 1) & in_window(key, lo12, i_key)
-    agg = dx.where(met | vte | par).groupBy("patient_durable_key").agg(
-        F.min(F.when(met, key)).alias("met_key"),
-        F.max(F.when(vte, key)).alias("vte_key"),
-        F.max(F.when(par, key)).alias("paralysis_key"),
+    per_type = (
+        dx.where(cancer | met | vte | par)
+        .withColumn("window_type", F.when(cancer, F.col("cancer_type")))
+        .groupBy("patient_durable_key", "window_type")
+        .agg(
+            F.count_if(cancer).alias("n_rows"),
+            F.min(F.when(cancer, key)).alias("first_key"),
+            F.min(F.when(met, key)).alias("met_key"),
+            F.max(F.when(vte, key)).alias("vte_key"),
+            F.max(F.when(par, key)).alias("paralysis_key"),
+        )
+    )
+    typed = F.col("window_type").isNotNull()
+    agg = per_type.groupBy("patient_durable_key").agg(
+        F.min_by(
+            F.struct(F.col("window_type").alias("cancer_type"), "n_rows", "first_key"),
+            F.when(typed, F.struct(-F.col("n_rows"), F.col("first_key"), F.col("window_type"))),
+        ).alias("top"),
+        F.min("met_key").alias("met_key"),
+        F.max("vte_key").alias("vte_key"),
+        F.max("paralysis_key").alias("paralysis_key"),
     )
     return agg.select(
         "patient_durable_key",
+        F.col("top.cancer_type").alias("cancer_type"),
+        F.col("top.n_rows").cast("long").alias("cancer_rows"),
+        F.col("top.first_key").alias("cancer_first_key"),
         F.when(F.col("met_key").isNotNull(), 1).otherwise(0).alias("has_metastatic_icd"),
         decode_date_key("met_key").alias("metastatic_icd_date"),
         decode_date_key("vte_key").alias("vte_hx_date"),
@@ -103,6 +131,9 @@ def diagnosis_history(src: Sources, cfg: ScreeningConfig = ScreeningConfig()) ->
     )
 
 
+diagnosis_history = diagnosis_features
+
+
 def metastasis_features(src: Sources, cfg: ScreeningConfig = ScreeningConfig()) -> DataFrame:
     return diagnosis_history(src, cfg).where(F.col("met_key").isNotNull()).select(
         "patient_durable_key", "has_metastatic_icd", "metastatic_icd_date"
@@ -123,16 +154,11 @@ def paralysis_history(src: Sources, cfg: ScreeningConfig = ScreeningConfig()) ->
 
 def primary_cancer_type(src: Sources, cfg: ScreeningConfig = ScreeningConfig()) -> DataFrame:
     """Cancer type with the most rows within [I-3m, I+3m]; ties to the earliest key, then the name."""
-    lo3, hi3 = key_window(cfg.as_of, 3, 3)
-    dx = classify_codes(diagnosis_event_union(src, cfg)).where(
-        F.col("cancer_type").isNotNull() & in_window("start_date_key", lo3, hi3)
-    )
-    top = modal_value(dx, ["patient_durable_key"], "cancer_type", "start_date_key")
-    return top.select(
+    return diagnosis_features(src, cfg).where(F.col("cancer_type").isNotNull()).select(
         "patient_durable_key",
         "cancer_type",
-        "n_rows",
-        F.col("first_time").alias("first_date_key"),
+        F.col("cancer_rows").alias("n_rows"),
+        F.col("cancer_first_key").alias("first_date_key"),
     )
 
 
