@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clotwatch.functions.text import literal_map, map_get
 from clotwatch.operators.rules import classify_first_match
 
 # (cancer type, tokens, exact codes, excluded exact codes, excluded prefixes)
@@ -186,11 +187,7 @@ def _compiled_lookups() -> tuple[dict, dict, dict]:
     return exact, prefix, category
 
 
-def _map_literal(d: dict) -> Column:
-    pairs = []
-    for k, v in sorted(d.items()):
-        pairs += [F.lit(k), F.lit(v).cast("string")]
-    return F.create_map(*pairs)
+_COMPILED = _compiled_lookups()
 
 
 def cancer_type(code: Column) -> Column:
@@ -199,12 +196,12 @@ def cancer_type(code: Column) -> Column:
     Three map lookups instead of one pattern test per rule: the exact code,
     then its first five characters, then its dotted three-character category.
     """
-    exact, prefix, category = (_map_literal(m) for m in _compiled_lookups())
+    exact, prefix, category = (literal_map(m) for m in _COMPILED)
     k5 = F.substring(code, 1, 5)
     dotted = F.substring(code, 4, 1) == "."
-    by_category = F.when(dotted, F.try_element_at(category, F.substring(code, 1, 3)))
-    by_prefix = F.when(F.map_contains_key(prefix, k5), F.try_element_at(prefix, k5)).otherwise(by_category)
-    return F.when(F.map_contains_key(exact, code), F.try_element_at(exact, code)).otherwise(by_prefix)
+    by_category = F.when(dotted, map_get(category, F.substring(code, 1, 3)))
+    by_prefix = F.when(F.map_contains_key(prefix, k5), map_get(prefix, k5)).otherwise(by_category)
+    return F.when(F.map_contains_key(exact, code), map_get(exact, code)).otherwise(by_prefix)
 
 
 VTE_TYPE = {code: label for label, codes in VTE_CODES.items() for code in codes}
@@ -212,7 +209,7 @@ VTE_TYPE = {code: label for label, codes in VTE_CODES.items() for code in codes}
 
 def vte_type(code: Column) -> Column:
     """VTE type of a normalized code, or NULL."""
-    return F.try_element_at(_map_literal(VTE_TYPE), code)
+    return map_get(literal_map(VTE_TYPE), code)
 
 
 def is_metastatic(code: Column) -> Column:
