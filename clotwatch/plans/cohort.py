@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clotwatch.config import ScreeningConfig
-from clotwatch.functions.dates import decode_date_key, is_real_key
+from clotwatch.functions.dates import decode_date_key, encode_date_key, is_real_key, midnight
 from clotwatch.sources.reader import Sources, live
 
 PAST_STATUSES = ["STARTED", "COMPLETED"]
@@ -215,3 +215,35 @@ def plan_cycle1_orders(src: Sources, cfg: ScreeningConfig = ScreeningConfig()) -
             "name",
         )
     )
+
+
+# Month offsets of the feature windows around the index date.
+WINDOW_MONTHS = {"m12": -12, "m6": -6, "m3": -3, "p3": 3, "p6": 6}
+
+
+def plan_windows(cohort_rows: DataFrame, index: str = "index_date") -> DataFrame:
+    """Add each row's window bounds around its own index date.
+
+    For every offset in WINDOW_MONTHS a date (``<name>_date``, calendar months
+    with month-end clamping) and its yyyyMMdd key (``<name>_key``); the next
+    day and its key; and the index day's timestamp bounds [day_start, day_end).
+    Bounds are column expressions, so rows with different index dates each
+    get their own windows without a join.
+    """
+    i = F.col(index)
+    cols = {}
+    for name, months in WINDOW_MONTHS.items():
+        cols[f"{name}_date"] = F.add_months(i, months)
+        cols[f"{name}_key"] = encode_date_key(F.add_months(i, months))
+    cols["next_day_date"] = F.date_add(i, 1)
+    cols["next_day_key"] = encode_date_key(F.date_add(i, 1))
+    cols["index_key"] = encode_date_key(i)
+    cols["day_start"] = midnight(i)
+    cols["day_end"] = midnight(F.date_add(i, 1))
+    return cohort_rows.withColumns(cols)
+
+
+def plan_index_windows(src: Sources, cfg: ScreeningConfig = ScreeningConfig()) -> DataFrame:
+    """Per upcoming plan: the index date and the window bounds every feature uses."""
+    spine = plan_cohort(src, cfg).select("patient_durable_key", "treatment_plan_key", "index_date")
+    return plan_windows(spine)

@@ -37,6 +37,10 @@ def future_plan_cohort(spark, location, as_of=EXTRACT_DATE):
     return _run(cohort.future_plan_cohort, spark, location, as_of)
 
 
+def plan_index_windows(spark, location, as_of=EXTRACT_DATE):
+    return _run(cohort.plan_index_windows, spark, location, as_of)
+
+
 def plan_cycle1_orders(spark, location, as_of=EXTRACT_DATE):
     return _run(cohort.plan_cycle1_orders, spark, location, as_of).select(
         "treatment_plan_key", "med_order_key", "medication_key", "drug_name", "start_date"
