@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clotwatch.config import ScreeningConfig
 from clotwatch.functions.dates import key_of, key_window
 from clotwatch.functions.text import norm
+from clotwatch.operators.ranking import split_row_number
 from clotwatch.operators.temporal import in_window
 from clotwatch.sources.reader import Sources, live
 
@@ -34,18 +35,20 @@ def vitals_window(src: Sources, cfg: ScreeningConfig) -> DataFrame:
 
 
 def weight_height_long(src: Sources, cfg: ScreeningConfig = ScreeningConfig()) -> DataFrame:
-    """Every weight and height reading of the year before I, ranked newest first per type."""
-    vt = vitals_window(src, cfg)
-    w = Window.partitionBy("patient_durable_key", "kind").orderBy(
-        F.col("taken_instant").desc(), F.col("flowsheet_value_key").desc()
+    """Every weight and height reading of the year before I, ranked newest first per type.
+
+    The rank is exact over all of a patient's readings, but each sort covers
+    one (patient, type, hour) slice, so a patient with a large share of the
+    readings is spread over many tasks.
+    """
+    vt = vitals_window(src, cfg).select(
+        "flowsheet_value_key", "patient_durable_key", "kind", "value_metric", "taken_instant"
     )
-    return vt.select(
-        "flowsheet_value_key",
-        "patient_durable_key",
-        "kind",
-        "value_metric",
-        "taken_instant",
-        F.row_number().over(w).alias("rank"),
+    return split_row_number(
+        vt,
+        ["patient_durable_key", "kind"],
+        ["taken_instant", "flowsheet_value_key"],
+        F.date_trunc("hour", "taken_instant"),
     )
 
 

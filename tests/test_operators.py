@@ -28,7 +28,8 @@ from clotwatch.operators.temporal import active_on, point_in_time, window_join
 
 
 def _rows(df, *cols):
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+    rows = [tuple(r[c] for c in cols) for r in df.collect()]
+    return sorted(rows, key=lambda row: tuple((v is not None, v) for v in row))
 
 
 def test_top_one_per_group_mixed_order_and_nulls(spark):
@@ -262,3 +263,22 @@ def test_plan_windows_match_calendar_offsets(spark):
             assert r[f"{name}_key"] == key_of(shift_months(d, months))
         assert r.index_key == key_of(d)
         assert (r.day_end - r.day_start).days == 1
+
+
+def test_split_row_number_equals_window_row_number(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from clotwatch.operators.ranking import split_row_number
+
+    rnd = random.Random(11)
+    # One heavy group, several light ones, NULL times, equal times and a NULL key.
+    data = [(1, "w", rnd.choice([None, *range(40)]), i) for i in range(400)]
+    data += [(rnd.randint(2, 9), rnd.choice(["w", "h"]), rnd.choice([None, *range(40)]), 1000 + i) for i in range(200)]
+    data += [(None, "w", 3, 5000), (None, "w", 3, 5001)]
+    df = spark.createDataFrame(data, "p int, kind string, t int, k int")
+    got = split_row_number(df, ["p", "kind"], ["t", "k"], F.floor(F.col("t") / 7))
+    w = Window.partitionBy("p", "kind").orderBy(F.col("t").desc_nulls_last(), F.col("k").desc_nulls_last())
+    want = df.withColumn("rank", F.row_number().over(w))
+    assert _rows(got, "p", "kind", "t", "k", "rank") == _rows(want, "p", "kind", "t", "k", "rank")
