@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clotwatch.config import ScreeningConfig
 from clotwatch.functions.dates import decode_date_key, key_of, key_window
-from clotwatch.functions.text import norm
+from clotwatch.functions.text import norm, norm_empty
 from clotwatch.operators.aggregate import top_one_per_group
 from clotwatch.operators.rules import classify_first_match
 from clotwatch.operators.temporal import in_window
@@ -123,5 +123,44 @@ def lab_value_quantiles_approx(src: Sources, cfg: ScreeningConfig = ScreeningCon
     ).select("lab_component_key", "n_values", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
+
+def lab_unit_review(src: Sources, cfg: ScreeningConfig = ScreeningConfig()) -> DataFrame:
+    """Per screening analyte and recorded unit: result counts and value ranges.
+
+    The scores compare each analyte's latest value with fixed thresholds and
+    never convert units, so a site checks here which units its feed carries.
+    Live rows over the whole table; copies of a result count once (a first
+    aggregate per result key), then one aggregate per (analyte, unit) whose
+    median is a mergeable quantile sketch. ``n_in_window`` counts the results
+    inside the [I-3m, I) window that the scores read.
+    """
+    lo3, _ = key_window(cfg.as_of, 3, None)
+    in_win = in_window("prioritized_date_key", lo3, key_of(cfg.as_of), hi_closed=False)
+    labeled = live(src.lab_results).select(
+        "lab_result_key", "patient_durable_key", "numeric_value",
+        lab_analyte().alias("analyte"),
+        norm_empty("unit").alias("unit"),
+        F.coalesce(in_win, F.lit(False)).alias("in_window"),
+    ).where(F.col("analyte").isNotNull())
+    per_result = labeled.groupBy("analyte", "unit", "lab_result_key").agg(
+        F.max("patient_durable_key").alias("patient_durable_key"),
+        F.max("numeric_value").alias("v"),
+        F.max("in_window").alias("in_window"),
+    )
+    v = F.col("v")
+    return per_result.groupBy("analyte", "unit").agg(
+        F.count(F.lit(1)).alias("n_results"),
+        F.count_distinct("patient_durable_key").alias("n_patients"),
+        F.count(v).alias("n_values"),
+        F.count_if("in_window").alias("n_in_window"),
+        F.min(v).alias("min_value"),
+        F.max(v).alias("max_value"),
+        F.percentile_approx(v.cast("double"), 0.5, 10000).alias("p50_value"),
+    ).select(
+        "analyte", "unit",
+        *[F.col(c).cast("long").alias(c) for c in ("n_results", "n_patients", "n_values", "n_in_window")],
+        "min_value", "max_value", "p50_value",
+    )
+
 def collection_date(c="prioritized_date_key"):
     return decode_date_key(c)

@@ -147,6 +147,10 @@ def lab_value_quantiles_approx(spark, location, as_of=EXTRACT_DATE):
     return _run(labs.lab_value_quantiles_approx, spark, location, as_of)
 
 
+def lab_unit_review(spark, location, as_of=EXTRACT_DATE):
+    return _run(labs.lab_unit_review, spark, location, as_of)
+
+
 def latest_vitals_bmi(spark, location, as_of=EXTRACT_DATE):
     return _run(vitals.latest_vitals_bmi, spark, location, as_of)
 
@@ -285,6 +289,10 @@ def date_key_audit(spark, location, as_of=EXTRACT_DATE):
     return validation.date_key_audit(Sources(spark, location))
 
 
+def patient_skew_profile(spark, location, as_of=EXTRACT_DATE, top_n: int = 10):
+    return validation.patient_skew_profile(Sources(spark, location), top_n=top_n)
+
+
 # Incremental
 def lab_results_dedup_upsert(spark, location, as_of=EXTRACT_DATE):
     """Merge the lab deliveries into a clean keyed table (one row per lab_result_key)."""

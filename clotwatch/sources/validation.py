@@ -152,3 +152,53 @@ def date_key_audit(src: Sources, cfg=None) -> DataFrame:
         ).select(F.lit(t).alias("table_name"), "r.*")
         frames.append(stacked)
     return _union(frames)
+
+
+def _skew_of(df: DataFrame, table: str, top_n: int) -> DataFrame:
+    """One row: how a table's rows spread over patients.
+
+    Rows are first counted per patient (combined map-side, so the heaviest
+    patient costs one partial row per task). The totals and the heaviest
+    patient come from one aggregate over those counts; the top-n sum is a
+    distributed top-k (each task keeps n counts) joined back on the table name.
+    """
+    per_patient = df.groupBy("patient_durable_key").agg(F.count(F.lit(1)).alias("n"))
+    known = F.col("patient_durable_key").isNotNull()
+    totals = per_patient.agg(
+        F.sum("n").alias("n_rows"),
+        F.coalesce(F.sum(F.when(~known, F.col("n"))), F.lit(0)).alias("n_null_key_rows"),
+        F.count_if(known).alias("n_patients"),
+        F.max_by("patient_durable_key", F.when(known, F.struct("n", "patient_durable_key"))).alias(
+            "heaviest_patient_key"),
+        F.max(F.when(known, F.col("n"))).alias("heaviest_patient_rows"),
+        F.percentile_approx(F.when(known, F.col("n")), 0.99, 10000).alias("p99_patient_rows"),
+    ).withColumn("table_name", F.lit(table))
+    top = (
+        per_patient.where(known).orderBy(F.desc("n")).limit(top_n)
+        .agg(F.sum("n").alias("top_rows")).withColumn("table_name", F.lit(table))
+    )
+    def share(c):
+        return F.when(F.col("n_rows") > 0, F.round(F.col(c) / F.col("n_rows"), 6))
+
+    return totals.join(top, "table_name").select(
+        "table_name",
+        F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
+        F.col("n_null_key_rows").cast("long"),
+        F.col("n_patients").cast("long"),
+        "heaviest_patient_key",
+        F.col("heaviest_patient_rows").cast("long"),
+        share("heaviest_patient_rows").alias("heaviest_share"),
+        F.coalesce(F.col("top_rows"), F.lit(0)).cast("long").alias("top_n_rows"),
+        share("top_rows").alias("top_n_share"),
+        F.col("p99_patient_rows").cast("long"),
+    )
+
+
+def patient_skew_profile(src: Sources, cfg=None, top_n: int = 10) -> DataFrame:
+    """Per patient-keyed fact table: rows held by the heaviest patient and by the top ``top_n``.
+
+    Counts every delivered row (copies and dead rows included), since that is
+    what a shuffle on the patient key moves. Used to size shuffle partitions,
+    AQE skew-join thresholds and salting before a large run.
+    """
+    return _union([_skew_of(src.table(t).select("patient_durable_key"), t, top_n) for t in PATIENT_FACTS])

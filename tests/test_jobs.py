@@ -15,7 +15,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from clotwatch import queries
-from clotwatch.plans import codes, report
+from clotwatch.plans import codes, labs, report
+from clotwatch.sources import validation
 from clotwatch.sources.reader import read_table
 from clotwatch.sources.schemas import TABLES
 
@@ -225,3 +226,67 @@ def test_report_ignores_dead_rows_and_row_order(spark, location):
     base = report.screening_report(Sources(spark, location), ScreeningConfig(), sort=False)
     padded = report.screening_report(Padded(spark, location), ScreeningConfig(), sort=False)
     assert base.exceptAll(padded).count() == 0 and padded.exceptAll(base).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["odd", SCALE])
+def test_patient_skew_profile_matches_brute_force(spark, data_dir, scale):
+    loc = f"{data_dir}/{scale}"
+    got = {r.table_name: r for r in queries.patient_skew_profile(spark, loc, top_n=10).collect()}
+    db = duck(loc)
+    for table in validation.PATIENT_FACTS:
+        counts = Counter(k for (k,) in db.sql(f"SELECT patient_durable_key FROM {table}").fetchall())
+        row = got[table]
+        known = sorted((n for k, n in counts.items() if k is not None), reverse=True)
+        assert row.n_rows == sum(counts.values()), table
+        assert row.n_null_key_rows == counts.get(None, 0), table
+        assert row.n_patients == len(known), table
+        assert row.heaviest_patient_rows == known[0], table
+        assert counts[row.heaviest_patient_key] == known[0], table
+        assert row.top_n_rows == sum(known[:10]), table
+        assert row.p99_patient_rows in known, table
+
+
+def test_patient_skew_profile_on_built_rows(spark):
+    # Two patients tie for most rows; NULL keys are counted apart, never as a patient.
+    rows = [(1,)] * 3 + [(2,)] * 3 + [(3,)] + [(None,)] * 5
+    df = spark.createDataFrame(rows, "patient_durable_key bigint")
+    r = validation._skew_of(df, "t", 2).collect()[0]
+    assert (r.n_rows, r.n_null_key_rows, r.n_patients) == (12, 5, 3)
+    assert r.heaviest_patient_key in (1, 2) and r.heaviest_patient_rows == 3
+    assert r.top_n_rows == 6 and r.top_n_share == 0.5
+    empty = validation._skew_of(spark.createDataFrame([], "patient_durable_key bigint"), "e", 2).collect()[0]
+    assert (empty.n_rows, empty.n_patients, empty.top_n_rows) == (0, 0, 0)
+    assert empty.heaviest_share is None
+
+
+@pytest.mark.parametrize("scale", ["odd", SCALE])
+def test_lab_unit_review_matches_brute_force(spark, data_dir, scale):
+    loc = f"{data_dir}/{scale}"
+    lab_rows = read_table(spark, loc, "lab_results").where("count = 1").select(
+        "lab_result_key", "patient_durable_key", "numeric_value", "prioritized_date_key",
+        labs.lab_analyte().alias("analyte"), F.upper(F.trim(F.coalesce("unit", F.lit("")))).alias("unit"),
+    ).where("analyte IS NOT NULL").collect()
+    lo, hi = 20260315, 20260615  # the [run date - 3 months, run date) window as yyyyMMdd keys
+    per_result = defaultdict(list)
+    for r in lab_rows:
+        per_result[(r.analyte, r.unit, r.lab_result_key)].append(r)
+    groups = defaultdict(list)
+    for (a, u, _), rs in per_result.items():
+        vals = [float(x.numeric_value) for x in rs if x.numeric_value is not None]
+        pats = [x.patient_durable_key for x in rs if x.patient_durable_key is not None]
+        win = any(x.prioritized_date_key is not None and lo <= x.prioritized_date_key < hi for x in rs)
+        groups[(a, u)].append((max(pats) if pats else None, max(vals) if vals else None, win))
+    got = {(r.analyte, r.unit): r for r in queries.lab_unit_review(spark, loc).collect()}
+    assert set(got) == set(groups)
+    for key, results in groups.items():
+        r = got[key]
+        vals = sorted(v for _, v, _ in results if v is not None)
+        assert r.n_results == len(results), key
+        assert r.n_patients == len({p for p, _, _ in results if p is not None}), key
+        assert r.n_values == len(vals), key
+        assert r.n_in_window == sum(w for _, _, w in results), key
+        assert (float(r.min_value), float(r.max_value)) == (vals[0], vals[-1]), key
+        n = len(vals)
+        below = sum(v < r.p50_value for v in vals)
+        at_most = sum(v <= r.p50_value for v in vals)
+        assert below <= 0.5 * n + 1 and at_most >= 0.5 * n - 1, key
