@@ -47,3 +47,36 @@ class Sources:
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.location, name)
+
+
+# Facts whose per-patient features depend only on the patient's own rows.
+PATIENT_SCOPED_TABLES = ("patients", "diagnosis_events", "lab_results", "vitals", "encounters", "staging",
+                         "med_admins", "med_events")
+
+
+class PatientScopedSources(Sources):
+    """Sources whose patient-keyed facts keep only the rows of a set of patients.
+
+    Each such read is left-semi-joined to the patient keys right at the scan,
+    so every later window filter and aggregate runs over those patients only.
+    The key set is one column; adaptive execution broadcasts it when its
+    runtime size is under the broadcast threshold and shuffles otherwise, and
+    every table reuses the same exchange of it. Tables joined by other keys
+    (orders reached through an administration, plans, dimensions) are left whole.
+    """
+
+    def __init__(self, base: Sources, patients: DataFrame, tables=PATIENT_SCOPED_TABLES):
+        super().__init__(base.spark, base.location)
+        self._keys = patients.select(F.col("patient_durable_key").alias("_scope_key")).distinct()
+        self._tables = frozenset(tables)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in SCHEMAS:
+            return self.table(name)
+        raise AttributeError(name)
+
+    def table(self, name: str) -> DataFrame:
+        df = read_table(self.spark, self.location, name)
+        if name not in self._tables:
+            return df
+        return df.join(self._keys, df["patient_durable_key"] == self._keys["_scope_key"], "left_semi")

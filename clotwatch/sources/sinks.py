@@ -25,6 +25,29 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/clotwatch/{name}/{uuid.uuid4().hex}"
 
 
+def has_shared_dir(spark: SparkSession) -> bool:
+    if spark.conf.get("spark.checkpoint.dir", None):
+        return True
+    try:
+        return bool(spark.sparkContext.getCheckpointDir())
+    except Exception:
+        return False
+
+
+def reuse_stage(df: DataFrame, name: str) -> DataFrame:
+    """Compute a small stage once for the several places that read it.
+
+    With a shared folder the stage is written to a fresh path there and read
+    back: computed once, lineage cut, and never confused with an earlier run
+    over changed sources. Without one it is cached for the session, and a lost
+    block is recomputed from its lineage.
+    """
+    spark = df.sparkSession
+    if has_shared_dir(spark):
+        return materialize_stage(df, shared_dir(spark, name))
+    return df.persist()
+
+
 def materialize_stage(df: DataFrame, path: str) -> DataFrame:
     """Write an intermediate table and read it back, cutting its lineage.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clotwatch import queries
 from clotwatch.plans import codes, labs, report
 from clotwatch.sources import validation
-from clotwatch.sources.reader import read_table
+from clotwatch.sources.reader import PATIENT_SCOPED_TABLES, PatientScopedSources, Sources, read_table
 from clotwatch.sources.schemas import TABLES
 
 from compare import assert_same, duck
@@ -290,3 +290,21 @@ def test_lab_unit_review_matches_brute_force(spark, data_dir, scale):
         below = sum(v < r.p50_value for v in vals)
         at_most = sum(v <= r.p50_value for v in vals)
         assert below <= 0.5 * n + 1 and at_most >= 0.5 * n - 1, key
+
+
+def test_patient_scoped_sources_keep_only_listed_patients(spark, location):
+    src = Sources(spark, location)
+    keep = spark.createDataFrame([(900000000001,), (None,), (900000000001,)], "patient_durable_key bigint")
+    scoped = PatientScopedSources(src, keep)
+    labs_all = src.lab_results
+    labs_kept = scoped.lab_results
+    assert labs_kept.columns == labs_all.columns
+    want = labs_all.where("patient_durable_key = 900000000001").count()
+    assert want > 0 and labs_kept.count() == want
+    # Tables reached by other keys stay whole.
+    assert scoped.med_orders.count() == src.med_orders.count()
+
+
+def test_report_features_read_only_cohort_patients(spark, location):
+    plan = queries.vte_screening_report(spark, location)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LeftSemi") >= len(PATIENT_SCOPED_TABLES) - 1
