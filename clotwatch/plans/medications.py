@@ -204,9 +204,12 @@ def _outpatient_reported_ac() -> Column:
 
 
 def active_orders(src: Sources, cfg: ScreeningConfig) -> DataFrame:
-    """Live orders in force on I: started or ordered by then, neither end passed."""
+    """Live orders in force on I: started or ordered by then, neither end passed.
+
+    Grouped later by the order's own patient, so a patient-scoped source may cut them.
+    """
     i_key = key_of(cfg.as_of)
-    return live(src.med_orders).where(
+    return live(src.patient_rows("med_orders")).where(
         active_on(["start_date_key", "ordered_date_key"], ["end_date_key", "discontinued_date_key"], i_key)
     )
 

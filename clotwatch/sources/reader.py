@@ -48,6 +48,13 @@ class Sources:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.location, name)
 
+    def patient_rows(self, name: str) -> DataFrame:
+        """Rows of a patient-keyed table for a use grouped by that table's own patient key.
+
+        All rows here; a patient-scoped view cuts them to its patients.
+        """
+        return self.table(name)
+
 
 # Facts whose per-patient features depend only on the patient's own rows.
 PATIENT_SCOPED_TABLES = ("patients", "diagnosis_events", "lab_results", "vitals", "encounters", "staging",
@@ -62,11 +69,13 @@ class PatientScopedSources(Sources):
     The key set is one column; adaptive execution broadcasts it when its
     runtime size is under the broadcast threshold and shuffles otherwise, and
     every table reuses the same exchange of it. Tables joined by other keys
-    (orders reached through an administration, plans, dimensions) are left whole.
+    (orders reached through an administration, plans, dimensions) are left
+    whole, except where a stage asks for ``patient_rows``.
     """
 
     def __init__(self, base: Sources, patients: DataFrame, tables=PATIENT_SCOPED_TABLES):
         super().__init__(base.spark, base.location)
+        self._base = base
         self._keys = patients.select(F.col("patient_durable_key").alias("_scope_key")).distinct()
         self._tables = frozenset(tables)
 
@@ -76,7 +85,11 @@ class PatientScopedSources(Sources):
         raise AttributeError(name)
 
     def table(self, name: str) -> DataFrame:
-        df = read_table(self.spark, self.location, name)
-        if name not in self._tables:
-            return df
+        df = self._base.table(name)
+        return self._cut(df) if name in self._tables else df
+
+    def patient_rows(self, name: str) -> DataFrame:
+        return self._cut(self._base.patient_rows(name))
+
+    def _cut(self, df: DataFrame) -> DataFrame:
         return df.join(self._keys, df["patient_durable_key"] == self._keys["_scope_key"], "left_semi")

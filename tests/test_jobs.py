@@ -308,3 +308,17 @@ def test_patient_scoped_sources_keep_only_listed_patients(spark, location):
 def test_report_features_read_only_cohort_patients(spark, location):
     plan = queries.vte_screening_report(spark, location)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("LeftSemi") >= len(PATIENT_SCOPED_TABLES) - 1
+
+
+def test_patient_scoped_sources_read_through_the_wrapped_source(spark, location):
+    class Doubled(Sources):
+        def table(self, name):
+            df = super().table(name)
+            return df.unionByName(df)
+
+    keep = spark.createDataFrame([(900000000001,)], "patient_durable_key bigint")
+    plain = PatientScopedSources(Sources(spark, location), keep)
+    doubled = PatientScopedSources(Doubled(spark, location), keep)
+    for name in ("lab_results", "med_orders"):
+        assert doubled.table(name).count() == 2 * plain.table(name).count()
+    assert doubled.patient_rows("med_orders").count() == 2 * plain.patient_rows("med_orders").count()
