@@ -66,17 +66,22 @@ class PatientScopedSources(Sources):
 
     Each such read is left-semi-joined to the patient keys right at the scan,
     so every later window filter and aggregate runs over those patients only.
-    The key set is one column; adaptive execution broadcasts it when its
-    runtime size is under the broadcast threshold and shuffles otherwise, and
-    every table reuses the same exchange of it. Tables joined by other keys
+    The keys are counted first and broadcast only when there are at most
+    ``max_patients`` of them; a larger set cuts nothing, so each fact is
+    aggregated map-side over all patients before any join, and no patient's
+    raw rows are ever shuffled into one task. Tables joined by other keys
     (orders reached through an administration, plans, dimensions) are left
     whole, except where a stage asks for ``patient_rows``.
     """
 
-    def __init__(self, base: Sources, patients: DataFrame, tables=PATIENT_SCOPED_TABLES):
+    def __init__(self, base: Sources, patients: DataFrame, tables=PATIENT_SCOPED_TABLES,
+                 max_patients: int = 2_000_000):
         super().__init__(base.spark, base.location)
         self._base = base
-        self._keys = patients.select(F.col("patient_durable_key").alias("_scope_key")).distinct()
+        keys = patients.select(F.col("patient_durable_key").alias("_scope_key")).distinct()
+        self.n_patients = keys.count()
+        self.active = self.n_patients <= max_patients
+        self._keys = F.broadcast(keys) if self.active else None
         self._tables = frozenset(tables)
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -92,4 +97,6 @@ class PatientScopedSources(Sources):
         return self._cut(self._base.patient_rows(name))
 
     def _cut(self, df: DataFrame) -> DataFrame:
+        if not self.active:
+            return df
         return df.join(self._keys, df["patient_durable_key"] == self._keys["_scope_key"], "left_semi")

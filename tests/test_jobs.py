@@ -322,3 +322,21 @@ def test_patient_scoped_sources_read_through_the_wrapped_source(spark, location)
     for name in ("lab_results", "med_orders"):
         assert doubled.table(name).count() == 2 * plain.table(name).count()
     assert doubled.patient_rows("med_orders").count() == 2 * plain.patient_rows("med_orders").count()
+
+
+def test_patient_scope_above_its_bound_cuts_nothing(spark, location):
+    keep = spark.createDataFrame([(900000000001,), (900000000002,)], "patient_durable_key bigint")
+    src = Sources(spark, location)
+    over = PatientScopedSources(src, keep, max_patients=1)
+    assert over.n_patients == 2 and not over.active
+    assert over.lab_results.count() == src.lab_results.count()
+
+
+def test_report_same_with_and_without_patient_scope(spark, location):
+    from clotwatch.config import ScreeningConfig
+
+    src = Sources(spark, location)
+    scoped = report.screening_report(src, ScreeningConfig(), sort=False)
+    whole = report.screening_report(src, ScreeningConfig(scope_max_patients=0), sort=False)
+    assert scoped.count() > 0
+    assert scoped.exceptAll(whole).count() == 0 and whole.exceptAll(scoped).count() == 0
