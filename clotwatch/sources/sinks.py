@@ -7,6 +7,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _shared_base(spark: SparkSession) -> str | None:
+    """``spark.checkpoint.dir``, else the context's checkpoint directory, else None."""
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        return base
+    try:
+        return spark.sparkContext.getCheckpointDir() or None
+    except Exception:
+        return None
+
+
 def shared_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the cluster's shared checkpoint folder.
 
@@ -14,26 +25,12 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     checkpoint directory); it must be reachable by every executor, so a
     machine-local temporary folder is never used.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        try:
-            base = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            base = None
+    base = _shared_base(spark)
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
     return f"{base.rstrip('/')}/clotwatch/{name}/{uuid.uuid4().hex}"
 
 
-def has_shared_dir(spark: SparkSession) -> bool:
-    if spark.conf.get("spark.checkpoint.dir", None):
-        return True
-    try:
-        return bool(spark.sparkContext.getCheckpointDir())
-    except Exception:
-        return False
-
-
 def reuse_stage(df: DataFrame, name: str) -> DataFrame:
     """Compute a small stage once for the several places that read it.
 
@@ -43,7 +40,7 @@ def reuse_stage(df: DataFrame, name: str) -> DataFrame:
     block is recomputed from its lineage.
     """
     spark = df.sparkSession
-    if has_shared_dir(spark):
+    if _shared_base(spark):
         return materialize_stage(df, shared_dir(spark, name))
     return df.persist()
 
