@@ -246,6 +246,10 @@ def risk_components(spark, location, as_of=EXTRACT_DATE):
     return _run(report.risk_components, spark, location, as_of)
 
 
+def score_input_coverage(spark, location, as_of=EXTRACT_DATE):
+    return _run(report.score_input_coverage, spark, location, as_of)
+
+
 def khorana_score_report(spark, location, as_of=EXTRACT_DATE):
     return _run(report.khorana_score_report, spark, location, as_of)
 

@@ -340,3 +340,19 @@ def test_report_same_with_and_without_patient_scope(spark, location):
     whole = report.screening_report(src, ScreeningConfig(scope_max_patients=0), sort=False)
     assert scoped.count() > 0
     assert scoped.exceptAll(whole).count() == 0 and whole.exceptAll(scoped).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["odd", SCALE])
+def test_score_input_coverage_matches_brute_force(spark, data_dir, scale):
+    loc = f"{data_dir}/{scale}"
+    comps = queries.risk_components(spark, loc).collect()
+    excl = queries.exclusion_flags(spark, loc).collect()
+    got = {r.component: r for r in queries.score_input_coverage(spark, loc).collect()}
+    assert set(got) == set(report.COMPONENTS) | set(report.EXCLUSIONS)
+    for rows, cols in ((comps, report.COMPONENTS), (excl, report.EXCLUSIONS)):
+        for c in cols:
+            values = [r[c] for r in rows]
+            r = got[c]
+            assert r.n_plans == len(values), c
+            assert r.n_missing == sum(v == 99 for v in values), c
+            assert r.n_nonzero == sum(v not in (0, 99) for v in values), c
