@@ -141,7 +141,10 @@ def _rule_predicate(code: Column, tokens, exact, ex_exact, ex_prefix) -> Column:
 
 
 def cancer_type_by_rules(code: Column) -> Column:
-    """Cancer type by evaluating the ordered rules one by one (the rules as written, used to check the compiled lookups)."""
+    """Cancer type by evaluating the ordered rules one by one.
+
+    The rules as written; tests check the compiled lookups against it.
+    """
     return classify_first_match([(label, _rule_predicate(code, *rest)) for label, *rest in CANCER_RULES])
 
 
