@@ -356,3 +356,18 @@ def test_score_input_coverage_matches_brute_force(spark, data_dir, scale):
             assert r.n_plans == len(values), c
             assert r.n_missing == sum(v == 99 for v in values), c
             assert r.n_nonzero == sum(v not in (0, 99) for v in values), c
+
+
+def test_cohort_semi_joins_stay_broadcast_without_auto_broadcast(spark, location):
+    """A shuffled semi-join on the patient key would move a heavy patient's raw rows into one task."""
+    import re
+
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = queries.vte_screening_report(spark, location)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    plan = re.sub(r"#\d+L?", "", plan)
+    assert len(re.findall(r"BroadcastHashJoin \[patient_durable_key\], \[_scope_key\], LeftSemi", plan)) >= 8
+    assert not re.search(r"SortMergeJoin \[patient_durable_key\], \[_scope_key\], LeftSemi", plan)
