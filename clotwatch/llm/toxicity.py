@@ -25,10 +25,12 @@ from clotwatch.llm.tables import written
 
 ORDER = 6
 _DISCOUNT = 0.75
+#: Weight of the shared counts in letters, so that a class must see a rare context often to differ from the other.
+_STRENGTH = 10
 _CACHED = 500_000
 _PASSAGE_WORDS = 2
-#: Evidence that weighs up one toxic word pair in ten thousand, used when no documents are left to place the curve.
-_DEFAULT_MIDDLE = 9.0
+#: Where the curve lies if no documents are left to place it.
+_DEFAULT_MIDDLE = 7.0
 
 
 def letter_grams(word: str) -> list[str]:
@@ -85,7 +87,7 @@ class LetterModels:
         back = self._shared_chance(gram[1:])
         chances = []
         for count, total, kinds in zip(self.counts.get(gram, (0, 0)), context[:2], context[2:], strict=True):
-            chances.append((max(count - _DISCOUNT, 0) + _DISCOUNT * kinds * back) / total if total else back)
+            chances.append((max(count - _DISCOUNT, 0) + (_STRENGTH + _DISCOUNT * kinds) * back) / (_STRENGTH + total))
         return math.log(chances[1] / chances[0])
 
     def ratio(self, word: str) -> float:
@@ -151,9 +153,18 @@ def train(
     found = [[r.evidence for r in held.collect() if r.toxic == c] for c in (0, 1)]
     if not all(found):
         return ToxicityModel(models, _DEFAULT_MIDDLE if counts else math.inf, 1.0)
-    # Halfway between the most suspicious ordinary documents and the least suspicious toxic ones.
-    low, high = float(np.quantile(found[0], 0.99)), float(np.quantile(found[1], 0.01))
-    return ToxicityModel(models, (low + high) / 2, 4 / max(high - low, 1.0))
+    return ToxicityModel(models, _best_limit(*found), 2.0)
+
+
+def _best_limit(ordinary: list[float], toxic: list[float]) -> float:
+    """The evidence that parts the classes best, a wrongly accused document counting three times."""
+    evidence = np.array(sorted({*ordinary, *toxic}))
+    limits = np.concatenate([evidence[:1] - 1, (evidence[1:] + evidence[:-1]) / 2, evidence[-1:] + 1])
+    accused = len(ordinary) - np.searchsorted(np.sort(ordinary), limits)
+    missed = np.searchsorted(np.sort(toxic), limits)
+    cost = 3 * accused + missed
+    best = limits[cost == cost.min()]
+    return float((best[0] + best[-1]) / 2)
 
 
 def score_documents(documents: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
