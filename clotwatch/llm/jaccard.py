@@ -138,15 +138,16 @@ class _Classes:
         while len(self._largest) <= number:
             self.of(self._largest[-1] + 1)
         differ = 2 * self._largest[number] * (100 - self._percent) // (100 + self._percent)
-        spare = 2 + differ // 16 if differ else 0
+        spare = 2 + differ // 4 if differ else 0
         return differ + spare, spare
 
 
 def band_keys(found: np.ndarray, classes: _Classes) -> np.ndarray:
     """One key per band for the set's own size class and the next, where it may be a pair's smaller part.
 
-    Empty bands would agree between any two documents. They are left out, except
-    by the rare set with as many empty bands as a linked pair leaves equal.
+    Bands without shingles agree between any two documents, and those with one
+    shingle between many. They are left out, except by the rare set with as many
+    such bands as a linked pair leaves equal: its partner has them too.
     """
     keys, own = [], classes.of(len(found))
     for number in (own, own + 1):
@@ -154,12 +155,13 @@ def band_keys(found: np.ndarray, classes: _Classes) -> np.ndarray:
         if not bands:
             continue
         edges = np.searchsorted(found, (np.arange(bands) * ((1 << 64) / bands)).astype(np.uint64))
-        full = np.append(edges[1:], len(found)) > edges
+        count = np.diff(np.append(edges, len(found)))
+        full, telling = count > 0, count > 1
         parity = np.zeros(bands, dtype=np.uint64)
         parity[full] = np.bitwise_xor.reduceat(found, edges[full])
         place = np.arange(bands, dtype=np.uint64) + np.uint64(number << 32)
         key = mix(mix(place) ^ parity)
-        keys.append(key if bands - full.sum() >= spare else key[full])
+        keys.append(key if bands - telling.sum() >= spare else key[telling])
     return np.concatenate(keys) if keys else np.zeros(0, dtype=np.uint64)
 
 
