@@ -12,7 +12,6 @@ of a few tokens, rounded up, which keeps the program small.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -27,7 +26,8 @@ from clotwatch.llm.tables import written
 
 _PIECES = "id {}, start long, length int, steps int, ids_crc32 long, doc_tokens long, part int, place long"
 _CACHED_WORDS = 1_000_000
-_ODD_BLANK = re.compile(r" (?=\s)|(?<=\s) |^ | $")
+#: How byte-level vocabularies write a blank.
+_BLANK = "\u0120"
 _ENCODERS: dict[str, Encoder] = {}
 
 
@@ -43,26 +43,27 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        vocabulary = self._tokenizer.get_vocab()
+        self._after_blank = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._after_blank[[i for token, i in vocabulary.items() if token.startswith(_BLANK)]] = True
         self._known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+    def _ids(self, text: str) -> np.ndarray:
+        found = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found[0].ids, dtype="<u4")
 
     def encode(self, text: str) -> bytes:
-        if _ODD_BLANK.search(text):
-            return self._encode([text])[0]
         first, *rest = text.split(" ")
-        known = self._known
-        try:
-            return self._encode([first])[0] + b"".join([known[w] for w in rest])
-        except KeyError:
-            new = [w for w in dict.fromkeys(rest) if w not in known]
-        if len(known) > _CACHED_WORDS:
-            known.clear()
-            new = list(dict.fromkeys(rest))
-        known.update(zip(new, self._encode([f" {w}" for w in new]), strict=True))
-        return self._encode([first])[0] + b"".join([known[w] for w in rest])
+        if len(self._known) > _CACHED_WORDS:
+            self._known.clear()
+        new = list(set(rest).difference(self._known))
+        if first[-1:].isspace() or not all(w and not (w[0].isspace() or w[-1].isspace()) for w in new):
+            return self._ids(text).tobytes()  # blanks beside other white space belong together
+        if new:
+            ids = self._ids(" " + " ".join(new))
+            words = np.split(ids, np.flatnonzero(self._after_blank[ids])[1:])
+            self._known.update(zip(new, map(np.ndarray.tobytes, words), strict=True))
+        return self._ids(first).tobytes() + b"".join(map(self._known.__getitem__, rest))
 
 
 def pack_documents(

@@ -13,7 +13,7 @@ from __future__ import annotations
 import heapq
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,6 +39,21 @@ def letter_grams(word: str) -> list[str]:
     return [s[max(0, i - ORDER + 1) : i + 1] for i in range(1, len(s))]
 
 
+class Remembered(dict):
+    """A dictionary that computes a missing value once."""
+
+    def __init__(self, compute: Callable[[str], float]):
+        super().__init__()
+        self._compute = compute
+
+    def __missing__(self, key: str) -> float:
+        found = self[key] = self._compute(key)
+        return found
+
+    def __reduce__(self):
+        return Remembered, (self._compute,)
+
+
 class LetterModels:
     """Log-likelihood ratios of words under the toxic and the ordinary model."""
 
@@ -66,8 +81,8 @@ class LetterModels:
             f[1] += 1
         self.followers = dict(followers)
         self.letters = 1 + len({g[-1] for g in counts})
-        self._words: dict[str, float] = {}
-        self._grams: dict[str, float] = {}
+        self._grams = Remembered(self._gram_ratio)
+        self._words = Remembered(self._word_ratio)
 
     def _shared_chance(self, gram: str) -> float:
         """The last letter's probability after the others, over both classes, from distinct extensions."""
@@ -90,29 +105,18 @@ class LetterModels:
             chances.append((max(count - _DISCOUNT, 0) + (_STRENGTH + _DISCOUNT * kinds) * back) / (_STRENGTH + total))
         return math.log(chances[1] / chances[0])
 
-    def ratio(self, word: str) -> float:
-        """log P(word | toxic) - log P(word | ordinary)."""
-        found = self._words.get(word)
-        if found is None:
-            grams, found = self._grams, 0.0
-            for gram in letter_grams(word):
-                value = grams.get(gram)
-                if value is None:
-                    if len(grams) > _CACHED:
-                        grams.clear()
-                    value = grams[gram] = self._gram_ratio(gram)
-                found += value
-            if len(self._words) > _CACHED:
-                self._words.clear()
-            self._words[word] = found
-        return found
-
     def evidence(self, text: str) -> float:
-        """The mean log-likelihood ratio of the text's most toxic words; 0 without words."""
-        ratios = list(map(self.ratio, text.lower().split()))
-        top = heapq.nlargest(_PASSAGE_WORDS, ratios)
+        """The mean log P(word | toxic) - log P(word | ordinary) of the text's most toxic words; 0 without words."""
+        if len(self._words) > _CACHED:
+            self._words.clear()
+        if len(self._grams) > _CACHED:
+            self._grams.clear()
+        top = heapq.nlargest(_PASSAGE_WORDS, map(self._words.__getitem__, text.lower().split()))
         return sum(top) / len(top) if top else 0.0
 
+    def _word_ratio(self, word: str) -> float:
+        return sum(map(self._grams.__getitem__, letter_grams(word)))
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
