@@ -33,7 +33,8 @@ def fingerprint(text: Column, chain_words: int = 2, anchors: tuple[str, ...] | l
     common = "|".join(sorted(set(anchors), key=lambda w: (-len(w), w)))
     # Each common word becomes a mark on the next content word.
     marked = F.replace(F.regexp_replace(words, f" (?:{common})(?= )", f" {_MARK}"), F.lit(f"{_MARK} "), F.lit(_MARK))
-    chain = rf"{_MARK}+(?=([^ ]+{' [^ ]+' * (chain_words - 1)}))"
+    # Possessive, and once per run of marks: long runs of common words must not be tried again from each of them.
+    chain = rf"(?<!{_MARK}){_MARK}++(?=([^ ]++{' [^ ]++' * (chain_words - 1)}))"
     chains = F.regexp_extract_all(marked, F.lit(chain), F.lit(1))
     hashes = F.array_sort(F.array_distinct(F.transform(chains, lambda c: F.hash(F.translate(c, _MARK, "")))))
     return F.when(F.size(hashes) > 0, hashes).otherwise(F.array(F.hash(F.trim(words))))
