@@ -23,7 +23,7 @@ from clotwatch.llm.tables import id_rank, join_spread, written
 _BREAK = "\r\n"
 _END = b"\r\n\r\n"
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
-_START = re.compile(rb"\x1f\x8b\x08|(?<![^\n])WARC/\d")
+_START = re.compile(rb"\x1f\x8b\x08|WARC/\d")
 #: Payloads below this size are always stored whole: a pointer would save nothing.
 MIN_REVISIT_BYTES = 100
 RECORDS = (
