@@ -15,6 +15,7 @@ connected are not compared again, so links stay fewer than documents.
 from __future__ import annotations
 
 import hashlib
+import math
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -26,8 +27,10 @@ from pyspark.sql import functions as F
 from clotwatch.llm.tables import LAST_ID, components, id_rank, join_spread, written
 from clotwatch.llm.words import Ranges, mix, signed, word_hashes
 
-_SKETCH_BITS = 4096
-_BLOCK_SETS = 1024
+_SKETCH_BITS = 2048
+#: Bands on which at most so many sets agree have all their pairs compared.
+_FEW = 6
+_BLOCK_SETS = 2048
 _SEEN = 1_000_000
 
 
@@ -50,13 +53,11 @@ def linked_documents(
     profile = written(
         keyed.select("id", "rank", "text_key", "text").mapInArrow(
             lambda it: _profile(it, shingle_words),
-            f"id {keyed.schema['id'].dataType.simpleString()}, rank long, text_key long, n long, digest long",
+            f"id {keyed.schema['id'].dataType.simpleString()}, rank long, text_key long, n long, digest long, sketch binary",
         ), "profiles",
     )
     bands = keyed.select("text").mapInArrow(lambda it: _bands(it, shingle_words, percent), "band long, digest long")
-    inside = Window.partitionBy("band").orderBy("digest")
-    met = bands.withColumn("before", F.lag("digest").over(inside)).filter("before != digest")
-    groups = components(met.select(F.col("digest").alias("a"), F.col("before").alias("b")).distinct())
+    groups = components(_met(bands, profile, percent))
     links = _links(keyed, profile, groups, shingle_words, percent)
     linked = components(links)
 
@@ -72,22 +73,73 @@ def linked_documents(
     )
 
 
+def _met(bands: DataFrame, profile: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of set digests that connect all sets which could be linked.
+
+    Where few sets agree on a band, every pair of them is held against its
+    sketches' Hamming distance, so chance meetings join no groups. Where many
+    agree, each is chained to the next unseen.
+    """
+    inside = Window.partitionBy("band").orderBy("digest")
+    before = [F.lag("digest", i).over(inside) for i in range(1, _FEW)]
+    rows = F.count("*").over(Window.partitionBy("band"))
+    met = bands.select("digest", F.array(*before).alias("before"), rows.alias("rows")).filter("rows > 1")
+    met = met.withColumn("sure", F.col("rows") > _FEW)
+    others = F.when(F.col("sure"), F.slice("before", 1, 1)).otherwise(F.col("before"))
+    pairs = met.select("digest", "sure", F.explode(others).alias("other")).filter("other != digest")
+    pairs = written(
+        pairs.groupBy(F.col("digest").alias("a"), F.col("other").alias("b")).agg(F.max("sure").alias("sure")), "met"
+    )
+    sketches = profile.filter("digest is not null").groupBy("digest").agg(F.max("n").alias("n"), F.max("sketch").alias("sketch"))
+    chance = pairs.filter("not sure")
+    for side in ("a", "b"):
+        own = sketches.select(F.col("digest").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
+        chance = chance.join(own, side)
+    near = chance.select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(
+        lambda it: _near(it, percent), "a long, b long"
+    )
+    return pairs.filter("sure").select("a", "b").unionByName(near)
+
+
+def _near(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in (4, 5))
+            differ = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+            sizes = batch.column(2).to_numpy() + batch.column(3).to_numpy()
+            keep = pa.array(differ * (100 + percent) <= sizes * (100 - percent))
+            yield pa.RecordBatch.from_arrays([batch.column(0).filter(keep), batch.column(1).filter(keep)], names=["a", "b"])
+
+
 def _links(keyed: DataFrame, profile: DataFrame, groups: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Enough links (a, b) between set digests to connect every component."""
-    sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / _BLOCK_SETS).cast("int").alias("blocks"))
-    members = join_spread(groups, sizes, ["root"], "node")
-    holders = profile.filter("digest is not null").groupBy("digest").agg(F.min(F.struct("rank", "text_key")).alias("row"))
-    members = members.join(holders, members.node == holders.digest).select("row.rank", "row.text_key", "digest", "root", "blocks")
+    holders = profile.filter("digest is not null").groupBy("digest").agg(
+        F.min(F.struct("rank", "text_key")).alias("row"), F.max("n").alias("n")
+    )
+    members = groups.join(holders, groups.node == holders.digest).select("row", "n", "digest", "root")
+    sizes = members.groupBy("root").agg((F.count("*") > _BLOCK_SETS).alias("large"))
+    members = join_spread(members, sizes, ["root"], "digest")
+    # Linked sets of a large group lie in the same size class or in neighbouring ones.
+    own = F.floor(F.log("n") / (math.log(100 / percent) + 1e-9)).cast("int")
+    classes = F.when(F.col("large"), F.array(own, own + 1)).otherwise(F.array(F.lit(-1)))
+    members = written(members.withColumn("class", F.explode(classes)), "members")
+    sizes = members.groupBy("root", "class").agg(F.ceil(F.count("*") / _BLOCK_SETS).cast("int").alias("blocks"))
+    members = join_spread(members, sizes, ["root", "class"], "digest").groupBy("row", "digest", "root").agg(
+        F.collect_list(F.struct("class", "blocks")).alias("places")
+    ).select("row.rank", "row.text_key", "digest", "root", "places")
     texts = keyed.select("rank", "text_key", "text").join(members, ["rank", "text_key"])
-    sets = texts.select("text", "digest", "root", "blocks").mapInArrow(
-        lambda it: _sets(it, shingle_words), "digest long, root long, blocks int, shingles binary"
+    sets = texts.select("text", "digest", "root", "places").mapInArrow(
+        lambda it: _sets(it, shingle_words),
+        "digest long, root long, places array<struct<class:int,blocks:int>>, shingles binary",
     )
     tasks = 4 * int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    own = F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int")
-    sets = sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    sets = sets.select("digest", "root", "shingles", F.explode("places").alias("place"))
+    sets = sets.select("digest", "root", "shingles", "place.class", "place.blocks")
+    sets = sets.withColumn("own", F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int"))
+    sets = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     sets = sets.select(
         # Small groups share tasks; each pair of blocks of a large group is a task of its own.
-        F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("root"), F.lit(tasks))).otherwise(F.col("root")).alias("task"),
+        F.when(F.col("class") < 0, F.pmod(F.xxhash64("root"), F.lit(tasks))).otherwise(F.xxhash64("root", "class")).alias("task"),
         F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "root", "digest", "shingles",
     )
     return written(
@@ -108,14 +160,15 @@ def _digest(found: np.ndarray) -> int:
 
 def _profile(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts, digests = [], []
+        counts, digests, sketches = [], [], []
         for words in word_hashes(batch.column("text"), lower=True):
             found = shingles(words, size)
             counts.append(len(found))
             digests.append(_digest(found) if len(found) else None)
+            sketches.append(_parity_bits(found).tobytes() if len(found) else None)
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:3], pa.array(counts, pa.int64()), pa.array(digests, pa.int64())],
-            names=["id", "rank", "text_key", "n", "digest"],
+            [*batch.columns[:3], pa.array(counts, pa.int64()), pa.array(digests, pa.int64()), pa.array(sketches, pa.binary())],
+            names=["id", "rank", "text_key", "n", "digest", "sketch"],
         )
 
 
@@ -145,9 +198,9 @@ class _Classes:
 def band_keys(found: np.ndarray, classes: _Classes) -> np.ndarray:
     """One key per band for the set's own size class and the next, where it may be a pair's smaller part.
 
-    Bands without shingles agree between any two documents, and those with one
-    shingle between many. They are left out, except by the rare set with as many
-    such bands as a linked pair leaves equal: its partner has them too.
+    Bands without shingles agree between any two documents. They are left out,
+    except by the rare set with as many such bands as a linked pair leaves
+    equal: its partner has them too.
     """
     keys, own = [], classes.of(len(found))
     for number in (own, own + 1):
@@ -155,13 +208,12 @@ def band_keys(found: np.ndarray, classes: _Classes) -> np.ndarray:
         if not bands:
             continue
         edges = np.searchsorted(found, (np.arange(bands) * ((1 << 64) / bands)).astype(np.uint64))
-        count = np.diff(np.append(edges, len(found)))
-        full, telling = count > 0, count > 1
+        full = np.append(edges[1:], len(found)) > edges
         parity = np.zeros(bands, dtype=np.uint64)
         parity[full] = np.bitwise_xor.reduceat(found, edges[full])
         place = np.arange(bands, dtype=np.uint64) + np.uint64(number << 32)
         key = mix(mix(place) ^ parity)
-        keys.append(key if bands - telling.sum() >= spare else key[telling])
+        keys.append(key if bands - full.sum() >= spare else key[full])
     return np.concatenate(keys) if keys else np.zeros(0, dtype=np.uint64)
 
 
@@ -189,7 +241,7 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
     for batch in batches:
         found = [shingles(w, size).tobytes() for w in word_hashes(batch.column("text"), lower=True)]
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns[1:], pa.array(found, pa.binary())], names=["digest", "root", "blocks", "shingles"]
+            [*batch.columns[1:], pa.array(found, pa.binary())], names=["digest", "root", "places", "shingles"]
         )
 
 
@@ -233,5 +285,5 @@ def _forest(members: dict[int, tuple[int, np.ndarray]], percent: int, cross: boo
 
 def _parity_bits(found: np.ndarray) -> np.ndarray:
     """A bit per shingle hash, flipped once for each shingle that falls on it."""
-    flips = np.bincount((found >> np.uint64(52)).astype(np.int64), minlength=_SKETCH_BITS) & 1
+    flips = np.bincount((found >> np.uint64(53)).astype(np.int64), minlength=_SKETCH_BITS) & 1
     return np.packbits(flips.astype(np.uint8)).view(np.uint64)

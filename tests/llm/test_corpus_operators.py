@@ -169,7 +169,8 @@ def test_damage_costs_only_the_damaged_records(zipped):
     """The archive's bytes are deliberately damaged here."""
     parts = [_record(b"payload %d " % i * 30, i) for i in range(6)]
     parts = [gzip.compress(p) for p in parts] if zipped else parts
-    parts[2] = parts[2][:60] + b"\x00\xff" + parts[2][62:]
+    half = len(parts[2]) // 2
+    parts[2] = parts[2][:half] + b"\x00\xff" + parts[2][half + 2 :]
     parts[4] = parts[4][: len(parts[4]) // 2]
     data = b"junk" + b"".join(parts)
     rows = list(warc.salvage(data))
