@@ -92,8 +92,8 @@ def _columns(ddl: str) -> list[tuple[str, str]]:
             cols.append((name, typ.strip()))
             cur = ""
             continue
-        depth += ch == "<"
-        depth -= ch == ">"
+        depth += ch in "<("
+        depth -= ch in ">)"
         cur += ch
     return cols
 

@@ -282,3 +282,10 @@ def test_split_row_number_equals_window_row_number(spark):
     w = Window.partitionBy("p", "kind").orderBy(F.col("t").desc_nulls_last(), F.col("k").desc_nulls_last())
     want = df.withColumn("rank", F.row_number().over(w))
     assert _rows(got, "p", "kind", "t", "k", "rank") == _rows(want, "p", "kind", "t", "k", "rank")
+
+
+def test_declared_columns_keep_decimal_types_whole():
+    from clotwatch.sources.schemas import COLUMNS
+
+    assert ("numeric_value", "decimal(18,4)") in COLUMNS["lab_results"]
+    assert all(name.isidentifier() for columns in COLUMNS.values() for name, _ in columns)
