@@ -42,11 +42,6 @@ class ScreeningConfig:
     location_group  upper-case provider location -> site group (may be empty);
                     unmapped locations become 'other'.
     link_base       prefix of the risk calculator link.
-    scope_max_patients
-                    most cohort patients whose keys are broadcast to cut the
-                    report's fact reads (about 16-24 bytes each once hashed);
-                    above it the features are aggregated over all patients
-                    first, which keeps heavy patients combined map-side.
     """
 
     as_of: date = EXTRACT_DATE
@@ -56,7 +51,6 @@ class ScreeningConfig:
     location_group: Mapping[str, str] = field(default_factory=dict)
     contraindicated_names: tuple[str, ...] = CONTRAINDICATED_NAMES
     link_base: str = "https://vte-risk-calculator.example/en?"
-    scope_max_patients: int = 2_000_000
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "country_race", _frozen(self.country_race))

@@ -151,6 +151,15 @@ PLAN_COLUMNS = [
 ]
 
 
+def oncology_plans(src: Sources) -> DataFrame:
+    """Live cancer treatment plans, without those named as non-malignant."""
+    return live(src.treatment_plans).where(
+        (F.col("episode_type") == ONCOLOGY_EPISODE)
+        & F.col("display_name").isNotNull()
+        & ~F.upper("display_name").contains(NON_MALIGNANT)
+    )
+
+
 def plan_cohort(src: Sources, cfg: ScreeningConfig = ScreeningConfig()) -> DataFrame:
     """The cohort spine: one row per upcoming oncology plan, with its index date.
 
@@ -159,11 +168,7 @@ def plan_cohort(src: Sources, cfg: ScreeningConfig = ScreeningConfig()) -> DataF
     scheduled treatment date) lies after the run date.
     """
     as_of = cfg.as_of
-    plans = live(src.treatment_plans).where(
-        (F.col("episode_type") == ONCOLOGY_EPISODE)
-        & F.col("display_name").isNotNull()
-        & ~F.upper("display_name").contains(NON_MALIGNANT)
-    ).select(*PLAN_COLUMNS)
+    plans = oncology_plans(src).select(*PLAN_COLUMNS)
     patients = current_patients(src)
     plans = with_status_flags(plans, as_of).where((F.col("is_past") == 1) | (F.col("is_future") == 1))
     plans = plans.join(patients, "patient_durable_key", "inner")

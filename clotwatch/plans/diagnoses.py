@@ -71,14 +71,19 @@ def diagnosis_event_union(src: Sources, cfg: ScreeningConfig = ScreeningConfig()
 
 
 def diagnosis_features(src: Sources, cfg: ScreeningConfig = ScreeningConfig()) -> DataFrame:
-    """Primary cancer type and metastasis, VTE and paralysis history per patient, from one scan.
+    """Primary cancer type and metastasis, VTE and paralysis history per patient, from one scan."""
+    return summarize_history(diagnosis_event_union(src, cfg), cfg)
+
+
+def summarize_history(events: DataFrame, cfg: ScreeningConfig) -> DataFrame:
+    """The four diagnosis features of each patient with a row that counts for one of them.
 
     cancer_type: the type with the most rows within [I-3m, I+3m], ties to the
     earliest key, then the name. has_metastatic_icd / metastatic_icd_date: a
-    metastatic code within [I-3m, I+3m], dated by the earliest key.
+    metastatic code within [I-3m, I+3m] and the earliest of their valid dates.
     vte_hx_date: latest VTE key on or before I, any lookback.
-    paralysis_hx_date: latest paralysis key within [I-12m, I]. Dates decode
-    the chosen key, so an invalid key gives NULL.
+    paralysis_hx_date: latest paralysis key within [I-12m, I]. The history
+    dates decode the chosen key, so an invalid key gives NULL.
 
     Two aggregates, both combined map-side: per (patient, cancer type in the
     window) and then per patient, which picks the modal type and folds the
@@ -87,7 +92,7 @@ def diagnosis_features(src: Sources, cfg: ScreeningConfig = ScreeningConfig()) -
     i_key = key_of(cfg.as_of)
     lo3, hi3 = key_window(cfg.as_of, 3, 3)
     lo12, _ = key_window(cfg.as_of, 12, None)
-    dx = classify_codes(diagnosis_event_union(src, cfg))
+    dx = classify_codes(events)
     key = F.col("start_date_key")
     in3 = in_window(key, lo3, hi3)
     cancer = F.col("cancer_type").isNotNull() & in3
@@ -101,7 +106,8 @@ def diagnosis_features(src: Sources, cfg: ScreeningConfig = ScreeningConfig()) -
         .agg(
             F.count_if(cancer).alias("n_rows"),
             F.min(F.when(cancer, key)).alias("first_key"),
-            F.min(F.when(met, key)).alias("met_key"),
+            F.max(met).alias("has_met"),
+            F.min(F.when(met, F.col("start_date"))).alias("met_date"),
             F.max(F.when(vte, key)).alias("vte_key"),
             F.max(F.when(par, key)).alias("paralysis_key"),
         )
@@ -112,7 +118,8 @@ def diagnosis_features(src: Sources, cfg: ScreeningConfig = ScreeningConfig()) -
             F.struct(F.col("window_type").alias("cancer_type"), "n_rows", "first_key"),
             F.when(typed, F.struct(-F.col("n_rows"), F.col("first_key"), F.col("window_type"))),
         ).alias("top"),
-        F.min("met_key").alias("met_key"),
+        F.max("has_met").alias("has_met"),
+        F.min("met_date").alias("met_date"),
         F.max("vte_key").alias("vte_key"),
         F.max("paralysis_key").alias("paralysis_key"),
     )
@@ -121,40 +128,43 @@ def diagnosis_features(src: Sources, cfg: ScreeningConfig = ScreeningConfig()) -
         F.col("top.cancer_type").alias("cancer_type"),
         F.col("top.n_rows").cast("long").alias("cancer_rows"),
         F.col("top.first_key").alias("cancer_first_key"),
-        F.when(F.col("met_key").isNotNull(), 1).otherwise(0).alias("has_metastatic_icd"),
-        decode_date_key("met_key").alias("metastatic_icd_date"),
+        flag(F.col("has_met")).alias("has_metastatic_icd"),
+        F.col("met_date").alias("metastatic_icd_date"),
         decode_date_key("vte_key").alias("vte_hx_date"),
         decode_date_key("paralysis_key").alias("paralysis_hx_date"),
-        "met_key",
         "vte_key",
         "paralysis_key",
     )
 
 
-diagnosis_history = diagnosis_features
+def _history_between(src: Sources, cfg: ScreeningConfig, low: int | None, high: int) -> DataFrame:
+    """The diagnosis features from the rows of one date window, which bounds the scan."""
+    events = diagnosis_event_union(src, cfg).where(in_window("start_date_key", low, high))
+    return summarize_history(events, cfg)
 
 
 def metastasis_features(src: Sources, cfg: ScreeningConfig = ScreeningConfig()) -> DataFrame:
-    return diagnosis_history(src, cfg).where(F.col("met_key").isNotNull()).select(
+    return _history_between(src, cfg, *key_window(cfg.as_of, 3, 3)).where("has_metastatic_icd = 1").select(
         "patient_durable_key", "has_metastatic_icd", "metastatic_icd_date"
     )
 
 
 def vte_history(src: Sources, cfg: ScreeningConfig = ScreeningConfig()) -> DataFrame:
-    return diagnosis_history(src, cfg).where(F.col("vte_key").isNotNull()).select(
+    return _history_between(src, cfg, None, key_of(cfg.as_of)).where(F.col("vte_key").isNotNull()).select(
         "patient_durable_key", "vte_hx_date"
     )
 
 
 def paralysis_history(src: Sources, cfg: ScreeningConfig = ScreeningConfig()) -> DataFrame:
-    return diagnosis_history(src, cfg).where(F.col("paralysis_key").isNotNull()).select(
+    low, _ = key_window(cfg.as_of, 12, None)
+    return _history_between(src, cfg, low, key_of(cfg.as_of)).where(F.col("paralysis_key").isNotNull()).select(
         "patient_durable_key", "paralysis_hx_date"
     )
 
 
 def primary_cancer_type(src: Sources, cfg: ScreeningConfig = ScreeningConfig()) -> DataFrame:
     """Cancer type with the most rows within [I-3m, I+3m]; ties to the earliest key, then the name."""
-    return diagnosis_features(src, cfg).where(F.col("cancer_type").isNotNull()).select(
+    return _history_between(src, cfg, *key_window(cfg.as_of, 3, 3)).where(F.col("cancer_type").isNotNull()).select(
         "patient_durable_key",
         "cancer_type",
         F.col("cancer_rows").alias("n_rows"),

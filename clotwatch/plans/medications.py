@@ -157,15 +157,18 @@ def _inpatient_ac_rule(sub: Column, unit: Column, strength: Column) -> Column:
     )
 
 
-def _dose_components(src: Sources, doses: DataFrame, cfg: ScreeningConfig) -> DataFrame:
+def _dose_components(src: Sources, doses: DataFrame, cfg: ScreeningConfig, drugs: str) -> DataFrame:
+    """Doses with those components of their orders that are ``drugs``, a condition on the medication flags.
+
+    Orders are cut to such components before they meet the doses.
+    """
     orders = live(src.med_orders).select("med_order_key", "components")
-    meds = medication_flags(src.medications, cfg)
-    return order_components(doses.join(orders, "med_order_key", "inner"), meds)
+    return doses.join(order_components(orders, medication_flags(src.medications, cfg).where(drugs)), "med_order_key")
 
 
 def inpatient_anticoagulant_doses(src: Sources, cfg: ScreeningConfig = ScreeningConfig()) -> DataFrame:
     """Given doses whose order components count as inpatient anticoagulation."""
-    rows = _dose_components(src, given_doses(src), cfg)
+    rows = _dose_components(src, given_doses(src), cfg, "is_anticoagulant = 1")
     keep = (F.col("is_anticoagulant") == 1) & F.coalesce(
         _inpatient_ac_rule(F.upper("pharmaceutical_subclass"), F.upper("dose_unit"), F.upper("strength")),
         F.lit(False),
@@ -177,7 +180,8 @@ def inpatient_anticoagulant_doses(src: Sources, cfg: ScreeningConfig = Screening
 
 def inpatient_med_long(src: Sources, cfg: ScreeningConfig) -> DataFrame:
     """Flagged components of doses given during a covering stay (ac / contraind / statin)."""
-    rows = _dose_components(src, inpatient_admins(src, cfg), cfg)
+    flagged = "is_anticoagulant = 1 or is_contraindicated = 1 or is_statin = 1"
+    rows = _dose_components(src, inpatient_admins(src, cfg), cfg, flagged)
     ac = (F.col("is_anticoagulant") == 1) & F.coalesce(
         _inpatient_ac_rule(F.upper("pharmaceutical_subclass"), F.upper("dose_unit"), F.upper("strength")),
         F.lit(False),

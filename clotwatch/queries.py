@@ -2,126 +2,128 @@
 
 A location is a folder with one Parquet dataset per source table. Jobs that
 write (typed copies, upserts, streams, daily snapshots) use a fresh folder
-under the session's ``spark.checkpoint.dir``.
+under the session's ``spark.checkpoint.dir``. The configuration carries the
+run date and the site's own settings.
 """
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clotwatch.config import EXTRACT_DATE, ScreeningConfig
+from clotwatch.config import ScreeningConfig
 from clotwatch.functions.dates import decode_date_key, is_real_key
-from clotwatch.plans import cohort, demographics, diagnoses, labs, medications, regimen, report, staging, visits, vitals
-from clotwatch.sources import sinks, validation
-from clotwatch.sources.reader import Sources, read_table
+from clotwatch.plans import cohort, demographics, diagnoses, labs, medications, outcomes, regimen, report, staging, visits, vitals
+from clotwatch.sources import lookups, sinks, validation
+from clotwatch.sources.reader import Sources, read_table, table_path
 from clotwatch.streaming import lab_latest, upsert
 
 
-def _run(stage, spark: SparkSession, location: str, as_of: date = EXTRACT_DATE) -> DataFrame:
-    return stage(Sources(spark, location), ScreeningConfig(as_of=as_of))
+DEFAULT = ScreeningConfig()
+
+
+def _run(stage, spark: SparkSession, location: str, config: ScreeningConfig) -> DataFrame:
+    return stage(Sources(spark, location), config)
 
 
 # Cohort
-def plan_status_flags(spark, location, as_of=EXTRACT_DATE):
-    return _run(cohort.plan_status_flags, spark, location, as_of)
+def plan_status_flags(spark, location, config=DEFAULT):
+    return _run(cohort.plan_status_flags, spark, location, config)
 
 
-def plan_sequence_numbers(spark, location, as_of=EXTRACT_DATE):
-    return _run(cohort.plan_sequence_numbers, spark, location, as_of)
+def plan_sequence_numbers(spark, location, config=DEFAULT):
+    return _run(cohort.plan_sequence_numbers, spark, location, config)
 
 
-def future_plan_cohort(spark, location, as_of=EXTRACT_DATE):
-    return _run(cohort.future_plan_cohort, spark, location, as_of)
+def future_plan_cohort(spark, location, config=DEFAULT):
+    return _run(cohort.future_plan_cohort, spark, location, config)
 
 
-def plan_index_windows(spark, location, as_of=EXTRACT_DATE):
-    return _run(cohort.plan_index_windows, spark, location, as_of)
+def plan_index_windows(spark, location, config=DEFAULT):
+    return _run(cohort.plan_index_windows, spark, location, config)
 
 
-def plan_cycle1_orders(spark, location, as_of=EXTRACT_DATE):
-    return _run(cohort.plan_cycle1_orders, spark, location, as_of).select(
+def plan_cycle1_orders(spark, location, config=DEFAULT):
+    return _run(cohort.plan_cycle1_orders, spark, location, config).select(
         "treatment_plan_key", "med_order_key", "medication_key", "drug_name", "start_date"
     )
 
 
 # People
-def patient_at_index(spark, location, as_of=EXTRACT_DATE):
-    return _run(demographics.patient_at_index, spark, location, as_of).select(
+def patient_at_index(spark, location, config=DEFAULT):
+    return _run(demographics.patient_at_index, spark, location, config).select(
         "patient_durable_key", "patient_key", "name", "primary_mrn", "birth_date", "sex"
     )
 
 
-def demographic_features(spark, location, as_of=EXTRACT_DATE):
-    return _run(demographics.demographic_features, spark, location, as_of).select(
+def demographic_features(spark, location, config=DEFAULT):
+    return _run(demographics.demographic_features, spark, location, config).select(
         "patient_durable_key", "age", "sex", "clean_race", "clean_ethnicity"
     )
 
 
-def provider_features(spark, location, as_of=EXTRACT_DATE):
-    return _run(demographics.provider_features, spark, location, as_of)
+def provider_features(spark, location, config=DEFAULT):
+    return _run(demographics.provider_features, spark, location, config)
 
 
-def normalized_demographic_values(spark, location, as_of=EXTRACT_DATE):
-    return _run(demographics.normalized_demographic_values, spark, location, as_of)
+def normalized_demographic_values(spark, location, config=DEFAULT):
+    return _run(demographics.normalized_demographic_values, spark, location, config)
 
 
-def patient_current_version_check(spark, location, as_of=EXTRACT_DATE):
-    return _run(demographics.patient_current_version_check, spark, location, as_of)
+def patient_current_version_check(spark, location, config=DEFAULT):
+    return _run(demographics.patient_current_version_check, spark, location, config)
 
 
-def patient_version_overlaps(spark, location, as_of=EXTRACT_DATE):
-    return _run(demographics.patient_version_overlaps, spark, location, as_of)
+def patient_version_overlaps(spark, location, config=DEFAULT):
+    return _run(demographics.patient_version_overlaps, spark, location, config)
 
 
 # Diagnoses
-def diagnosis_classification(spark, location, as_of=EXTRACT_DATE):
-    return _run(diagnoses.diagnosis_classification, spark, location, as_of)
+def diagnosis_classification(spark, location, config=DEFAULT):
+    return _run(diagnoses.diagnosis_classification, spark, location, config)
 
 
-def diagnosis_event_union(spark, location, as_of=EXTRACT_DATE):
-    return _run(diagnoses.diagnosis_event_union, spark, location, as_of)
+def diagnosis_event_union(spark, location, config=DEFAULT):
+    return _run(diagnoses.diagnosis_event_union, spark, location, config)
 
 
-def primary_cancer_type(spark, location, as_of=EXTRACT_DATE):
-    return _run(diagnoses.primary_cancer_type, spark, location, as_of)
+def primary_cancer_type(spark, location, config=DEFAULT):
+    return _run(diagnoses.primary_cancer_type, spark, location, config)
 
 
-def metastasis_features(spark, location, as_of=EXTRACT_DATE):
-    return _run(diagnoses.metastasis_features, spark, location, as_of)
+def metastasis_features(spark, location, config=DEFAULT):
+    return _run(diagnoses.metastasis_features, spark, location, config)
 
 
-def vte_history(spark, location, as_of=EXTRACT_DATE):
-    return _run(diagnoses.vte_history, spark, location, as_of)
+def vte_history(spark, location, config=DEFAULT):
+    return _run(diagnoses.vte_history, spark, location, config)
 
 
-def paralysis_history(spark, location, as_of=EXTRACT_DATE):
-    return _run(diagnoses.paralysis_history, spark, location, as_of)
+def paralysis_history(spark, location, config=DEFAULT):
+    return _run(diagnoses.paralysis_history, spark, location, config)
 
 
-def modal_diagnosis_code(spark, location, as_of=EXTRACT_DATE):
-    return _run(diagnoses.modal_diagnosis_code, spark, location, as_of)
+def modal_diagnosis_code(spark, location, config=DEFAULT):
+    return _run(diagnoses.modal_diagnosis_code, spark, location, config)
 
 
-def diagnosis_window_counts(spark, location, as_of=EXTRACT_DATE):
-    return _run(diagnoses.diagnosis_window_counts, spark, location, as_of)
+def diagnosis_window_counts(spark, location, config=DEFAULT):
+    return _run(diagnoses.diagnosis_window_counts, spark, location, config)
 
 
-def cancer_code_first_last_dates(spark, location, as_of=EXTRACT_DATE):
-    return _run(diagnoses.cancer_code_first_last_dates, spark, location, as_of)
+def cancer_code_first_last_dates(spark, location, config=DEFAULT):
+    return _run(diagnoses.cancer_code_first_last_dates, spark, location, config)
 
 
-def diagnosis_events_dedup(spark, location, as_of=EXTRACT_DATE):
-    return _run(diagnoses.diagnosis_events_dedup, spark, location, as_of)
+def diagnosis_events_dedup(spark, location, config=DEFAULT):
+    return _run(diagnoses.diagnosis_events_dedup, spark, location, config)
 
 
-def distinct_patients_per_code_approx(spark, location, as_of=EXTRACT_DATE):
-    return _run(diagnoses.distinct_patients_per_code_approx, spark, location, as_of)
+def distinct_patients_per_code_approx(spark, location, config=DEFAULT):
+    return _run(diagnoses.distinct_patients_per_code_approx, spark, location, config)
 
 
-def date_key_decoding(spark, location, as_of=EXTRACT_DATE):
+def date_key_decoding(spark, location, config=DEFAULT):
     """Every distinct date key of the diagnosis events, decoded, with its integer realness."""
     dx = read_table(spark, location, "diagnosis_events")
     keys = dx.select(F.explode(F.array("start_date_key", "end_date_key")).alias("date_key")).where(
@@ -135,178 +137,207 @@ def date_key_decoding(spark, location, as_of=EXTRACT_DATE):
 
 
 # Labs and vitals
-def latest_labs(spark, location, as_of=EXTRACT_DATE):
-    return _run(labs.latest_labs, spark, location, as_of)
+def latest_labs(spark, location, config=DEFAULT):
+    return _run(labs.latest_labs, spark, location, config)
 
 
-def latest_lab_by_component(spark, location, as_of=EXTRACT_DATE):
-    return _run(labs.latest_lab_by_component, spark, location, as_of)
+def latest_lab_by_component(spark, location, config=DEFAULT):
+    return _run(labs.latest_lab_by_component, spark, location, config)
 
 
-def lab_value_quantiles_approx(spark, location, as_of=EXTRACT_DATE):
-    return _run(labs.lab_value_quantiles_approx, spark, location, as_of)
+def lab_value_quantiles_approx(spark, location, config=DEFAULT):
+    return _run(labs.lab_value_quantiles_approx, spark, location, config)
 
 
-def lab_unit_review(spark, location, as_of=EXTRACT_DATE):
-    return _run(labs.lab_unit_review, spark, location, as_of)
+def lab_unit_review(spark, location, config=DEFAULT):
+    return _run(labs.lab_unit_review, spark, location, config)
 
 
-def latest_vitals_bmi(spark, location, as_of=EXTRACT_DATE):
-    return _run(vitals.latest_vitals_bmi, spark, location, as_of)
+def latest_vitals_bmi(spark, location, config=DEFAULT):
+    return _run(vitals.latest_vitals_bmi, spark, location, config)
 
 
-def weight_height_long(spark, location, as_of=EXTRACT_DATE):
-    return _run(vitals.weight_height_long, spark, location, as_of)
+def weight_height_long(spark, location, config=DEFAULT):
+    return _run(vitals.weight_height_long, spark, location, config)
 
 
 # Medications
-def medication_classification(spark, location, as_of=EXTRACT_DATE):
-    return _run(medications.medication_classification, spark, location, as_of)
+def medication_classification(spark, location, config=DEFAULT):
+    return _run(medications.medication_classification, spark, location, config)
 
 
-def given_dose_filter(spark, location, as_of=EXTRACT_DATE):
-    return _run(medications.given_dose_filter, spark, location, as_of)
+def given_dose_filter(spark, location, config=DEFAULT):
+    return _run(medications.given_dose_filter, spark, location, config)
 
 
-def order_component_expansion(spark, location, as_of=EXTRACT_DATE):
-    return _run(medications.order_component_expansion, spark, location, as_of)
+def order_component_expansion(spark, location, config=DEFAULT):
+    return _run(medications.order_component_expansion, spark, location, config)
 
 
-def inpatient_admins_during_stay(spark, location, as_of=EXTRACT_DATE):
-    return _run(medications.inpatient_admins_during_stay, spark, location, as_of)
+def inpatient_admins_during_stay(spark, location, config=DEFAULT):
+    return _run(medications.inpatient_admins_during_stay, spark, location, config)
 
 
-def inpatient_anticoagulant_doses(spark, location, as_of=EXTRACT_DATE):
-    return _run(medications.inpatient_anticoagulant_doses, spark, location, as_of)
+def inpatient_anticoagulant_doses(spark, location, config=DEFAULT):
+    return _run(medications.inpatient_anticoagulant_doses, spark, location, config)
 
 
-def active_med_orders_on_date(spark, location, as_of=EXTRACT_DATE):
-    return _run(medications.active_med_orders_on_date, spark, location, as_of)
+def active_med_orders_on_date(spark, location, config=DEFAULT):
+    return _run(medications.active_med_orders_on_date, spark, location, config)
 
 
-def reported_meds_in_force(spark, location, as_of=EXTRACT_DATE):
-    return _run(medications.reported_meds_in_force, spark, location, as_of)
+def reported_meds_in_force(spark, location, config=DEFAULT):
+    return _run(medications.reported_meds_in_force, spark, location, config)
 
 
-def outpatient_drug_name_lists(spark, location, as_of=EXTRACT_DATE):
-    return _run(medications.outpatient_drug_name_lists, spark, location, as_of)
+def outpatient_drug_name_lists(spark, location, config=DEFAULT):
+    return _run(medications.outpatient_drug_name_lists, spark, location, config)
 
 
-def inpatient_med_exposure(spark, location, as_of=EXTRACT_DATE):
-    return _run(medications.inpatient_med_exposure, spark, location, as_of)
+def inpatient_med_exposure(spark, location, config=DEFAULT):
+    return _run(medications.inpatient_med_exposure, spark, location, config)
 
 
-def outpatient_med_exposure(spark, location, as_of=EXTRACT_DATE):
-    return _run(medications.outpatient_med_exposure, spark, location, as_of)
+def outpatient_med_exposure(spark, location, config=DEFAULT):
+    return _run(medications.outpatient_med_exposure, spark, location, config)
 
 
-def reported_med_exposure(spark, location, as_of=EXTRACT_DATE):
-    return _run(medications.reported_med_exposure, spark, location, as_of)
+def reported_med_exposure(spark, location, config=DEFAULT):
+    return _run(medications.reported_med_exposure, spark, location, config)
 
 
 # Visits, staging, regimen
-def department_classification(spark, location, as_of=EXTRACT_DATE):
-    return _run(visits.department_classification, spark, location, as_of)
+def department_classification(spark, location, config=DEFAULT):
+    return _run(visits.department_classification, spark, location, config)
 
 
-def visit_features(spark, location, as_of=EXTRACT_DATE):
-    return _run(visits.visit_features, spark, location, as_of)
+def visit_features(spark, location, config=DEFAULT):
+    return _run(visits.visit_features, spark, location, config)
 
 
-def hospitalization_history(spark, location, as_of=EXTRACT_DATE):
-    return _run(visits.hospitalization_history, spark, location, as_of)
+def hospitalization_history(spark, location, config=DEFAULT):
+    return _run(visits.hospitalization_history, spark, location, config)
 
 
-def stage_events(spark, location, as_of=EXTRACT_DATE):
-    return _run(staging.stage_events, spark, location, as_of)
+def stage_events(spark, location, config=DEFAULT):
+    return _run(staging.stage_events, spark, location, config)
 
 
-def stage_features(spark, location, as_of=EXTRACT_DATE):
-    return _run(staging.stage_features, spark, location, as_of)
+def stage_features(spark, location, config=DEFAULT):
+    return _run(staging.stage_features, spark, location, config)
 
 
-def therapy_classification(spark, location, as_of=EXTRACT_DATE):
-    return _run(regimen.therapy_classification, spark, location, as_of)
+def therapy_classification(spark, location, config=DEFAULT):
+    return _run(regimen.therapy_classification, spark, location, config)
 
 
-def drug_leading_token(spark, location, as_of=EXTRACT_DATE):
-    return _run(regimen.drug_leading_token, spark, location, as_of)
+def drug_leading_token(spark, location, config=DEFAULT):
+    return _run(regimen.drug_leading_token, spark, location, config)
 
 
-def regimen_features(spark, location, as_of=EXTRACT_DATE):
-    return _run(regimen.regimen_features, spark, location, as_of)
+def regimen_features(spark, location, config=DEFAULT):
+    return _run(regimen.regimen_features, spark, location, config)
 
 
 # Report
-def feature_matrix(spark, location, as_of=EXTRACT_DATE):
-    return _run(report.feature_matrix, spark, location, as_of).drop("cycle_days")
+def feature_matrix(spark, location, config=DEFAULT):
+    return _run(report.feature_matrix, spark, location, config).drop("cycle_days")
 
 
-def risk_components(spark, location, as_of=EXTRACT_DATE):
-    return _run(report.risk_components, spark, location, as_of)
+def risk_components(spark, location, config=DEFAULT):
+    return _run(report.risk_components, spark, location, config)
 
 
-def score_input_coverage(spark, location, as_of=EXTRACT_DATE):
-    return _run(report.score_input_coverage, spark, location, as_of)
+def score_input_coverage(spark, location, config=DEFAULT):
+    return _run(report.score_input_coverage, spark, location, config)
 
 
-def khorana_score_report(spark, location, as_of=EXTRACT_DATE):
-    return _run(report.khorana_score_report, spark, location, as_of)
+def khorana_score_report(spark, location, config=DEFAULT):
+    return _run(report.khorana_score_report, spark, location, config)
 
 
-def ehr_cat_score(spark, location, as_of=EXTRACT_DATE):
-    return _run(report.ehr_cat_score, spark, location, as_of)
+def ehr_cat_score(spark, location, config=DEFAULT):
+    return _run(report.ehr_cat_score, spark, location, config)
 
 
-def exclusion_flags(spark, location, as_of=EXTRACT_DATE):
-    return _run(report.exclusion_flags, spark, location, as_of)
+def exclusion_flags(spark, location, config=DEFAULT):
+    return _run(report.exclusion_flags, spark, location, config)
 
 
-def calculator_link(spark, location, as_of=EXTRACT_DATE):
-    return _run(report.calculator_link, spark, location, as_of)
+def calculator_link(spark, location, config=DEFAULT):
+    return _run(report.calculator_link, spark, location, config)
 
 
-def vte_screening_report(spark, location, as_of=EXTRACT_DATE):
-    return _run(report.screening_report, spark, location, as_of)
+def vte_screening_report(spark, location, config=DEFAULT):
+    return _run(report.screening_report, spark, location, config)
 
 
-def screening_report_daily_rerun(spark, location, as_of=EXTRACT_DATE, n_days: int = 3):
-    """The report for each of the n_days run dates ending at as_of, one snapshot per day."""
+def screening_report_daily_rerun(spark, location, config=DEFAULT, n_days: int = 3):
+    """The report for each of the n_days run dates ending at the configured one, one snapshot per day."""
     target = sinks.shared_dir(spark, "daily_report")
-    return report.write_daily_snapshots(spark, location, target, report.run_days(as_of, n_days))
+    return report.write_daily_snapshots(spark, location, target, report.run_days(config.as_of, n_days), config)
+
+
+def site_screening_report_files(spark, location, config=DEFAULT):
+    """Screen with the site's lookup tables, write the ordered report as CSV files and return what they hold."""
+    target = sinks.shared_dir(spark, "site_report")
+    found = vte_screening_report(spark, location, lookups.site_config(spark, location, config))
+    sinks.write_report(found, target, "csv")
+    return spark.read.schema(found.schema).options(**sinks.CSV_OPTIONS, multiLine=True).csv(target)
+
+
+def screening_run_changes(spark, location, config=DEFAULT):
+    return _run(outcomes.screening_run_changes, spark, location, config)
+
+
+def plan_screening_outcome(spark, location, config=DEFAULT):
+    return _run(outcomes.plan_screening_outcome, spark, location, config)
+
+
+def vte_after_treatment_start(spark, location, config=DEFAULT):
+    return _run(outcomes.vte_after_treatment_start, spark, location, config)
+
+
+def enrollment_demographics(spark, location, config=DEFAULT):
+    """Planned enrollment by site group, race, ethnicity and sex, with the site's lookup tables."""
+    return _run(outcomes.enrollment_demographics, spark, location, lookups.site_config(spark, location, config))
 
 
 # Source checks
-def load_and_validate_sources(spark, location, as_of=EXTRACT_DATE):
+def site_lookup_coverage(spark, location, config=DEFAULT):
+    return lookups.site_lookup_coverage(Sources(spark, location))
+
+
+def load_and_validate_sources(spark, location, config=DEFAULT):
     return validation.load_and_validate_sources(spark, location, sinks.shared_dir(spark, "typed_sources"))
 
 
-def check_unique_keys(spark, location, as_of=EXTRACT_DATE):
+def check_unique_keys(spark, location, config=DEFAULT):
     return validation.check_unique_keys(Sources(spark, location))
 
 
-def orphan_reference_check(spark, location, as_of=EXTRACT_DATE):
+def orphan_reference_check(spark, location, config=DEFAULT):
     return validation.orphan_reference_check(Sources(spark, location))
 
 
-def date_key_audit(spark, location, as_of=EXTRACT_DATE):
+def date_key_audit(spark, location, config=DEFAULT):
     return validation.date_key_audit(Sources(spark, location))
 
 
-def patient_skew_profile(spark, location, as_of=EXTRACT_DATE, top_n: int = 10):
+def patient_skew_profile(spark, location, config=DEFAULT, top_n: int = 10):
     return validation.patient_skew_profile(Sources(spark, location), top_n=top_n)
 
 
 # Incremental
-def lab_results_dedup_upsert(spark, location, as_of=EXTRACT_DATE):
+def lab_results_dedup_upsert(spark, location, config=DEFAULT):
     """Merge the lab deliveries into a clean keyed table (one row per lab_result_key)."""
     target = sinks.shared_dir(spark, "lab_results_clean")
     return upsert.upsert_new_keys(spark, read_table(spark, location, "lab_results"), target, "lab_result_key")
 
 
-def lab_latest_stream(spark, location, as_of=EXTRACT_DATE):
+def lab_latest_stream(spark, location, config=DEFAULT):
     """Stream the location's lab results into the latest-per-component table."""
     work = sinks.shared_dir(spark, "lab_latest")
     return lab_latest.run_lab_latest_stream(
-        spark, location, f"{work}/table", f"{work}/checkpoint", file_glob="lab_results.parquet"
+        spark, table_path(location, "lab_results"), f"{work}/table", f"{work}/checkpoint"
     )

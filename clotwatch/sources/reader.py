@@ -10,17 +10,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clotwatch.sources.schemas import SCHEMAS, TABLES
+from clotwatch.sources.schemas import COLUMNS, SCHEMAS, TABLES
 
 
 def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read one source with its declared schema."""
+def check_columns(spark: SparkSession, location: str, name: str) -> None:
+    """Fail when a source lacks declared columns, which a read with a schema would fill with NULLs."""
+    found = {c.lower() for c in spark.read.parquet(table_path(location, name)).columns}
+    missing = [c for c, _ in COLUMNS[name] if c.lower() not in found]
+    if missing:
+        raise ValueError(f"{table_path(location, name)} lacks the columns {', '.join(missing)}")
+
+
+def read_table(spark: SparkSession, location: str, name: str, *, checked: bool = False) -> DataFrame:
+    """Read one source with its declared schema; ``checked`` skips a column check already done."""
     if name not in SCHEMAS:
         raise KeyError(f"unknown source table {name!r}; known: {', '.join(TABLES)}")
+    if not checked:
+        check_columns(spark, location, name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(location, name))
 
 
@@ -39,6 +49,7 @@ class Sources:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
+        self._checked: set[str] = set()
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
@@ -46,7 +57,9 @@ class Sources:
         raise AttributeError(name)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.location, name)
+        df = read_table(self.spark, self.location, name, checked=name in self._checked)
+        self._checked.add(name)
+        return df
 
     def patient_rows(self, name: str) -> DataFrame:
         """Rows of a patient-keyed table for a use grouped by that table's own patient key.
@@ -66,22 +79,16 @@ class PatientScopedSources(Sources):
 
     Each such read is left-semi-joined to the patient keys right at the scan,
     so every later window filter and aggregate runs over those patients only.
-    The keys are counted first and broadcast only when there are at most
-    ``max_patients`` of them; a larger set cuts nothing, so each fact is
-    aggregated map-side over all patients before any join, and no patient's
-    raw rows are ever shuffled into one task. Tables joined by other keys
-    (orders reached through an administration, plans, dimensions) are left
-    whole, except where a stage asks for ``patient_rows``.
+    Spark broadcasts the keys while they are few and shuffles both sides
+    otherwise. Tables joined by other keys (orders reached through an
+    administration, plans, dimensions) are left whole, except where a stage
+    asks for ``patient_rows``.
     """
 
-    def __init__(self, base: Sources, patients: DataFrame, tables=PATIENT_SCOPED_TABLES,
-                 max_patients: int = 2_000_000):
+    def __init__(self, base: Sources, patients: DataFrame, tables=PATIENT_SCOPED_TABLES):
         super().__init__(base.spark, base.location)
         self._base = base
-        keys = patients.select(F.col("patient_durable_key").alias("_scope_key")).distinct()
-        self.n_patients = keys.count()
-        self.active = self.n_patients <= max_patients
-        self._keys = F.broadcast(keys) if self.active else None
+        self._keys = patients.select(F.bitwise_not("patient_durable_key").alias("_scope_key"))
         self._tables = frozenset(tables)
 
     def table(self, name: str) -> DataFrame:
@@ -92,6 +99,7 @@ class PatientScopedSources(Sources):
         return self._cut(self._base.patient_rows(name))
 
     def _cut(self, df: DataFrame) -> DataFrame:
-        if not self.active:
-            return df
-        return df.join(self._keys, df["patient_durable_key"] == self._keys["_scope_key"], "left_semi")
+        # The complement is as unique as the key. Partitioning by it does not pass for partitioning by
+        # patient, so later aggregates combine before their own shuffle, and adaptive execution is free
+        # to split a heavy patient's rows over several tasks of this join.
+        return df.join(self._keys, F.bitwise_not(df["patient_durable_key"]) == self._keys["_scope_key"], "left_semi")

@@ -54,11 +54,15 @@ def materialize_stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+#: A header, and quotes doubled inside quoted values, as spreadsheets read them.
+CSV_OPTIONS = {"header": True, "escape": '"'}
+
+
 def write_report(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a result set as Parquet or CSV (with a header)."""
     w = df.write.mode("overwrite")
     if fmt == "csv":
-        w.option("header", True).csv(path)
+        w.options(**CSV_OPTIONS).csv(path)
     elif fmt == "parquet":
         w.parquet(path)
     else:

@@ -41,14 +41,14 @@ def load_and_validate_sources(spark: SparkSession, location: str, target: str) -
     """Read every source with its declared schema, write each typed table once, report counts.
 
     The typed copy under ``target`` is what later jobs read; the counts come
-    from that copy, so each source is read exactly once. A file whose columns
-    do not match the declared types fails the write.
+    from that copy, so each source is read exactly once. A file that lacks a
+    declared column or holds another type fails the job.
     """
     stats = []
     for name in TABLES:
         path = f"{target.rstrip('/')}/{name}.parquet"
         read_table(spark, location, name).write.mode("overwrite").parquet(path)
-        stats.append(table_stats(read_table(spark, target, name), name))
+        stats.append(table_stats(read_table(spark, target, name, checked=True), name))
     return _union(stats)
 
 
@@ -59,18 +59,20 @@ UNIQUE_KEY_TABLES = ["patients", "providers", "medications", "treatment_plans",
 def check_unique_key(df: DataFrame, key: str, name: str) -> DataFrame:
     """Key values held by more than one row, or NULL, with the number of distinct full rows.
 
-    First pass shuffles only (key, count) partials; the second reads back just
-    the offending keys' rows to count distinct full rows (NULL equal to NULL).
+    Rows travel as their key and a 128-bit digest of all columns (NULLs
+    marked), counted per digest first, so many rows without a key spread out.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
-    bad = counts.where((F.col("n_rows") > 1) | F.col(key).isNull())
-    rows = df.join(bad.select(key), df[key].eqNullSafe(bad[key]), "left_semi")
-    distinct = rows.distinct().groupBy(key).agg(F.count(F.lit(1)).alias("n_distinct_rows"))
-    return bad.join(distinct, bad[key].eqNullSafe(distinct[key]), "left").select(
-        F.lit(name).alias("table_name"),
-        bad[key].cast("long").alias("key_value"),
-        F.col("n_rows").cast("long"),
-        F.col("n_distinct_rows").cast("long"),
+    marked = [x for c in df.columns for x in (F.col(c), F.col(c).isNull())]
+    rows = df.select(
+        F.col(key).cast("long").alias("key_value"),
+        F.xxhash64(*marked).alias("digest"), F.xxhash64(F.lit(1), *marked).alias("digest2"),
+    )
+    distinct = rows.groupBy("key_value", "digest", "digest2").agg(F.count(F.lit(1)).alias("n"))
+    counts = distinct.groupBy("key_value").agg(
+        F.sum("n").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows")
+    )
+    return counts.where("n_rows > 1 or key_value is null").select(
+        F.lit(name).alias("table_name"), "key_value", "n_rows", "n_distinct_rows"
     )
 
 

@@ -1,13 +1,12 @@
 """Latest lab result per (patient, lab component), maintained from a stream of deliveries.
 
-The stream reads Parquet files of lab results as they arrive. Each
-micro-batch reduces its rows to the best row per key (latest collection
-time, NULL lowest, then greatest result key) and merges that into a
-versioned target table by the same ordering, so a late-filed older row never
-replaces a newer one, copies count once, and the merge is idempotent: a
-batch replayed after a failure writes the same version again. The stream's
-checkpoint records which files were processed, so a restart resumes without
-loss or double counting.
+The stream reads Parquet files of lab results as they arrive. Each micro-batch
+is reduced to its best row per key (latest collection time, NULL lowest, then
+greatest result key) and appended to the table; readers pick the best of what
+the batches left. So a batch costs what it holds, not what the table holds, a
+late-filed older row never replaces a newer one, and a batch replayed after a
+failure, or a stream begun anew over old files, changes no result. The
+checkpoint records which files were processed, so a restart resumes there.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 from clotwatch.functions.dates import decode_date_key
 from clotwatch.operators.aggregate import top_one_per_group
 from clotwatch.sources.schemas import SCHEMAS
-from clotwatch.streaming.upsert import read_if_exists
 
 KEY = ["patient_durable_key", "lab_component_key"]
 VALUE_COLUMNS = ["lab_result_key", "collection_instant", "prioritized_date_key", "numeric_value"]
@@ -31,26 +29,14 @@ def best_per_key(rows: DataFrame) -> DataFrame:
     )
 
 
-def _version_path(target: str, batch_id: int) -> str:
-    return f"{target.rstrip('/')}/version={batch_id:012d}"
+def add_batch(batch: DataFrame, table: str) -> None:
+    """Append the best live row per key of one micro-batch."""
+    best_per_key(batch.where(F.col("count") == 1)).write.mode("append").parquet(table)
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str) -> None:
-    """Merge one micro-batch into the target as version ``batch_id``."""
-    live_rows = batch.where(F.col("count") == 1)
-    fresh = best_per_key(live_rows)
-    previous = None
-    if batch_id > 0:
-        previous = read_if_exists(spark, _version_path(target, batch_id - 1))
-    merged = fresh if previous is None else best_per_key(previous.unionByName(fresh))
-    merged.write.mode("overwrite").parquet(_version_path(target, batch_id))
-
-
-def latest_version(spark: SparkSession, target: str) -> DataFrame:
-    """The newest complete version of the target table, with the decoded collection date."""
-    versions = spark.read.parquet(target).select("version").distinct().orderBy(F.desc("version")).first()
-    latest = spark.read.parquet(_version_path(target, int(versions["version"])))
-    return latest.select(
+def latest_results(spark: SparkSession, table: str) -> DataFrame:
+    """The latest result per key, with its decoded collection date."""
+    return best_per_key(spark.read.parquet(table)).select(
         *KEY,
         "lab_result_key",
         "collection_instant",
@@ -59,31 +45,34 @@ def latest_version(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
+def compact(spark: SparkSession, table: str, into: str) -> None:
+    """Write the table with one row per key to a new folder, where a stopped stream can go on.
+
+    Worth running when many batches have left much older results behind.
+    """
+    best_per_key(spark.read.parquet(table)).write.mode("errorifexists").parquet(into)
+
+
 def run_lab_latest_stream(
-    spark: SparkSession,
-    source_dir: str,
-    target: str,
-    checkpoint: str,
-    *,
-    file_glob: str = "*.parquet",
-    max_files_per_trigger: int = 1,
+    spark: SparkSession, source: str, table: str, checkpoint: str, *, max_files_per_trigger: int = 1000
 ) -> DataFrame:
-    """Process every lab file now in ``source_dir`` and return the latest-value table.
+    """Process every lab file now in ``source``, a Parquet file or a folder of them, and return the latest results.
 
     Uses an available-now trigger; scheduling the call (or switching to a
     processing-time trigger) keeps the table current as files arrive.
     """
+    folder, _, name = source.rstrip("/").rpartition("/")
     stream = (
         spark.readStream.schema(SCHEMAS["lab_results"])
-        .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
+        # Streams take a single file only where the path is a pattern.
+        .parquet(f"{folder}/{{{name}}}")
     )
     query = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: merge_batch(spark, df, batch_id, target))
+        stream.writeStream.foreachBatch(lambda batch, _: add_batch(batch, table))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return latest_version(spark, target)
+    return latest_results(spark, table)

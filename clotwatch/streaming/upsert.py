@@ -7,15 +7,17 @@ over the same input, or over input already merged, changes nothing.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 
-def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The table at ``path``, or None if there is no such path; any other fault is raised."""
     try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

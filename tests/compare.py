@@ -11,7 +11,8 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["patients", "providers", "medications", "treatment_plans", "med_orders", "med_admins", "med_events",
-          "diagnosis_events", "lab_results", "vitals", "encounters", "staging"]
+          "diagnosis_events", "lab_results", "vitals", "encounters", "staging",
+          "country_races", "language_races", "location_groups"]
 
 
 def duck(location: str) -> duckdb.DuckDBPyConnection:

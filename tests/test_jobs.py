@@ -324,20 +324,11 @@ def test_patient_scoped_sources_read_through_the_wrapped_source(spark, location)
     assert doubled.patient_rows("med_orders").count() == 2 * plain.patient_rows("med_orders").count()
 
 
-def test_patient_scope_above_its_bound_cuts_nothing(spark, location):
-    keep = spark.createDataFrame([(900000000001,), (900000000002,)], "patient_durable_key bigint")
+def test_report_same_with_and_without_patient_scope(spark, location, monkeypatch):
     src = Sources(spark, location)
-    over = PatientScopedSources(src, keep, max_patients=1)
-    assert over.n_patients == 2 and not over.active
-    assert over.lab_results.count() == src.lab_results.count()
-
-
-def test_report_same_with_and_without_patient_scope(spark, location):
-    from clotwatch.config import ScreeningConfig
-
-    src = Sources(spark, location)
-    scoped = report.screening_report(src, ScreeningConfig(), sort=False)
-    whole = report.screening_report(src, ScreeningConfig(scope_max_patients=0), sort=False)
+    scoped = report.screening_report(src, sort=False)
+    monkeypatch.setattr(report, "PatientScopedSources", lambda base, patients: base)
+    whole = report.screening_report(src, sort=False)
     assert scoped.count() > 0
     assert scoped.exceptAll(whole).count() == 0 and whole.exceptAll(scoped).count() == 0
 
@@ -358,16 +349,74 @@ def test_score_input_coverage_matches_brute_force(spark, data_dir, scale):
             assert r.n_nonzero == sum(v not in (0, 99) for v in values), c
 
 
-def test_cohort_semi_joins_stay_broadcast_without_auto_broadcast(spark, location):
-    """A shuffled semi-join on the patient key would move a heavy patient's raw rows into one task."""
-    import re
+def test_heavy_patient_is_split_when_the_cohort_is_shuffled(spark, location):
+    """The test patient holds a tenth of all lab results; its rows meet the cohort in several tasks."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.files.maxPartitionBytes": "64k",
+        "spark.sql.files.openCostInBytes": "0", "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        src = Sources(spark, location)
+        rows = PatientScopedSources(src, src.patients.select("patient_durable_key")).lab_results
+        counted = rows.groupBy("patient_durable_key").agg(F.max("collection_instant"), F.sum("lab_result_key"))
+        assert counted.collect()
+        assert "skew=true" in counted._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
 
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+@pytest.mark.parametrize("name, bounds", [
+    ("primary_cancer_type", ("20260315", "20260915")), ("metastasis_features", ("20260315", "20260915")),
+    ("paralysis_history", ("20250615", "20260615")),
+])
+def test_diagnosis_windows_bound_the_scan(spark, location, name, bounds):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     try:
-        plan = queries.vte_screening_report(spark, location)._jdf.queryExecution().executedPlan().toString()
+        plan = getattr(queries, name)(spark, location)._jdf.queryExecution().executedPlan().toString()
     finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
-    plan = re.sub(r"#\d+L?", "", plan)
-    assert len(re.findall(r"BroadcastHashJoin \[patient_durable_key\], \[_scope_key\], LeftSemi", plan)) >= 8
-    assert not re.search(r"SortMergeJoin \[patient_durable_key\], \[_scope_key\], LeftSemi", plan)
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = plan[plan.index("PushedFilters"):]
+    assert f"GreaterThanOrEqual(start_date_key,{bounds[0]})" in pushed
+    assert f"LessThanOrEqual(start_date_key,{bounds[1]})" in pushed
+
+
+def test_plan_outcomes_agree_with_cohort_and_report(spark, location, full_report):
+    rows = queries.plan_screening_outcome(spark, location).collect()
+    due = {r.treatment_plan_key for r in queries.future_plan_cohort(spark, location).collect()}
+    assert {r.treatment_plan_key for r in rows if r.missed is None} == due
+    assert {r.treatment_plan_key for r in rows if r.in_report} == {r.TreatmentPlanKey for r in full_report.collect()}
+
+
+def test_enrollment_counts_every_upcoming_plan(spark, location):
+    groups = queries.enrollment_demographics(spark, location).collect()
+    assert sum(r.plans for r in groups) == queries.future_plan_cohort(spark, location).count()
+    assert len({r.site_group for r in groups} - {None, "other"}) > 0
+
+
+def test_run_changes_lead_from_one_report_to_the_next(spark, location):
+    from clotwatch.config import ScreeningConfig
+
+    old, new = ({r.treatment_plan_key: r.khorana_score
+                 for r in queries.khorana_score_report(spark, location, ScreeningConfig(as_of=day)).collect()}
+                for day in (date(2026, 6, 8), date(2026, 6, 15)))
+    rows = queries.screening_run_changes(spark, location).collect()
+    assert {r.treatment_plan_key for r in rows if r.change == "joined"} == set(new) - set(old)
+    assert {r.treatment_plan_key for r in rows if r.change == "left"} == set(old) - set(new)
+    changed = {r.treatment_plan_key: (r.old_value, r.new_value) for r in rows if r.measure == "khorana_score"}
+    assert changed == {k: (old[k], new[k]) for k in set(old) & set(new) if old[k] != new[k]}
+
+
+def test_site_report_files_hold_the_ordered_report(spark, location):
+    from clotwatch.sources import lookups
+
+    held = queries.site_screening_report_files(spark, location)
+    want = queries.vte_screening_report(spark, location, lookups.site_config(spark, location))
+    key = ["PatientDurableKey", "TreatmentPlanKey", "CleanRace", "ProviderLocation", "KhoranaScore", "Link"]
+    assert [tuple(r) for r in held.select(*key).collect()] == [tuple(r) for r in want.select(*key).collect()]
