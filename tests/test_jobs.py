@@ -351,6 +351,11 @@ def test_score_input_coverage_matches_brute_force(spark, data_dir, scale):
 
 def test_heavy_patient_is_split_when_the_cohort_is_shuffled(spark, location):
     """The test patient holds a tenth of all lab results; its rows meet the cohort in several tasks."""
+
+    class InParts(Sources):  # as a large table is read: by many tasks
+        def table(self, name):
+            return super().table(name).repartition(16)
+
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.files.maxPartitionBytes": "64k",
@@ -362,7 +367,7 @@ def test_heavy_patient_is_split_when_the_cohort_is_shuffled(spark, location):
     try:
         for k, v in settings.items():
             spark.conf.set(k, v)
-        src = Sources(spark, location)
+        src = InParts(spark, location)
         rows = PatientScopedSources(src, src.patients.select("patient_durable_key")).lab_results
         counted = rows.groupBy("patient_durable_key").agg(F.max("collection_instant"), F.sum("lab_result_key"))
         assert counted.collect()
