@@ -2,17 +2,17 @@
 
 Test items are the indexed documents. Weights are divided by the score an item
 gets for its own text, so a passage's score is the share of the item it covers
-and one threshold holds for all items. An upper bound per word, summed over a
-passage, rules out nearly all passages at once; the rest are looked up with
-block-max WAND, which returns every item above the threshold. A hit counts only
-if the passage also holds most of both the item's question and its answer.
+and one threshold holds for all items. The lookup is block-max WAND for all
+passages of a text at once: each word's largest weights in small blocks of items
+bound what a block can score, and only items of blocks that can reach the
+threshold are scored, so every item above it is found. A hit counts only if the
+passage also holds most of both the item's question and its answer.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,19 +22,23 @@ from pyspark.sql import functions as F
 from clotwatch.llm.words import Ranges, word_hashes
 
 _K1, _B = 1.2, 0.75
-_POSTINGS_PER_BLOCK = 64
+_ITEMS_PER_BLOCK = 8
+_PASSAGES_AT_ONCE = 256
 _LEAK = pa.struct([("item_id", pa.string()), ("score", pa.float64()), ("question_overlap", pa.float64()), ("answer_overlap", pa.float64())])
 _LEAKS = "array<struct<item_id:string,score:double,question_overlap:double,answer_overlap:double>>"
 
 
-@dataclass
-class Postings:
-    """A word's items in ascending order with their weights, and the largest weight of each block of them."""
+class Rows:
+    """Rows of unequal length, end to end."""
 
-    items: np.ndarray
-    weights: np.ndarray
-    block_most: np.ndarray
-    most: float
+    def __init__(self, row: np.ndarray, count: int):
+        self.first = np.searchsorted(row, np.arange(count + 1))
+
+    def entries(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of all entries of the given rows, and for each the place of its row in ``rows``."""
+        sizes = self.first[rows + 1] - self.first[rows]
+        shift = self.first[rows] - (np.cumsum(sizes) - sizes)
+        return np.arange(sizes.sum()) + np.repeat(shift, sizes), np.repeat(np.arange(len(rows)), sizes)
 
 
 class ItemIndex:
@@ -72,72 +76,60 @@ class ItemIndex:
             for w, x in weight.items():
                 rows.setdefault(w, []).append((item, x / whole))
         self.words = np.array(sorted(rows), dtype=np.uint64)
-        self.postings = []
-        for w in self.words.tolist():
-            items, weights = (np.array(x) for x in zip(*rows[w], strict=True))
-            blocks = np.maximum.reduceat(weights, np.arange(0, len(weights), _POSTINGS_PER_BLOCK))
-            self.postings.append(Postings(items, weights, blocks, float(weights.max())))
-        self.most = np.array([0.0, *(p.most for p in self.postings)])
-
-    def search(self, numbers: list[int], threshold: float) -> list[tuple[int, float]]:
-        """Every item that scores at least ``threshold`` for a passage with these distinct words (block-max WAND)."""
-        cursors = [[int(self.postings[n].items[0]), 0, self.postings[n]] for n in numbers]
-        found = []
-        while cursors:
-            cursors.sort(key=lambda c: c[0])
-            bound, pivot = 0.0, None
-            for i, cursor in enumerate(cursors):
-                bound += cursor[2].most
-                if bound >= threshold:
-                    pivot = i
-                    break
-            if pivot is None:
-                break
-            item = cursors[pivot][0]
-            while pivot + 1 < len(cursors) and cursors[pivot + 1][0] == item:
-                pivot += 1
-            reach, ends = 0.0, []
-            for _, at, p in cursors[: pivot + 1]:
-                block = min(at + int(np.searchsorted(p.items[at:], item)), len(p.items) - 1) // _POSTINGS_PER_BLOCK
-                reach += p.block_most[block]
-                last = min((block + 1) * _POSTINGS_PER_BLOCK, len(p.items)) - 1
-                ends.append(int(p.items[last]) + 1)
-            if reach >= threshold:
-                score, following = 0.0, item + 1
-                for _, at, p in cursors[: pivot + 1]:
-                    at += int(np.searchsorted(p.items[at:], item))
-                    if at < len(p.items) and p.items[at] == item:
-                        score += p.weights[at]
-                if score >= threshold:
-                    found.append((item, score))
-            else:  # no item before the nearest block end can reach the threshold
-                following = max(item + 1, min([*ends, *(c[0] for c in cursors[pivot + 1 : pivot + 2])]))
-            for cursor in cursors[: pivot + 1]:
-                cursor[1] += int(np.searchsorted(cursor[2].items[cursor[1] :], following))
-                cursor[0] = int(cursor[2].items[cursor[1]]) if cursor[1] < len(cursor[2].items) else -1
-            cursors = [c for c in cursors if c[0] >= 0]
-        return found
+        postings = [(n, item, weight) for n, w in enumerate(self.words.tolist()) for item, weight in rows[w]]
+        word, self.items, self.weights = (np.array(x) for x in zip(*postings, strict=True))
+        self.postings = Rows(word, len(self.words))
+        self.block_count = len(texts) // _ITEMS_PER_BLOCK + 1
+        place = word * self.block_count + self.items // _ITEMS_PER_BLOCK
+        starts = np.flatnonzero(np.diff(place, prepend=-1))
+        self.block_most = np.maximum.reduceat(self.weights, starts)
+        self.block = place[starts] % self.block_count
+        self.blocks = Rows(word[starts], len(self.words))
+
+    def search(self, passages: np.ndarray, words: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
+        """Every (passage, item, score) of at least ``threshold``, from the distinct words of each passage."""
+        at, row = self.blocks.entries(words)
+        bounds = np.bincount(passages[row] * self.block_count + self.block[at], self.block_most[at])
+        reaches = bounds >= threshold - 1e-9
+        open_passages = np.unique(np.flatnonzero(reaches) // self.block_count)
+        inside = np.isin(passages, open_passages)
+        passages, words = passages[inside], words[inside]
+        at, row = self.postings.entries(words)
+        kept = reaches[passages[row] * self.block_count + self.items[at] // _ITEMS_PER_BLOCK]
+        at, row = at[kept], row[kept]
+        pairs, place = np.unique(passages[row] * len(self.ids) + self.items[at], return_inverse=True)
+        scores = np.bincount(place, self.weights[at], minlength=len(pairs))
+        for i in np.flatnonzero(scores >= threshold).tolist():
+            yield *divmod(int(pairs[i]), len(self.ids)), float(scores[i])
 
     def leaks(self, words: np.ndarray, threshold: float, overlap: float) -> list[dict]:
         """The items that a text holds, each with its best passage's figures."""
-        at = np.searchsorted(self.words, words)
-        at[at == len(self.words)] = 0
-        numbers = np.where(self.words[at] == words, at + 1, 0)
-        sums = np.concatenate([[0], np.cumsum(self.most[numbers])])
-        starts = np.arange(0, max(1, len(words) - self.passage_words // 2), self.passage_words // 2)
-        stops = np.minimum(starts + self.passage_words, len(words))
+        number = np.searchsorted(self.words, words)
+        number[number == len(self.words)] = 0
+        place = np.flatnonzero(self.words[number] == words)
+        # Passages overlap by half, so a word lies in the passage that begins in its half and in the one before.
+        half = self.passage_words // 2
+        count = max(1, -(-(len(words) - half) // half))
+        passage = np.concatenate([place // half, place // half - 1])
+        pairs = (passage * len(self.words) + np.tile(number[place], 2))[(passage >= 0) & (passage < count)]
+        passage, number = np.divmod(np.unique(pairs), len(self.words))
         best: dict[int, dict] = {}
-        for i in np.flatnonzero(sums[stops] - sums[starts] >= threshold - 1e-9).tolist():
-            inside = np.unique(numbers[starts[i] : stops[i]])
-            for item, score in self.search((inside[inside > 0] - 1).tolist(), threshold):
-                passage = Ranges(words[starts[i] : stops[i]])
-                shares = []
-                for size, grams in self.parts[item]:
-                    held = np.isin(grams, passage.windows(size)).mean() if len(grams) else 1.0
-                    shares.append(float(held))
-                if min(shares) >= overlap and score > best.get(item, {"score": 0})["score"]:
+        for begin in range(0, count, _PASSAGES_AT_ONCE):
+            low, high = np.searchsorted(passage, [begin, begin + _PASSAGES_AT_ONCE])
+            if low == high:
+                continue
+            for found, item, score in self.search(passage[low:high] - begin, number[low:high], threshold):
+                if score <= best.get(item, {"score": 0})["score"]:
+                    continue
+                start = (begin + found) * half
+                text = Ranges(words[start : start + self.passage_words])
+                shares = [
+                    float(np.isin(grams, text.windows(size)).mean()) if len(grams) else 1.0
+                    for size, grams in self.parts[item]
+                ]
+                if min(shares) >= overlap:
                     best[item] = {
-                        "item_id": None if self.ids[item] is None else str(self.ids[item]), "score": float(score),
+                        "item_id": None if self.ids[item] is None else str(self.ids[item]), "score": score,
                         "question_overlap": shares[0], "answer_overlap": shares[1],
                     }
         return list(best.values())

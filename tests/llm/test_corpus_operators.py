@@ -228,9 +228,12 @@ def test_wand_returns_every_item_above_the_threshold():
         numbers = sorted(rng.sample(range(len(index.words)), 25))
         scores: Counter = Counter()
         for n in numbers:
-            p = index.postings[n]
-            scores.update(dict(zip(p.items.tolist(), p.weights.tolist(), strict=True)))
-        assert {i for i, _ in index.search(numbers, 0.5)} == {i for i, s in scores.items() if s >= 0.5}
+            row = slice(*index.postings.first[n : n + 2])
+            scores.update(dict(zip(index.items[row].tolist(), index.weights[row].tolist(), strict=True)))
+        passages = np.zeros(len(numbers), dtype=np.int64)
+        for limit in (0.05, 0.5):
+            found = {i for _, i, _ in index.search(passages, np.array(numbers), limit)}
+            assert found == {i for i, s in scores.items() if s >= limit}
 
 
 def test_toxic_words_and_their_inflections_are_found(spark):
