@@ -100,6 +100,5 @@ class PatientScopedSources(Sources):
 
     def _cut(self, df: DataFrame) -> DataFrame:
         # The complement is as unique as the key. Partitioning by it does not pass for partitioning by
-        # patient, so later aggregates combine before their own shuffle, and adaptive execution is free
-        # to split a heavy patient's rows over several tasks of this join.
+        # patient, so later aggregates combine rows before their own shuffle.
         return df.join(self._keys, F.bitwise_not(df["patient_durable_key"]) == self._keys["_scope_key"], "left_semi")

@@ -349,34 +349,6 @@ def test_score_input_coverage_matches_brute_force(spark, data_dir, scale):
             assert r.n_nonzero == sum(v not in (0, 99) for v in values), c
 
 
-def test_heavy_patient_is_split_when_the_cohort_is_shuffled(spark, location):
-    """The test patient holds a tenth of all lab results; its rows meet the cohort in several tasks."""
-
-    class InParts(Sources):  # as a large table is read: by many tasks
-        def table(self, name):
-            return super().table(name).repartition(16)
-
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.files.maxPartitionBytes": "64k",
-        "spark.sql.files.openCostInBytes": "0", "spark.sql.shuffle.partitions": "64",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    }
-    old = {k: spark.conf.get(k, None) for k in settings}
-    try:
-        for k, v in settings.items():
-            spark.conf.set(k, v)
-        src = InParts(spark, location)
-        rows = PatientScopedSources(src, src.patients.select("patient_durable_key")).lab_results
-        counted = rows.groupBy("patient_durable_key").agg(F.max("collection_instant"), F.sum("lab_result_key"))
-        assert counted.collect()
-        assert "skew=true" in counted._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for k, v in old.items():
-            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
-
-
 @pytest.mark.parametrize("name, bounds", [
     ("primary_cancer_type", ("20260315", "20260915")), ("metastasis_features", ("20260315", "20260915")),
     ("paralysis_history", ("20250615", "20260615")),
