@@ -78,14 +78,16 @@ def _met(bands: DataFrame, profile: DataFrame, percent: int) -> DataFrame:
 
     Where few sets agree on a band, every pair of them is held against its
     sketches' Hamming distance, so chance meetings join no groups. Where many
-    agree, each is chained to the next unseen.
+    agree, each is tied to the first unseen.
     """
     inside = Window.partitionBy("band").orderBy("digest")
     before = [F.lag("digest", i).over(inside) for i in range(1, _FEW)]
+    first = F.first("digest").over(inside)
     rows = F.count("*").over(Window.partitionBy("band"))
-    met = bands.select("digest", F.array(*before).alias("before"), rows.alias("rows")).filter("rows > 1")
+    met = bands.select("digest", F.array(*before).alias("before"), first.alias("first"), rows.alias("rows"))
+    met = met.filter("rows > 1")
     met = met.withColumn("sure", F.col("rows") > _FEW)
-    others = F.when(F.col("sure"), F.slice("before", 1, 1)).otherwise(F.col("before"))
+    others = F.when(F.col("sure"), F.array("first")).otherwise(F.col("before"))
     pairs = met.select("digest", "sure", F.explode(others).alias("other")).filter("other != digest")
     pairs = written(
         pairs.groupBy(F.col("digest").alias("a"), F.col("other").alias("b")).agg(F.max("sure").alias("sure")), "met"
@@ -151,7 +153,8 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     """The sorted distinct shingle hashes of a text's word hashes."""
     if len(words) == 0:
         return words
-    return np.unique(Ranges(words).windows(min(size, len(words))))
+    found = np.sort(Ranges(words).windows(min(size, len(words))))
+    return found[np.append(True, found[1:] != found[:-1])]
 
 
 def _digest(found: np.ndarray) -> int:
@@ -173,47 +176,60 @@ def _profile(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
 
 
 class _Classes:
-    """Size classes, so that linked sets lie in the same class or in neighbouring ones.
-
-    For sets up to a class's largest size: ``bands``, and ``spare``, how many of
-    them a linked pair leaves equal at least.
-    """
+    """Size classes, so that linked sets lie in the same class or in neighbouring ones."""
 
     def __init__(self, percent: int):
-        self._percent, self._largest = percent, [1]
+        self.percent, self._largest = percent, [1]
 
     def of(self, size: int) -> int:
         while self._largest[-1] < size:
-            self._largest.append(max(self._largest[-1] + 1, self._largest[-1] * 100 // self._percent))
+            last = self._largest[-1]
+            self._largest.append(max(last + 1, last * 10_000 // self.percent**2))
         return bisect_left(self._largest, size)
 
+    def partner(self, size: int) -> int:
+        """The size of the largest set that one of this size can be linked with."""
+        return size * 100 // self.percent
+
+    def differ(self, sizes: int) -> int:
+        """In how many shingles two linked sets differ at most, by the sum of their sizes."""
+        return sizes * (100 - self.percent) // (100 + self.percent)
+
     def bands(self, number: int) -> tuple[int, int]:
+        """A class's number of bands and its largest size; no bands where only equal sets are linked."""
         while len(self._largest) <= number:
             self.of(self._largest[-1] + 1)
-        differ = 2 * self._largest[number] * (100 - self._percent) // (100 + self._percent)
-        spare = 2 + differ // 4 if differ else 0
-        return differ + spare, spare
+        largest = self._largest[number]
+        differ = self.differ(2 * largest)
+        return differ + 3 + differ // 16 if differ else 0, largest
 
 
 def band_keys(found: np.ndarray, classes: _Classes) -> np.ndarray:
-    """One key per band for the set's own size class and the next, where it may be a pair's smaller part.
+    """Keys of the set's bands, of which any linked set has one too.
 
-    Bands without shingles agree between any two documents. They are left out,
-    except by the rare set with as many such bands as a linked pair leaves
-    equal: its partner has them too.
+    They are made for the set's own size class and, where a larger partner may
+    lie there, the next. ``equal`` bands at least are the same in every linked
+    pair, so the first ones can be left out as long as one of that many stays.
+    Bands without shingles agree between any two documents and are left out
+    first; only the rare set with ``equal`` or more of them keeps all its bands.
     """
-    keys, own = [], classes.of(len(found))
-    for number in (own, own + 1):
-        bands, spare = classes.bands(number)
+    keys, size = [], len(found)
+    partner = classes.partner(size)
+    for number in range(classes.of(size), classes.of(partner) + 1):
+        bands, largest = classes.bands(number)
         if not bands:
             continue
+        equal = bands - classes.differ(size + min(partner, largest))
         edges = np.searchsorted(found, (np.arange(bands) * ((1 << 64) / bands)).astype(np.uint64))
-        full = np.append(edges[1:], len(found)) > edges
+        full = np.append(edges[1:], size) > edges
         parity = np.zeros(bands, dtype=np.uint64)
         parity[full] = np.bitwise_xor.reduceat(found, edges[full])
-        place = np.arange(bands, dtype=np.uint64) + np.uint64(number << 32)
-        key = mix(mix(place) ^ parity)
-        keys.append(key if bands - full.sum() >= spare else key[full])
+        kept = np.arange(bands)
+        empty = bands - int(full.sum())
+        if empty < equal:
+            kept = kept[full & (kept >= equal - 1 - empty)]
+        place = kept.astype(np.uint64) + np.uint64(number << 32)
+        keys.append(mix(mix(place) ^ parity[kept]))
     return np.concatenate(keys) if keys else np.zeros(0, dtype=np.uint64)
 
 

@@ -85,6 +85,21 @@ def test_linked_documents_form_exact_components(spark, texts, size, percent):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(d, len(sets[d]), root(d)) for d in sets}
 
 
+@pytest.mark.parametrize("percent", [60, 80, 85, 95])
+def test_barely_linked_sets_share_a_band_key(percent):
+    rng, classes, pairs = np.random.default_rng(percent), jaccard._Classes(percent), 0
+    for size in np.exp(rng.uniform(0, 7, 1500)).astype(int).tolist():
+        other = int(rng.integers(size, classes.partner(size) + 1))
+        shared = -(-percent * (size + other) // (100 + percent))
+        if shared > size or shared == other:
+            continue
+        pool = rng.integers(0, 1 << 64, size + other - shared, dtype=np.uint64)
+        a, b = np.sort(pool[:size]), np.sort(np.concatenate([pool[:shared], pool[size:]]))
+        assert len(np.intersect1d(jaccard.band_keys(a, classes), jaccard.band_keys(b, classes)))
+        pairs += 1
+    assert pairs > 300
+
+
 def test_rows_without_ids_have_no_component_of_their_own(spark):
     rows = spark.createDataFrame([(None, "a b c d e f"), (None, None), (4, "x y")], "doc_id long, text string")
     assert {(r.doc_id, r.component_id) for r in jaccard.linked_documents(rows).collect()} == {(None, None), (4, 4)}
