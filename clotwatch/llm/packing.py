@@ -57,12 +57,13 @@ class Encoder:
         if len(self._known) > _CACHED_WORDS:
             self._known.clear()
         new = list(set(rest).difference(self._known))
-        if first[-1:].isspace() or not all(w and not (w[0].isspace() or w[-1].isspace()) for w in new):
+        if first[-1:].isspace() or "" in new or list(map(str.strip, new)) != new:
             return self._ids(text).tobytes()  # blanks beside other white space belong together
         if new:
             ids = self._ids(" " + " ".join(new))
-            words = np.split(ids, np.flatnonzero(self._after_blank[ids])[1:])
-            self._known.update(zip(new, map(np.ndarray.tobytes, words), strict=True))
+            found, starts = ids.tobytes(), (4 * np.flatnonzero(self._after_blank[ids])).tolist()
+            stops = [*starts[1:], len(found)]
+            self._known.update(zip(new, map(found.__getitem__, map(slice, starts, stops)), strict=True))
         return self._ids(first).tobytes() + b"".join(map(self._known.__getitem__, rest))
 
 
