@@ -37,11 +37,15 @@ def url_verdicts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
-    """Per document, how many words repeat 50-word passages of earlier documents, and a digest of the rest."""
+    """Per document, how many words repeat 50-word passages of earlier documents, and a digest of the rest.
+
+    The digest is that of the remaining words joined by one blank.
+    """
     rows = repeats.remove_repeats(_table(spark, location, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t\n\x0B\f\r]+", " "))
     return rows.select(
         "doc_id", F.col("_n_words").alias("n_words"), F.col("_n_removed").alias("n_removed"),
-        F.sha2("text", 256).alias("kept_sha256"),
+        F.sha2(words, 256).alias("kept_sha256"),
     )
 
 

@@ -12,6 +12,7 @@ merge into maximal intervals of removed words.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,7 @@ from clotwatch.llm.words import Ranges, signed, word_hashes
 
 _RUNS = "rank long, text_key long, at int, n int, anchor long, span long"
 _WINDOWS = "rank long, text_key long, at int, window long, check long"
+_WORD = re.compile(rb"[^ \t\n\v\f\r]+")
 
 
 def repeated_words(docs: DataFrame, window: int = 50, anchor_words: int = 16) -> DataFrame:
@@ -65,16 +67,16 @@ def repeated_words(docs: DataFrame, window: int = 50, anchor_words: int = 16) ->
 def remove_repeats(documents: DataFrame, window: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Documents without the words of windows that a document with a smaller id already holds.
 
-    Returns every input row with its own columns, the text's remaining words
-    joined by one blank, and two counts, ``_n_words`` and ``_n_removed``. A text
-    that loses nothing keeps its words and has its white space made single.
-    Null and empty texts have no words and come back empty. Rows without an id
-    rank last; rows with equal ids never repeat each other.
+    Returns every input row with its own columns and two counts, ``_n_words``
+    and ``_n_removed``. Passages are cut out of the text as it stands, so the
+    rest keeps its line breaks and indentation, and a text that loses nothing
+    comes back unchanged, a null text as null. Rows without an id rank last;
+    rows with equal ids never repeat each other.
     """
     base = documents.select(
         *[F.col(f"`{c}`") for c in documents.columns if c != text_column],
         id_rank(id_column).alias("_rank"), F.xxhash64(text_column).alias("_text_key"),
-        F.coalesce(F.col(text_column), F.lit("")).alias("_text"),
+        F.col(text_column).alias("_text"),
     )
     keyed = documents.select(
         id_rank(id_column).alias("rank"), F.xxhash64(text_column).alias("text_key"), F.col(text_column).alias("text")
@@ -134,20 +136,47 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
             )
 
 
+def _without(text: bytes, words: list[tuple[int, int]], gone: np.ndarray) -> bytes:
+    """The text without the words marked ``gone``.
+
+    Of the white space before and after a passage, that after it stays, or that
+    before it if only this one breaks the line.
+    """
+    if gone.all():
+        return b""
+    edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0)).tolist()
+    kept, at = [], 0
+    for first, stop in zip(edges[::2], edges[1::2], strict=True):
+        start = words[first - 1][1] if first else 0
+        end = words[stop][0] if stop < len(words) else len(text)
+        before, after = text[start : words[first][0]], text[words[stop - 1][1] : end]
+        if stop < len(words) and (not first or (b"\n" in before and b"\n" not in after)):
+            after = before
+        kept += [text[at:start], after]
+        at = end
+    return b"".join([*kept, text[at:]])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, total, removed = [], [], []
-        for text, cuts in zip(batch.column("_text"), batch.column("_cuts").to_pylist(), strict=True):
-            words = text.as_py().encode().split()
-            total.append(len(words))
+        for text, cuts in zip(batch.column("_text").to_pylist(), batch.column("_cuts").to_pylist(), strict=True):
+            data = (text or "").encode()
+            n_removed = 0
             if cuts:
+                words = [m.span() for m in _WORD.finditer(data)]
+                total.append(len(words))
                 edges = np.zeros(len(words) + 1, dtype=np.int64)
                 for cut in cuts:
                     edges[cut["at"]] += 1
                     edges[cut["at"] + cut["n"]] -= 1
-                words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0).tolist()]
-            removed.append(total[-1] - len(words))
-            kept.append(b" ".join(words).decode())
+                gone = np.cumsum(edges[:-1]) > 0
+                n_removed = int(gone.sum())
+                text = _without(data, words, gone).decode()
+            else:
+                total.append(len(data.split()))
+            removed.append(n_removed)
+            kept.append(text)
         names = [c for c in batch.schema.names if c not in ("_text", "_cuts")]
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(c) for c in names), pa.array(kept, pa.string()), pa.array(total, pa.int64()), pa.array(removed, pa.int64())],

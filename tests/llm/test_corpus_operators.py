@@ -51,11 +51,24 @@ def test_repeated_windows_go_from_later_documents(spark, texts):
         cut = {j for i in range(len(words) - size + 1) if first[tuple(words[i : i + size])] < rank for j in range(i, i + size)}
         expected[rank, b" ".join(w for i, w in enumerate(words) if i not in cut).decode(), len(cut)] += 1
     found = repeats.remove_repeats(spark.createDataFrame(texts, SCHEMA), size).collect()
-    assert Counter((2**63 - 1 if r.doc_id is None else r.doc_id, r.text, r._n_removed) for r in found) == expected
+    joined = lambda t: b" ".join((t or "").encode().split()).decode()
+    assert Counter((2**63 - 1 if r.doc_id is None else r.doc_id, joined(r.text), r._n_removed) for r in found) == expected
+    assert {(r.doc_id, r.text) for r in found if not r._n_removed} <= {(d, t) for d, t, *_ in texts}
     assert sum(r._n_removed for r in found) > 300
     assert repeats.remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_texts_keep_their_layout_around_removed_passages(spark):
+    passage = "a b\n  c d"
+    made = [
+        f"x\n\n{passage}\n", f"def f():\n    one\t {passage}\n    two  \n", f"four\n\n{passage} five\n\tsix", f"{passage}  seven\n",
+        f"eight {passage}\n", "  clean\n\n\ttext \n", f" {passage}", None,
+    ]
+    kept = [made[0], "def f():\n    one\n    two  \n", "four\n\nfive\n\tsix", "seven\n", "eight\n", made[5], "", None]
+    found = repeats.remove_repeats(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string"), 4).collect()
+    assert [r.text for r in sorted(found)] == kept
+
+
 @pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80), (2, 60)])
 def test_linked_documents_form_exact_components(spark, texts, size, percent):
     rng = random.Random(9)
