@@ -4,13 +4,14 @@ Each model predicts a word's letters from the five before them. Where a class
 has seen a context too rarely, both fall back on the same shorter contexts,
 counted over both classes, so only what truly differs between them moves a
 score; misspelt and inflected insults count by the letters they share. The two
-log-likelihoods are compared per word, and a document is as toxic as its most
-toxic passages, whatever its length.
+log-likelihoods are compared per word, over the whole text and over every run
+of its words, so both toxicity spread thinly over a document and a single toxic
+passage count. A long text holds more runs that look telling by chance, which
+is taken off.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
@@ -28,9 +29,9 @@ _DISCOUNT = 0.75
 #: Weight of the shared counts in letters, so that a class must see a rare context often to differ from the other.
 _STRENGTH = 10
 _CACHED = 500_000
-_PASSAGE_WORDS = 2
-#: Where the curve lies if no documents are left to place it.
-_DEFAULT_MIDDLE = 7.0
+#: Where the curves of whole texts and of runs lie if no documents are left to place them.
+_DEFAULT_MIDDLES = (1.0, 3.0)
+_SLOPES = (80.0, 8.0)
 
 
 def letter_grams(word: str) -> list[str]:
@@ -105,26 +106,45 @@ class LetterModels:
             chances.append((max(count - _DISCOUNT, 0) + (_STRENGTH + _DISCOUNT * kinds) * back) / (_STRENGTH + total))
         return math.log(chances[1] / chances[0])
 
-    def evidence(self, text: str) -> float:
-        """The mean log P(word | toxic) - log P(word | ordinary) of the text's most toxic words; 0 without words."""
+    def evidence(self, text: str) -> tuple[float, float]:
+        """The mean log P(word | toxic) - log P(word | ordinary) of all words, and that of the most toxic run; 0 without words."""
         if len(self._words) > _CACHED:
             self._words.clear()
         if len(self._grams) > _CACHED:
             self._grams.clear()
-        top = heapq.nlargest(_PASSAGE_WORDS, map(self._words.__getitem__, text.lower().split()))
-        return sum(top) / len(top) if top else 0.0
+        ratios = np.fromiter(map(self._words.__getitem__, text.lower().split()), dtype=float)
+        return (float(ratios.mean()), most_toxic_run(ratios)) if len(ratios) else (0.0, 0.0)
 
     def _word_ratio(self, word: str) -> float:
         return sum(map(self._grams.__getitem__, letter_grams(word)))
 
 
+def most_toxic_run(ratios: np.ndarray) -> float:
+    """The largest (sum - log n) / (length + 1) of all runs of the ``n`` ratios.
+
+    The logarithm is the price of choosing among n places; the added word keeps
+    a run of one word from outweighing longer ones. A run beats a known value if
+    its sum less that value per word is larger, so each pass finds a better run
+    in linear time, until none is left.
+    """
+    price = math.log(len(ratios))
+    sums, at = np.concatenate([[0.0], np.cumsum(ratios)]), np.arange(len(ratios) + 1)
+    best, found = -math.inf, (sums[-1] - price) / (len(ratios) + 1)
+    while found > best + 1e-9:
+        best = found
+        left = sums - best * at
+        stop = int(np.argmax(left[1:] - np.minimum.accumulate(left[:-1]))) + 1
+        start = int(np.argmin(left[:stop]))
+        found = (sums[stop] - sums[start] - price) / (stop - start + 1)
+    return float(best)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both letter models, and the logistic curve that turns evidence into a score."""
+    """Both letter models, and the middles of the logistic curves that turn the evidence of whole texts and of runs into scores."""
 
     models: LetterModels
-    middle: float
-    slope: float
+    middles: tuple[float, float]
 
 
 def train(
@@ -136,7 +156,7 @@ def train(
     At most ``documents_per_class`` toxic and as many ordinary documents are
     used, chosen by a hash of their id, so the model's size does not grow with
     the corpus. Letters are counted on three quarters of them; the rest places
-    the score's curve. Rows with a null id or label are not used. Without
+    the scores' curves. Rows with a null id or label are not used. Without
     documents of both classes every score is 0.
     """
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic"))
@@ -152,12 +172,15 @@ def train(
     ).groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
     counts = {r.gram: (r.ordinary, r.toxic) for r in grams.toLocalIterator()}
     models = LetterModels(counts)
-    model = ToxicityModel(models, 0.0, 1.0)
-    held = rows.filter("held").select("text", "toxic").mapInArrow(_evidence(rows, model), "toxic int, evidence double")
-    found = [[r.evidence for r in held.collect() if r.toxic == c] for c in (0, 1)]
-    if not all(found):
-        return ToxicityModel(models, _DEFAULT_MIDDLE if counts else math.inf, 1.0)
-    return ToxicityModel(models, _best_limit(*found), 2.0)
+    held = rows.filter("held").select("text", "toxic").mapInArrow(_evidence(rows, models), "toxic int, whole double, run double")
+    found = held.collect()
+    ordinary, toxic = ([r for r in found if r.toxic == c] for c in (0, 1))
+    if not ordinary or not toxic:
+        return ToxicityModel(models, _DEFAULT_MIDDLES if counts else (math.inf, math.inf))
+    run = _best_limit([r.run for r in ordinary], [r.run for r in toxic])
+    # Whole texts are judged for what no single run gives away.
+    whole = _best_limit([r.whole for r in ordinary], [r.whole for r in toxic if r.run < run])
+    return ToxicityModel(models, (whole, run))
 
 
 def _best_limit(ordinary: list[float], toxic: list[float]) -> float:
@@ -198,28 +221,29 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
-def _evidence(frame: DataFrame, model: ToxicityModel):
-    sent = frame.sparkSession.sparkContext.broadcast(model.models)  # as large as the training sample allows
+def _evidence(frame: DataFrame, models: LetterModels):
+    sent = frame.sparkSession.sparkContext.broadcast(models)  # as large as the training sample allows
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = sent.value
         for batch in batches:
-            found = [models.evidence(t.as_py() or "") for t in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(found, pa.float64())], names=["toxic", "evidence"])
+            found = np.array([models.evidence(t.as_py() or "") for t in batch.column(0)], dtype=float).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([batch.column(1), *map(pa.array, found.T.copy())], names=["toxic", "whole", "run"])
 
     return run
 
 
 def _scores(frame: DataFrame, model: ToxicityModel, text_column: str):
     sent = frame.sparkSession.sparkContext.broadcast(model.models)  # as large as the training sample allows
-    middle, slope = model.middle, model.slope
+    middles = model.middles
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = sent.value
         for batch in batches:
             texts = batch.column(batch.schema.names.index(text_column))
-            found = np.array([models.evidence(t.as_py() or "") for t in texts], dtype=float)
-            scores = 1 / (1 + np.exp(np.clip(-slope * (found - middle), -500, 500)))
+            found = np.array([models.evidence(t.as_py() or "") for t in texts], dtype=float).reshape(-1, 2)
+            above = ((found - middles) * _SLOPES).max(axis=1)
+            scores = 1 / (1 + np.exp(np.clip(-above, -500, 500)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*batch.schema.names, "toxicity"])
 
     return run

@@ -278,6 +278,28 @@ def test_toxic_words_and_their_inflections_are_found(spark):
     assert all((r.toxicity >= 0.3) == bool(r.toxic) for r in scored.collect())
 
 
+def test_toxicity_spread_over_many_words_is_found(spark):
+    """Both classes use the same invented words, toxic texts some of them more often."""
+    rng = random.Random(8)
+    text = lambda toxic, n: " ".join(f"{'zam' if rng.random() < (0.7 if toxic else 0.3) else 'lor'}{rng.choice('aeiou')}" for _ in range(n))
+    rows = [(i, text(i % 2, 200), i % 2) for i in range(400)]
+    model = toxicity.train(
+        spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string"),
+        spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int"),
+    )
+    new = [(text(i % 2, n), i % 2) for i, n in enumerate([200, 200, 2000, 2000, 20_000, 20_000])]
+    scored = toxicity.score_documents(spark.createDataFrame(new, "text string, toxic int"), model).collect()
+    assert all((r.toxicity >= 0.3) == bool(r.toxic) for r in scored)
+
+
+def test_most_toxic_run_is_the_best_of_all_runs():
+    rng = np.random.default_rng(3)
+    for n in (1, 2, 7, 60):
+        x = rng.normal(0, 2, n)
+        runs = [(x[i:j].sum() - math.log(n)) / (j - i + 1) for i in range(n) for j in range(i + 1, n + 1)]
+        assert toxicity.most_toxic_run(x) == pytest.approx(max(runs))
+
+
 def test_language_model_sums_to_one_and_matches_counts(spark):
     train = ["a b a c", "a b", "B a a", "c", None, "d a b"] * 3
     documents = spark.createDataFrame([(i, t) for i, t in enumerate(train)], "doc_id long, text string")
