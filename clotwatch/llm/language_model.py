@@ -1,8 +1,8 @@
-"""An interpolated modified Kneser-Ney bigram model, counted in Spark and looked up in memory-mapped arrays.
+"""An interpolated modified Kneser-Ney model of any order, counted in Spark and looked up in memory-mapped arrays.
 
-Words are numbered by the rank of their hash. A pair of words is one number,
-its first word's rank times the vocabulary's size plus its second word's, so
-all arrays are sorted and a lookup is a binary search. Every task counts its
+Words are numbered by the rank of their hash. A longer gram is one number, the
+rank of the gram before its last word times the vocabulary's size plus that
+word's rank, so all arrays are sorted and a lookup is a binary search. Every task counts its
 own pairs first and ships them sorted, as differences; each part of the key
 space is merged by one task and written to the shared folder. Workers map these
 files into memory, so the system keeps one copy of what is used per machine and
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ END = mix(np.array([0x656E64], dtype=np.uint64))[0]
 _TOKENS_AT_ONCE = 500_000
 _PACKED = "part int, keys binary, counts binary"
 _WRITTEN = "part int, first long, size long, total long, ones long, twos long, threes long, fours long"
+_FEW = ("ones", "twos", "threes", "fours")
 
 
 @dataclass(frozen=True)
@@ -45,15 +46,19 @@ class Model:
 
     folder: str
     words: tuple[Part, ...]
-    pairs: tuple[Part, ...]
     vocabulary: int
     tokens: int
-    pair_discounts: tuple[float, float, float]
-    word_discounts: tuple[float, float, float]
-    distinct_pairs: int
-    width: int
+    #: The arrays of pairs, of triples and so on.
+    grams: tuple[tuple[Part, ...], ...] = ()
+    #: By length of gram, from single words on.
+    discounts: tuple[tuple[float, float, float], ...] = ()
+    widths: tuple[int, ...] = ()
     word_mass: float = 0.0
 
+    def size(self, length: int) -> int:
+        """The number of distinct grams of so many words; as a rank, it stands for the start of a text."""
+        return self.vocabulary if length == 1 else sum(p.size for p in self.grams[length - 2])
+
 
 def local_folder(url: str) -> str:
     """The mounted path of a shared folder; mapping files into memory needs one."""
@@ -65,13 +70,15 @@ def local_folder(url: str) -> str:
     return "/" + path.lstrip("/")
 
 
-def train(documents: DataFrame, text_column: str = "text") -> Model:
-    """Count the model over every document given.
+def train(documents: DataFrame, text_column: str = "text", order: int = 3) -> Model:
+    """Count the model over every document given; a word is predicted from the ``order`` - 1 before it.
 
     A text's tokens are its words, A-Z counted as a-z, and one end. Null and
     empty texts are an end alone. Without any document the model knows no
     token and every token is equally unlikely.
     """
+    if order < 2:
+        raise ValueError("order must be 2 or more")
     spark = documents.sparkSession
     folder = local_folder(shared_dir(spark, "language_model"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -84,25 +91,32 @@ def train(documents: DataFrame, text_column: str = "text") -> Model:
     words = tuple(Part(r.part, r.first, r.size) for r in rows)
     tokens, vocabulary = sum(r.total for r in rows), sum(r.size for r in rows)
     before = dict(zip((r.part for r in rows), np.cumsum([0, *(r.total for r in rows)]).tolist(), strict=False))
-    empty = Model(folder, words, (), vocabulary, tokens, (0, 0, 0), (0, 0, 0), 0, 1)
+    model = Model(folder, words, vocabulary, tokens)
     if not tokens:
-        return empty
-
-    found = texts.mapInArrow(lambda it: _pack_pairs(it, empty, before, parts), _PACKED)
-    rows = found.groupBy("part").applyInArrow(lambda t: _write_pairs(t, folder), _WRITTEN).collect()
-    rows.sort(key=lambda r: r.part)
-    pairs = tuple(Part(r.part, r.first, r.size) for r in rows)
-    pair_discounts = discounts(*(sum(r[c] for r in rows) for c in ("ones", "twos", "threes", "fours")))
-
-    width = -(-(vocabulary + 1) // parts)
-    numbers = spark.createDataFrame([(r.part,) for r in rows], "part int").repartition(len(rows), "part")
-    found = numbers.mapInArrow(lambda it: _pack_statistics(it, folder, vocabulary, width), "part int, kind int, keys binary, counts binary")
-    rows = found.groupBy("part").applyInArrow(lambda t: _write_statistics(t, folder, width), _WRITTEN).collect()
-    few = [sum(r[c] for r in rows) for c in ("ones", "twos", "threes", "fours")]
-    word_discounts = discounts(*few)
-    mass = float(np.dot(word_discounts, [few[0], few[1], vocabulary - few[0] - few[1]]))
-    distinct = sum(p.size for p in pairs)
-    return Model(folder, words, pairs, vocabulary, tokens, pair_discounts, word_discounts, distinct, width, mass)
+        return model
+
+    for length in range(2, order + 1):
+        found = texts.mapInArrow(lambda it: _pack_grams(it, model, before, parts), _PACKED)
+        rows = found.groupBy("part").applyInArrow(lambda t: _write_grams(t, folder, length), _WRITTEN).collect()
+        rows.sort(key=lambda r: r.part)
+        model = replace(model, grams=(*model.grams, tuple(Part(r.part, r.first, r.size) for r in rows)))
+    few = [sum(r[c] for r in rows) for c in _FEW]
+    found_discounts, widths = [discounts(*few)], []
+
+    for length in range(order - 1, 0, -1):
+        width = -(-(model.size(length) + 1) // parts)
+        longer = [(p.part,) for p in model.grams[length - 1]]
+        numbers = spark.createDataFrame(longer, "part int").repartition(len(longer), "part")
+        above = widths[0] if widths else 0
+        found = numbers.mapInArrow(
+            lambda it: _pack_statistics(it, model, length, width, above), "part int, kind int, keys binary, counts binary"
+        )
+        rows = found.groupBy("part").applyInArrow(lambda t: _write_statistics(t, folder, length, width), _WRITTEN).collect()
+        few = [sum(r[c] for r in rows) for c in _FEW]
+        found_discounts.insert(0, discounts(*few))
+        widths.insert(0, width)
+    mass = float(np.dot(found_discounts[0], [few[0], few[1], vocabulary - few[0] - few[1]]))
+    return replace(model, discounts=tuple(found_discounts), widths=tuple(widths), word_mass=mass)
 
 
 def discounts(ones: int, twos: int, threes: int, fours: int) -> tuple[float, float, float]:
@@ -238,11 +252,11 @@ def _write_words(table: pa.Table, folder: str) -> pa.Table:
     return _summary(part, keys, counts)
 
 
-def _write_pairs(table: pa.Table, folder: str) -> pa.Table:
+def _write_grams(table: pa.Table, folder: str, length: int) -> pa.Table:
     part = table.column("part")[0].as_py()
     keys, counts = _unpack(table)
-    _save(folder, f"pairs.{part}", keys)
-    _save(folder, f"pair_counts.{part}", np.minimum(counts, 2**32 - 1).astype(np.uint32))
+    _save(folder, f"grams{length}.{part}", keys)
+    _save(folder, f"gram_counts{length}.{part}", np.minimum(counts, 2**32 - 1).astype(np.uint32))
     return _summary(part, keys, counts)
 
 
@@ -269,26 +283,73 @@ class _Sorted:
         return rank, value
 
 
-def _pairs_of(ranks: np.ndarray, lengths: np.ndarray, vocabulary: int) -> np.ndarray:
-    """Each token's rank after that of the token before it, as one number."""
+    def at(self, ranks: np.ndarray) -> np.ndarray:
+        """The keys of the sorted ``ranks``."""
+        edges = np.searchsorted(ranks, self.starts).tolist()
+        return np.concatenate([k[ranks[a:b] - s] for k, s, a, b in zip(self.keys, self.starts, edges, edges[1:])])
+
+
+def _sorted_grams(model: Model) -> list[_Sorted]:
+    return [
+        _Sorted(model.folder, f"grams{n}", f"gram_counts{n}", np.uint32, parts) for n, parts in enumerate(model.grams, 2)
+    ]
+
+
+def _find(array: _Sorted, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranks and values of keys in any order."""
+    distinct, place = np.unique(keys, return_inverse=True)
+    rank, value = array.find(distinct)
+    return rank[place], value[place]
+
+
+def _before(ranks: np.ndarray, lengths: np.ndarray, start: int) -> np.ndarray:
+    """The rank that stands before each token; ``start`` before a text's first."""
     before = np.empty_like(ranks)
     before[1:] = ranks[:-1]
-    before[np.cumsum(lengths) - lengths] = vocabulary
-    return before.astype(np.uint64) * np.uint64(vocabulary) + ranks.astype(np.uint64)
+    before[np.cumsum(lengths) - lengths] = start
+    return before
+
 
+def _keys(before: np.ndarray, last: np.ndarray, vocabulary: int) -> np.ndarray:
+    return before.astype(np.uint64) * np.uint64(vocabulary) + last.astype(np.uint64)
 
-def _pack_pairs(batches: Iterator[pa.RecordBatch], model: Model, before: dict[int, int], parts: int) -> Iterator[pa.RecordBatch]:
-    """Pairs dealt out by how many tokens come before their first word in rank, which keeps order and splits common words."""
+
+def _endings(keys: np.ndarray, length: int, model: Model, grams: list[_Sorted]) -> np.ndarray:
+    """The ranks of the grams that remain without their first word."""
+    size = np.uint64(model.vocabulary)
+    last = keys % size
+    if length == 2:
+        return last.astype(np.int64)
+    before, place = np.unique((keys // size).astype(np.int64), return_inverse=True)
+    inner = before[before < model.size(length - 1)]
+    ending = np.full(len(before), model.size(length - 2), dtype=np.int64)
+    ending[: len(inner)] = _endings(grams[length - 3].at(inner), length - 1, model, grams)
+    return _find(grams[length - 3], _keys(ending[place], last, model.vocabulary))[0]
+
+
+def _pack_grams(batches: Iterator[pa.RecordBatch], model: Model, before: dict[int, int], parts: int) -> Iterator[pa.RecordBatch]:
+    """Grams one word longer than the model's longest.
+
+    Pairs are dealt out by how many tokens come before their first word in
+    rank, which keeps order and splits common words; longer grams by the rank
+    of the gram before their last word.
+    """
     words = _Sorted(model.folder, "words", "word_counts", np.int64, model.words)
     sums = _Sorted(model.folder, "words", "word_sums", np.int64, model.words).values
+    grams = _sorted_grams(model)
     seen, size = _Counts(), np.uint64(model.vocabulary)
     for _, tokens, lengths in _token_blocks(batches, "text"):
-        distinct, place = np.unique(tokens, return_inverse=True)
-        seen.add(_pairs_of(words.find(distinct)[0][place], lengths, model.vocabulary))
+        last = rank = _find(words, tokens)[0]
+        for length, array in enumerate(grams, 1):
+            rank = _find(array, _keys(_before(rank, lengths, model.size(length)), last, model.vocabulary))[0]
+        seen.add(_keys(_before(rank, lengths, model.size(len(grams) + 1)), last, model.vocabulary))
     keys, counts = seen.merge()
     if not len(keys):
         return
     first, second = (keys // size).astype(np.int64), (keys % size) / model.vocabulary
+    if grams:
+        yield from _packed(keys, counts, first * parts // (model.size(len(grams) + 1) + 1))
+        return
     # The starts of texts follow all other pairs and take parts of their own.
     part = parts + np.floor(second * max(1, parts // 500)).astype(np.int64)
     edges = np.searchsorted(first, words.starts)
@@ -299,14 +360,23 @@ def _pack_pairs(batches: Iterator[pa.RecordBatch], model: Model, before: dict[in
     yield from _packed(keys, counts, part)
 
 
-def _pack_statistics(batches: Iterator[pa.RecordBatch], folder: str, vocabulary: int, width: int) -> Iterator[pa.RecordBatch]:
-    """Per word, from each stretch of pairs: 0 words before it, 1 to 3 followers seen once, twice, more often, 4 tokens after it."""
+def _pack_statistics(batches: Iterator[pa.RecordBatch], model: Model, length: int, width: int, above: int) -> Iterator[pa.RecordBatch]:
+    """Per gram, from each stretch of those one word longer: 0 words before it, 1 to 3 followers seen once, twice, more often, 4 all after it.
+
+    Only the longest grams count as often as they occur, others once for each word before them.
+    """
+    grams, longer = _sorted_grams(model), model.grams[length - 1]
+    starts = dict(zip((p.part for p in longer), np.cumsum([0, *(p.size for p in longer)]).tolist(), strict=False))
     for batch in batches:
         for part in batch.column(0).to_pylist():
-            keys = np.fromfile(os.path.join(folder, f"pairs.{part}"), np.uint64)
-            counts = np.fromfile(os.path.join(folder, f"pair_counts.{part}"), np.uint32).astype(np.int64)
-            first, second = keys // np.uint64(vocabulary), keys % np.uint64(vocabulary)
-            found = [np.unique(second, return_counts=True)]
+            keys = np.fromfile(os.path.join(model.folder, f"grams{length + 1}.{part}"), np.uint64)
+            if above:
+                ranks = np.arange(starts[part], starts[part] + len(keys))
+                counts = _statistics(model.folder, length + 1, above)(ranks)[:, 0].astype(np.int64)
+            else:
+                counts = np.fromfile(os.path.join(model.folder, f"gram_counts{length + 1}.{part}"), np.uint32).astype(np.int64)
+            first = keys // np.uint64(model.vocabulary)
+            found = [np.unique(_endings(keys, length + 1, model, grams).astype(np.uint64), return_counts=True)]
             found += [np.unique(first[np.minimum(counts, 3) == n], return_counts=True) for n in (1, 2, 3)]
             found.append(_merge([first], [counts]))
             for kind, (word, n) in enumerate(found):
@@ -317,26 +387,25 @@ def _pack_statistics(batches: Iterator[pa.RecordBatch], folder: str, vocabulary:
                     )
 
 
-def _write_statistics(table: pa.Table, folder: str, width: int) -> pa.Table:
+def _write_statistics(table: pa.Table, folder: str, length: int, width: int) -> pa.Table:
     part = table.column("part")[0].as_py()
     values = np.zeros((width, 5), dtype=np.int64)
     kinds = table.column("kind").to_numpy()
     for kind in range(5):
         keys, counts = _unpack(table.filter(pa.array(kinds == kind)))
         values[(keys - np.uint64(part * width)).astype(np.int64), kind] = counts
-    _save(folder, f"statistics.{part}", values)
+    _save(folder, f"statistics{length}.{part}", values if length == 1 else np.minimum(values, 2**32 - 1).astype(np.uint32))
     return _summary(part, np.zeros(0, dtype=np.uint64), values[:, 0])
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: Model, column: str) -> Iterator[pa.RecordBatch]:
     words = _Sorted(model.folder, "words", "word_counts", np.int64, model.words)
-    pairs = _Sorted(model.folder, "pairs", "pair_counts", np.uint32, model.pairs)
-    statistics = _statistics(model)
+    chances = _chances(model)
     for batch, tokens, lengths in _token_blocks(batches, column):
         distinct, place = np.unique(tokens, return_inverse=True)
         rank, count = (x[place] for x in words.find(distinct))
         base = np.log10((count + 1) / (model.tokens + model.vocabulary + 1))
-        chance = _chances(rank, lengths, model, pairs, statistics)
+        chance = chances(rank, lengths)
         starts = np.cumsum(lengths) - lengths
         sums = [lengths, np.add.reduceat((count > 0).astype(np.int64), starts), *(np.add.reduceat(x, starts) for x in (base, np.log10(chance)))]
         yield pa.RecordBatch.from_arrays(
@@ -345,52 +414,58 @@ def _score(batches: Iterator[pa.RecordBatch], model: Model, column: str) -> Iter
         )
 
 
-def _statistics(model: Model) -> Callable[[np.ndarray], np.ndarray]:
-    """A function from word ranks to their rows of statistics."""
+def _statistics(folder: str, length: int, width: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from the ranks of grams to their rows of statistics."""
     held: dict[int, np.ndarray] = {}
 
     def get(ranks: np.ndarray) -> np.ndarray:
         rows = np.zeros((len(ranks), 5))
-        part = ranks // model.width
+        part = ranks // width
         order = np.argsort(part, kind="stable")
         edges = np.flatnonzero(np.diff(part[order], prepend=-1, append=-2))
         for a, b in zip(edges, edges[1:]):
             at = order[a:b]
             p = int(part[at[0]])
             if p not in held:
-                path = os.path.join(model.folder, f"statistics.{p}")
-                held[p] = np.memmap(path, np.int64, "r").reshape(-1, 5)
-            rows[at] = held[p][ranks[at] - p * model.width]
+                path = os.path.join(folder, f"statistics{length}.{p}")
+                held[p] = np.memmap(path, np.int64 if length == 1 else np.uint32, "r").reshape(-1, 5)
+            rows[at] = held[p][ranks[at] - p * width]
         return rows
 
     return get
 
 
-def _chances(rank: np.ndarray, lengths: np.ndarray, model: Model, pairs: _Sorted, statistics) -> np.ndarray:
-    """Each token's interpolated probability after the token before it."""
+def _chances(model: Model) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from word ranks and the texts' lengths to each token's interpolated probability after those before it."""
     even = 1 / (model.vocabulary + 1)
-    if not model.distinct_pairs:
-        return np.full(len(rank), even)
-    known = rank >= 0
-    before = np.empty_like(rank)
-    before[1:] = rank[:-1]
-    before[np.cumsum(lengths) - lengths] = model.vocabulary
-    distinct, place = np.unique(np.concatenate([rank[known], before[before >= 0]]), return_inverse=True)
-    rows = statistics(distinct)[place]
-    own, context = np.zeros((len(rank), 5)), np.zeros((len(rank), 5))
-    own[known], context[before >= 0] = rows[: known.sum()], rows[known.sum() :]
-
-    left = _discounted(own[:, 0], model.word_discounts)
-    single = (left + model.word_mass * even) / model.distinct_pairs
-
-    both = np.flatnonzero(known & (before >= 0))
-    key = before[both].astype(np.uint64) * np.uint64(model.vocabulary) + rank[both].astype(np.uint64)
-    distinct, place = np.unique(key, return_inverse=True)
-    count = np.zeros(len(rank))
-    count[both] = pairs.find(distinct)[1][place]
-    total = context[:, 4]
-    spare = context[:, 1:4] @ np.array(model.pair_discounts)
-    return np.where(total > 0, (_discounted(count, model.pair_discounts) + spare * single) / np.maximum(total, 1), single)
+    grams = _sorted_grams(model)
+    statistics = [_statistics(model.folder, n, width) for n, width in enumerate(model.widths, 1)]
+
+    def rows_of(length: int, ranks: np.ndarray) -> np.ndarray:
+        rows, known = np.zeros((len(ranks), 5)), ranks >= 0
+        distinct, place = np.unique(ranks[known], return_inverse=True)
+        rows[known] = statistics[length - 1](distinct)[place]
+        return rows
+
+    def run(last: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        if not grams:
+            return np.full(len(last), even)
+        chance = (_discounted(rows_of(1, last)[:, 0], model.discounts[0]) + model.word_mass * even) / model.size(2)
+        rank = last
+        for length, array in enumerate(grams, 2):
+            before = _before(rank, lengths, model.size(length - 1))
+            both = np.flatnonzero((last >= 0) & (before >= 0))
+            rank, count = np.full(len(last), -1, dtype=np.int64), np.zeros(len(last))
+            rank[both], count[both] = _find(array, _keys(before[both], last[both], model.vocabulary))
+            if length <= len(grams):
+                count = rows_of(length, rank)[:, 0]
+            context = rows_of(length - 1, before)
+            total, by = context[:, 4], model.discounts[length - 1]
+            longer = (_discounted(count, by) + context[:, 1:4] @ np.array(by) * chance) / np.maximum(total, 1)
+            chance = np.where(total > 0, longer, chance)
+        return chance
+
+    return run
 
 
 def _discounted(count: np.ndarray, by: tuple[float, float, float]) -> np.ndarray:

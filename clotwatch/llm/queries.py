@@ -97,7 +97,7 @@ def similar_documents(spark: SparkSession, location: str) -> DataFrame:
 
 
 def text_likelihoods(spark: SparkSession, location: str) -> DataFrame:
-    """Log-probabilities of every document under a bigram model of six of seven folds."""
+    """Log-probabilities of every document under a trigram model of six of seven folds."""
     documents = _table(spark, location, "documents").select("doc_id", "text")
     model = language_model.train(documents.filter((_fold("doc_id", 7) != 2) | F.col("doc_id").isNull()))
     return language_model.score_documents(documents, model).select(

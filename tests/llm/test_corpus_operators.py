@@ -300,10 +300,11 @@ def test_most_toxic_run_is_the_best_of_all_runs():
         assert toxicity.most_toxic_run(x) == pytest.approx(max(runs))
 
 
-def test_language_model_sums_to_one_and_matches_counts(spark):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_sums_to_one_and_matches_counts(spark, order):
     train = ["a b a c", "a b", "B a a", "c", None, "d a b"] * 3
     documents = spark.createDataFrame([(i, t) for i, t in enumerate(train)], "doc_id long, text string")
-    model = language_model.train(documents)
+    model = language_model.train(documents, order=order)
     counts = Counter(w for t in train for w in [*(t or "").lower().split(), None])
     assert (model.tokens, model.vocabulary) == (sum(counts.values()), len(counts))
     texts = ["a", "a a", "a b", "a c", "a d", "a zzz", "new b", ""]
@@ -315,10 +316,19 @@ def test_language_model_sums_to_one_and_matches_counts(spark):
     # After "a", the chances of each known token and of an unseen word make up 1.
     tokens = np.array([*(next(iter(word_hashes(pa.array([w]))))[0] for w in "abcd"), language_model.END])
     words = language_model._Sorted(model.folder, "words", "word_counts", np.int64, model.words)
-    pairs = language_model._Sorted(model.folder, "pairs", "pair_counts", np.uint32, model.pairs)
     ranks = [int(words.find(tokens[i : i + 1])[0][0]) for i in range(len(tokens))]
-    after = lambda r: language_model._chances(np.array([ranks[0], r]), np.array([2]), model, pairs, language_model._statistics(model))[1]
-    assert sum(after(r) for r in [*ranks, -1]) == pytest.approx(1)
+    chances = language_model._chances(model)
+    after = lambda *r: chances(np.array(r), np.array([len(r)]))[-1]
+    assert sum(after(ranks[0], r) for r in [*ranks, -1]) == pytest.approx(1)
+    assert sum(after(ranks[3], ranks[0], ranks[1], r) for r in [*ranks, -1]) == pytest.approx(1)
+
+
+def test_words_further_back_change_a_score(spark):
+    documents = spark.createDataFrame([("p x q",), ("r x s",)] * 20, "text string")
+    model = language_model.train(documents)
+    scored = language_model.score_documents(spark.createDataFrame([("p x q",), ("p x s",)], "text string"), model)
+    found = {r.text: r.score for r in scored.collect()}
+    assert found["p x q"] > found["p x s"] + 0.5
 
 
 def test_empty_corpus_gives_an_even_model(spark):
