@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clotwatch.sources.sinks import materialize_stage, shared_dir
@@ -36,6 +36,24 @@ def join_spread(
     return dealt.join(copies, [*keys, "_part"], how).drop("_part")
 
 
+def numbered(rows: DataFrame, group: str, order: Sequence[str], name: str = "place") -> DataFrame:
+    """Number each group's rows from 0 by ``order``, nulls first, without bringing a group into one task.
+
+    Rows are sorted into ranges; a row's number is its place in its range plus
+    the group's rows in earlier ranges, one count per group and range. The
+    group column holds no nulls.
+    """
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by = [F.asc_nulls_first(c) for c in (group, *order)]
+    rows = rows.repartitionByRange(ranges, *by).sortWithinPartitions(*by)
+    rows = written(rows.withColumns({"_range": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}), "numbered")
+    counts = rows.groupBy(group, "_range").agg(F.count("*").alias("n"), F.min("_at").alias("first"))
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = counts.select(group, "_range", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("_shift"))
+    placed = rows.join(shifts, [group, "_range"]).withColumn(name, F.col("_at") + F.col("_shift"))
+    return placed.drop("_range", "_at", "_shift")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of the edges (a, b), two longs: each node and the smallest node it reaches.
 
