@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clotwatch.llm import jaccard, language_model, leaks, packing, repeats, shards, spotsigs, toxicity, urls, warc
+from clotwatch.llm import jaccard, language_model, leaks, minhash, packing, repeats, shards, spotsigs, toxicity, urls, warc
 from clotwatch.sources.sinks import shared_dir
 
 #: Domains that the crawl keeps out, with the parts of them that it lets in: host, path, verdict.
@@ -96,6 +96,11 @@ def similar_documents(spark: SparkSession, location: str) -> DataFrame:
     return jaccard.linked_documents(_table(spark, location, "documents"), 4, 85)
 
 
+def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Near copies of every document by MinHash: three-word shingles, 85 % alike, and which of them to keep."""
+    return minhash.near_duplicates(_table(spark, location, "documents"), 3, 85)
+
+
 def text_likelihoods(spark: SparkSession, location: str) -> DataFrame:
     """Log-probabilities of every document under a trigram model of six of seven folds."""
     documents = _table(spark, location, "documents").select("doc_id", "text")
