@@ -14,11 +14,13 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ ORDER = 6
 _DISCOUNT = 0.75
 #: Weight of the shared counts in letters, so that a class must see a rare context often to differ from the other.
 _STRENGTH = 10
-_CACHED = 500_000
+_CACHED = 100_000
 #: Where the curves of whole texts and of runs lie if no documents are left to place them.
 _DEFAULT_MIDDLES = (1.0, 3.0)
 _SLOPES = (80.0, 8.0)
@@ -56,11 +58,14 @@ class Remembered(dict):
 
 
 class LetterModels:
-    """Log-likelihood ratios of words under the toxic and the ordinary model."""
+    """Log-likelihood ratios of words under the toxic and the ordinary model.
+
+    Each letter gram's ratio is worked out once and kept under its hash in a
+    sorted array, so workers hold 16 bytes a gram instead of all counts.
+    """
 
     def __init__(self, counts: dict[str, tuple[int, int]]):
         """``counts``: how often each letter gram occurs in ordinary and in toxic documents."""
-        self.counts = counts
         contexts: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0, 0])
         for gram, (ordinary, toxic) in counts.items():
             c = contexts[gram[:-1]]
@@ -68,43 +73,24 @@ class LetterModels:
             c[1] += toxic
             c[2] += ordinary > 0
             c[3] += toxic > 0
-        self.contexts = dict(contexts)
-        self.shared: Counter[str] = Counter()
-        grams = list(counts)
-        while grams:
-            shorter = Counter(g[1:] for g in grams if len(g) > 1)
-            self.shared.update(shorter)
-            grams = list(shorter)
-        followers: dict[str, list[int]] = defaultdict(lambda: [0, 0])
-        for gram, n in self.shared.items():
-            f = followers[gram[:-1]]
-            f[0] += n
-            f[1] += 1
-        self.followers = dict(followers)
-        self.letters = 1 + len({g[-1] for g in counts})
+        shared = _SharedCounts(counts)
+
+        def ratio(seen: tuple[int, int], context: list[int], back: float) -> float:
+            chances = [
+                (max(count - _DISCOUNT, 0) + (_STRENGTH + _DISCOUNT * kinds) * back) / (_STRENGTH + total)
+                for count, total, kinds in zip(seen, context[:2], context[2:], strict=True)
+            ]
+            return math.log(chances[1] / chances[0])
+
+        self._seen = _Table({g: ratio(n, contexts[g[:-1]], shared.chance(g[1:])) for g, n in counts.items()})
+        # For a letter that neither class has seen after a context, the shared chance cancels out.
+        self._unseen = _Table({c: ratio((0, 0), n, 1.0) for c, n in contexts.items()})
         self._grams = Remembered(self._gram_ratio)
         self._words = Remembered(self._word_ratio)
 
-    def _shared_chance(self, gram: str) -> float:
-        """The last letter's probability after the others, over both classes, from distinct extensions."""
-        chance = 1 / self.letters
-        for i in range(len(gram) - 1, -1, -1):
-            found = self.followers.get(gram[i:-1])
-            if not found:
-                break
-            total, kinds = found
-            chance = (max(self.shared.get(gram[i:], 0) - _DISCOUNT, 0) + _DISCOUNT * kinds * chance) / total
-        return chance
-
     def _gram_ratio(self, gram: str) -> float:
-        context = self.contexts.get(gram[:-1])
-        if not context:
-            return 0.0
-        back = self._shared_chance(gram[1:])
-        chances = []
-        for count, total, kinds in zip(self.counts.get(gram, (0, 0)), context[:2], context[2:], strict=True):
-            chances.append((max(count - _DISCOUNT, 0) + (_STRENGTH + _DISCOUNT * kinds) * back) / (_STRENGTH + total))
-        return math.log(chances[1] / chances[0])
+        found = self._seen.get(gram)
+        return found if found is not None else self._unseen.get(gram[:-1]) or 0.0
 
     def evidence(self, text: str) -> tuple[float, float]:
         """The mean log P(word | toxic) - log P(word | ordinary) of all words, and that of the most toxic run; 0 without words."""
@@ -119,6 +105,52 @@ class LetterModels:
         return sum(map(self._grams.__getitem__, letter_grams(word)))
 
 
+class _SharedCounts:
+    """Kneser-Ney chances of letters after shorter contexts, counted over both classes."""
+
+    def __init__(self, grams: Iterable[str]):
+        self.letters = 1 + len({g[-1] for g in grams})
+        self.shared: Counter[str] = Counter()
+        grams = list(grams)
+        while grams:
+            shorter = Counter(g[1:] for g in grams if len(g) > 1)
+            self.shared.update(shorter)
+            grams = list(shorter)
+        self.followers: dict[str, list[int]] = defaultdict(lambda: [0, 0])
+        for gram, n in self.shared.items():
+            f = self.followers[gram[:-1]]
+            f[0] += n
+            f[1] += 1
+        self.chance = lru_cache(None)(self._chance)
+
+    def _chance(self, gram: str) -> float:
+        """The last letter's probability after the others, from the distinct letters before them."""
+        back = self.chance(gram[1:]) if len(gram) > 1 else 1 / self.letters
+        if not gram or gram[:-1] not in self.followers:
+            return back
+        total, kinds = self.followers[gram[:-1]]
+        return (max(self.shared.get(gram, 0) - _DISCOUNT, 0) + _DISCOUNT * kinds * back) / total
+
+
+class _Table:
+    """Numbers by text, as sorted arrays of hashes and values."""
+
+    def __init__(self, values: dict[str, float]):
+        keys = np.fromiter(map(_hash, values), dtype=np.uint64, count=len(values))
+        order = np.argsort(keys)
+        self._keys = keys[order]
+        self._values = np.fromiter(values.values(), dtype=float, count=len(values))[order]
+
+    def get(self, text: str) -> float | None:
+        key = np.uint64(_hash(text))
+        at = int(self._keys.searchsorted(key))
+        return float(self._values[at]) if at < len(self._keys) and self._keys[at] == key else None
+
+
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass"))
+
+
 def most_toxic_run(ratios: np.ndarray) -> float:
     """The largest (sum - log n) / (length + 1) of all runs of the ``n`` ratios.
 
