@@ -42,6 +42,8 @@ class ScreeningConfig:
     location_group  upper-case provider location -> site group (may be empty);
                     unmapped locations become 'other'.
     link_base       prefix of the risk calculator link.
+    pseudonym_secret  secret behind the pseudonyms of research extracts; the
+                    jobs that need it fail without. Keep it out of code.
     """
 
     as_of: date = EXTRACT_DATE
@@ -51,6 +53,7 @@ class ScreeningConfig:
     location_group: Mapping[str, str] = field(default_factory=dict)
     contraindicated_names: tuple[str, ...] = CONTRAINDICATED_NAMES
     link_base: str = "https://vte-risk-calculator.example/en?"
+    pseudonym_secret: str = field(default="", repr=False)
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "country_race", _frozen(self.country_race))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from datetime import date
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clotwatch.functions.dates import REAL_KEY_FLOOR, is_open_end, key_of
@@ -109,5 +109,27 @@ def point_in_time(dim: DataFrame, at, start: str, end: str) -> DataFrame:
     return dim.where((F.col(start) <= at) & (F.col(end).isNull() | (F.col(end) >= at)))
 
 
+def joined_periods(df: DataFrame, keys: Sequence[str], first: str, last: str, *aggregates: Column) -> DataFrame:
+    """Unite a group's periods that share a day or follow on the next day.
+
+    ``first`` and ``last`` are the periods' first and last days, both included;
+    a NULL last day is open. Returns the keys, the united first and last day and
+    the aggregates over the periods in each.
+
+    A period begins a new run when every earlier one, by first day, ended more
+    than a day before it, which the running latest last day tells.
+    """
+    order = Window.partitionBy(*keys).orderBy(first)
+    open_end = F.to_date(F.lit("9999-12-31"))
+    latest = F.max(F.coalesce(last, open_end)).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(F.col(first) > F.date_add(latest, 1), 1).otherwise(0)
+    runs = df.withColumn("_begins", begins)
+    runs = runs.withColumn("_run", F.sum("_begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    end = F.max(F.coalesce(last, open_end))
+    return runs.groupBy(*keys, "_run").agg(
+        F.min(first).alias(first), F.nullif(end, open_end).alias(last), *aggregates
+    ).drop("_run")
+
+
 def real_key(key) -> Column:
     return _c(key) > REAL_KEY_FLOOR

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clotwatch.config import ScreeningConfig
@@ -82,7 +82,11 @@ def demographic_features(src: Sources, cfg: ScreeningConfig = ScreeningConfig())
     the first hit among first race, second race, the country lookup, the
     language lookup and 'Other'. The lookups are literal maps from the config.
     """
-    pts = patient_at_index(src, cfg)
+    return described(patient_at_index(src, cfg), F.lit(cfg.as_of), cfg)
+
+
+def described(pts: DataFrame, at: Column, cfg: ScreeningConfig, key: str = "patient_durable_key") -> DataFrame:
+    """The demographic features of patient versions on the date ``at``, under their key column."""
     country_race = map_lookup(norm_empty("country_of_origin"), dict(cfg.country_race))
     language_race = map_lookup(norm_empty("preferred_language"), dict(cfg.language_race))
     ethnicity = norm_empty("ethnicity")
@@ -94,10 +98,10 @@ def demographic_features(src: Sources, cfg: ScreeningConfig = ScreeningConfig())
         .otherwise("Unknown")
     )
     return pts.select(
-        "patient_durable_key",
+        key,
         F.col("name").alias("patient_name"),
         F.col("primary_mrn").alias("patient_mrn"),
-        (F.year(F.lit(cfg.as_of)) - F.year("birth_date")).cast("int").alias("age"),
+        (F.year(at) - F.year("birth_date")).cast("int").alias("age"),
         "sex",
         F.coalesce(_race("first_race"), _race("second_race"), country_race, language_race, F.lit("Other")).alias(
             "clean_race"

@@ -19,7 +19,11 @@ GENERAL_STAGE = {"I": 1, "II": 2, "III": 3, "IV": 4}
 
 def stage_events(src: Sources, cfg: ScreeningConfig = ScreeningConfig()) -> DataFrame:
     """Live staging rows with a stage group, the ordinal stage and the row's time."""
-    st = live(src.staging)
+    return staged_rows(live(src.staging))
+
+
+def staged_rows(st: DataFrame) -> DataFrame:
+    """Staging rows that name a stage, with the ordinal stage and the row's time."""
     group = norm("stage_group")
     st = st.where(group.isNotNull() & ~group.isin(UNKNOWN_STAGES) & ~group.endswith(UNSPECIFIED_SUFFIX))
     stage = map_lookup(norm("stage_group_general"), {k: str(v) for k, v in GENERAL_STAGE.items()}).cast("int")

@@ -33,6 +33,16 @@ def department_classification(src: Sources, cfg: ScreeningConfig = ScreeningConf
     return depts.withColumn("department_class", department_class(F.col("department_name")))
 
 
+def department_visits(enc: DataFrame, cfg: ScreeningConfig) -> DataFrame:
+    """Visits of the counted types, statuses and service area, with their department's class."""
+    counted = enc.where(
+        norm("type").isin(VISIT_TYPES)
+        & norm("derived_status").isin(VISIT_STATUSES)
+        & (norm("service_area_id") == cfg.service_area.strip().upper())
+    )
+    return counted.withColumn("dept", department_class(norm("department_name"))).where(F.col("dept").isNotNull())
+
+
 def visit_features(src: Sources, cfg: ScreeningConfig = ScreeningConfig()) -> DataFrame:
     """Last (on or before I) and planned (after I) infusion and heme-onc visit dates.
 
@@ -40,13 +50,8 @@ def visit_features(src: Sources, cfg: ScreeningConfig = ScreeningConfig()) -> Da
     with date key in [I-12m, I+3m]. A visit on I counts as last.
     """
     lo12, hi3 = key_window(cfg.as_of, 12, 3)
-    enc = live(src.encounters).where(in_window("date_key", lo12, hi3))
-    enc = enc.where(
-        norm("type").isin(VISIT_TYPES)
-        & norm("derived_status").isin(VISIT_STATUSES)
-        & (norm("service_area_id") == cfg.service_area.strip().upper())
-    ).withColumn("dept", department_class(norm("department_name")))
-    enc = enc.where(F.col("dept").isNotNull()).withColumn("d", decode_date_key("date_key"))
+    enc = department_visits(live(src.encounters).where(in_window("date_key", lo12, hi3)), cfg)
+    enc = enc.withColumn("d", decode_date_key("date_key"))
     d = F.col("d")
     last_inf, next_inf = nearest_dates(cfg.as_of, d, F.col("dept") == "infusion")
     last_onc, next_onc = nearest_dates(cfg.as_of, d, F.col("dept") == "hemeonc")
@@ -58,14 +63,17 @@ def visit_features(src: Sources, cfg: ScreeningConfig = ScreeningConfig()) -> Da
     )
 
 
+def long_stay() -> Column:
+    """A hospital stay of unknown length or of at least three whole days."""
+    return F.col("length_of_stay_days").isNull() | (F.col("length_of_stay_days").cast("int") >= MIN_STAY_DAYS)
+
+
 def hospitalization_history(src: Sources, cfg: ScreeningConfig = ScreeningConfig()) -> DataFrame:
     """Latest admission within [I-3m, I] whose stay is unknown or at least three whole days."""
     lo3, _ = key_window(cfg.as_of, 3, None)
     enc = live(src.encounters).where(
         F.col("admission_date_key").isNotNull() & in_window("admission_date_key", lo3, key_of(cfg.as_of))
     )
-    days = F.col("length_of_stay_days").cast("int")
-    enc = enc.where(F.col("length_of_stay_days").isNull() | (days >= MIN_STAY_DAYS))
-    return enc.groupBy("patient_durable_key").agg(F.max("admission_date_key").alias("k")).select(
+    return enc.where(long_stay()).groupBy("patient_durable_key").agg(F.max("admission_date_key").alias("k")).select(
         "patient_durable_key", decode_date_key("k").alias("hosp_hx_date")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clotwatch.config import ScreeningConfig
@@ -24,7 +24,11 @@ HEIGHT = "PATIENT HEIGHT"
 def vitals_window(src: Sources, cfg: ScreeningConfig) -> DataFrame:
     """Live weight and height rows with date key in [I-12m, I), as kind / value_metric."""
     lo12, _ = key_window(cfg.as_of, 12, None)
-    vt = live(src.vitals).where(in_window("date_key", lo12, key_of(cfg.as_of), hi_closed=False))
+    return metric_readings(live(src.vitals).where(in_window("date_key", lo12, key_of(cfg.as_of), hi_closed=False)))
+
+
+def metric_readings(vt: DataFrame) -> DataFrame:
+    """Weight and height rows with their kind and metric value."""
     vtype = norm("value_type")
     vt = vt.where(vtype.isin(WEIGHT, HEIGHT)).withColumn(
         "kind", F.when(vtype == WEIGHT, "weight").otherwise("height")
@@ -65,15 +69,15 @@ def latest_vitals_bmi(src: Sources, cfg: ScreeningConfig = ScreeningConfig()) ->
         return F.max_by(F.struct("value_exact", "taken_instant"), F.when(F.col("kind") == kind, order))
 
     wide = vt.groupBy("patient_durable_key").agg(pick("weight").alias("w"), pick("height").alias("h"))
-    kg = F.col("w.value_exact")
-    cm = F.col("h.value_exact")
-    metres = cm / F.lit(Decimal(100))
-    bmi = F.try_divide(kg, metres * metres)
+    weight_kg, height_cm, bmi = body_measures(F.col("w.value_exact"), F.col("h.value_exact"))
     return wide.select(
-        "patient_durable_key",
-        F.round(kg, 2).cast("decimal(18,2)").alias("weight_kg"),
-        F.col("w.taken_instant").alias("weight_instant"),
-        F.round(cm, 2).cast("decimal(18,2)").alias("height_cm"),
-        F.col("h.taken_instant").alias("height_instant"),
-        F.round(bmi, 2).cast("decimal(18,2)").alias("bmi"),
+        "patient_durable_key", weight_kg, F.col("w.taken_instant").alias("weight_instant"),
+        height_cm, F.col("h.taken_instant").alias("height_instant"), bmi,
     )
+
+
+def body_measures(kg: Column, cm: Column) -> list[Column]:
+    """weight_kg, height_cm and bmi from unrounded measures, each rounded half up to two places."""
+    metres = cm / F.lit(Decimal(100))
+    measures = {"weight_kg": kg, "height_cm": cm, "bmi": F.try_divide(kg, metres * metres)}
+    return [F.round(value, 2).cast("decimal(18,2)").alias(name) for name, value in measures.items()]

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from clotwatch.config import ScreeningConfig
 from clotwatch.functions.dates import decode_date_key, is_real_key
-from clotwatch.plans import cohort, demographics, diagnoses, labs, medications, outcomes, regimen, report, staging, visits, vitals
+from clotwatch.plans import (
+    cohort, demographics, diagnoses, exposure, labs, medications, outcomes, regimen, report, research, staging, visits,
+    vitals,
+)
 from clotwatch.sources import lookups, sinks, validation
 from clotwatch.sources.reader import Sources, read_table, table_path
 from clotwatch.streaming import lab_latest, upsert
@@ -303,6 +306,28 @@ def enrollment_demographics(spark, location, config=DEFAULT):
     return _run(outcomes.enrollment_demographics, spark, location, lookups.site_config(spark, location, config))
 
 
+# Research
+def plan_start_features(spark, location, config=DEFAULT):
+    return _run(research.plan_start_features, spark, location, config)
+
+
+def risk_score_validation(spark, location, config=DEFAULT):
+    return _run(research.risk_score_validation, spark, location, config)
+
+
+def vte_incidence_by_statin_use(spark, location, config=DEFAULT):
+    return _run(research.vte_incidence_by_statin_use, spark, location, config)
+
+
+def anticoagulant_treatment_periods(spark, location, config=DEFAULT):
+    return _run(exposure.anticoagulant_treatment_periods, spark, location, config)
+
+
+def research_event_timeline(spark, location, config=DEFAULT):
+    """Needs a configuration with a pseudonym_secret."""
+    return _run(research.research_event_timeline, spark, location, config)
+
+
 # Source checks
 def site_lookup_coverage(spark, location, config=DEFAULT):
     return lookups.site_lookup_coverage(Sources(spark, location))
