@@ -19,7 +19,7 @@ from clotwatch.plans import (
 )
 from clotwatch.sources import lookups, sinks, validation
 from clotwatch.sources.reader import Sources, read_table, table_path
-from clotwatch.streaming import lab_latest, upsert
+from clotwatch.streaming import lab_latest, patient_days, upsert
 
 
 DEFAULT = ScreeningConfig()
@@ -366,3 +366,13 @@ def lab_latest_stream(spark, location, config=DEFAULT):
     return lab_latest.run_lab_latest_stream(
         spark, table_path(location, "lab_results"), f"{work}/table", f"{work}/checkpoint"
     )
+
+
+def screening_features_incremental(spark, location, config=DEFAULT, store: str | None = None):
+    """The features of all patients on the run date, reading only deliveries that ``store`` does not hold yet.
+
+    Give the same store on every run; without one, a new store takes in everything.
+    """
+    store = store or sinks.shared_dir(spark, "patient_days")
+    patient_days.take_in_deliveries(spark, location, store, config)
+    return patient_days.current_features(spark, store, config)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clotwatch.functions.dates import decode_date_key
 from clotwatch.operators.aggregate import top_one_per_group
-from clotwatch.sources.schemas import SCHEMAS
+from clotwatch.streaming.deliveries import take_in
 
 KEY = ["patient_durable_key", "lab_component_key"]
 VALUE_COLUMNS = ["lab_result_key", "collection_instant", "prioritized_date_key", "numeric_value"]
@@ -61,18 +61,6 @@ def run_lab_latest_stream(
     Uses an available-now trigger; scheduling the call (or switching to a
     processing-time trigger) keeps the table current as files arrive.
     """
-    folder, _, name = source.rstrip("/").rpartition("/")
-    stream = (
-        spark.readStream.schema(SCHEMAS["lab_results"])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        # Streams take a single file only where the path is a pattern.
-        .parquet(f"{folder}/{{{name}}}")
-    )
-    query = (
-        stream.writeStream.foreachBatch(lambda batch, _: add_batch(batch, table))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    query = take_in(spark, source, "lab_results", checkpoint, lambda batch, _: add_batch(batch, table), max_files_per_trigger)
     query.awaitTermination()
     return latest_results(spark, table)
