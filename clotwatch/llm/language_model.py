@@ -133,8 +133,11 @@ def score_documents(documents: DataFrame, model: Model, text_column: str = "text
 
     ``score`` is the text's log10 probability under the model, ``base_score``
     that under single words counted one higher, unseen words together counting
-    as one. A text's perplexity is ``10 ** (-score / n_tokens)``.
+    as one. A text's perplexity is ``10 ** (-score / n_tokens)``. Null and empty
+    texts are an end alone, and repeated rows are scored each by itself, with or
+    without an id. Columns of these four names are replaced.
     """
+    documents = documents.drop("n_tokens", "n_known", "base_score", "score")
     fields = documents.schema.fields
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in fields), "n_tokens long, n_known long, base_score double, score double"])
     return documents.mapInArrow(lambda it: _score(it, model, text_column), schema)
@@ -255,20 +258,91 @@ def _write_words(table: pa.Table, folder: str) -> pa.Table:
 def _write_grams(table: pa.Table, folder: str, length: int) -> pa.Table:
     part = table.column("part")[0].as_py()
     keys, counts = _unpack(table)
-    _save(folder, f"grams{length}.{part}", keys)
-    _save(folder, f"gram_counts{length}.{part}", np.minimum(counts, 2**32 - 1).astype(np.uint32))
+    _HalfKeys.save(folder, f"grams{length}.{part}", keys)
+    _SmallCounts.save(folder, f"gram_counts{length}.{part}", counts)
     return _summary(part, keys, counts)
 
 
+def _mapped(folder: str, name: str, kind: type) -> np.ndarray:
+    path = os.path.join(folder, name)
+    return np.memmap(path, kind, "r") if os.path.getsize(path) else np.zeros(0, dtype=kind)
+
+
+class _SmallCounts:
+    """Counts of a byte each; the few that need more are listed apart by their place."""
+
+    def __init__(self, folder: str, name: str):
+        self._low = _mapped(folder, name, np.uint8)
+        self._large = _mapped(folder, f"{name}.large", np.int64).reshape(2, -1)
+
+    @staticmethod
+    def save(folder: str, name: str, counts: np.ndarray) -> None:
+        large = np.flatnonzero(counts >= 255)
+        _save(folder, f"{name}.large", np.stack([large, counts[large].astype(np.int64)]))
+        _save(folder, name, np.minimum(counts, 255).astype(np.uint8))
+
+    def __getitem__(self, at: np.ndarray) -> np.ndarray:
+        found = self._low[at].astype(np.int64)
+        if (more := found == 255).any():
+            found[more] = self._large[1][np.searchsorted(self._large[0], at[more])]
+        return found
+
+    def all(self) -> np.ndarray:
+        return self[np.arange(len(self._low))]
+
+
+class _HalfKeys:
+    """Sorted keys by their lower 32 bits; where the upper ones change is listed apart."""
+
+    def __init__(self, folder: str, name: str):
+        self._low = _mapped(folder, name, np.uint32)
+        high = _mapped(folder, f"{name}.high", np.int64).reshape(2, -1)
+        self._high, self._starts = high[0].astype(np.uint64), np.append(high[1], len(self._low))
+
+    def __len__(self) -> int:
+        return len(self._low)
+
+    @staticmethod
+    def save(folder: str, name: str, keys: np.ndarray) -> None:
+        high, starts = np.unique(keys >> np.uint64(32), return_index=True)
+        _save(folder, f"{name}.high", np.stack([high.astype(np.int64), starts]))
+        _save(folder, name, keys.astype(np.uint32))
+
+    def __getitem__(self, at: np.ndarray) -> np.ndarray:
+        high = self._high[np.searchsorted(self._starts, at, "right") - 1]
+        return (high << np.uint64(32)) | self._low[at]
+
+    def all(self) -> np.ndarray:
+        return self[np.arange(len(self._low))]
+
+    def searchsorted(self, keys: np.ndarray) -> np.ndarray:
+        """Where each of the sorted ``keys`` would stand."""
+        high = keys >> np.uint64(32)
+        found = self._starts[np.searchsorted(self._high, high)]
+        edges = [0, *(np.flatnonzero(high[1:] != high[:-1]) + 1).tolist(), len(keys)]
+        for a, b in zip(edges[:-1], edges[1:], strict=True):
+            at = int(np.searchsorted(self._high, high[a])) if b > a else len(self._high)
+            if at < len(self._high) and self._high[at] == high[a]:
+                start, stop = self._starts[at], self._starts[at + 1]
+                found[a:b] = start + np.searchsorted(self._low[start:stop], keys[a:b].astype(np.uint32))
+        return found
+
+
 class _Sorted:
-    """Lookups in a sorted array that lies in several files."""
+    """Lookups in a sorted array that lies in several files; words keep whole keys and counts, which are hashes and large."""
 
-    def __init__(self, folder: str, name: str, values: str, kind: type, parts: tuple[Part, ...]):
+    def __init__(self, folder: str, name: str, values: str, parts: tuple[Part, ...]):
         self.parts = [p for p in parts if p.size]
         self._firsts = np.array([p.first for p in self.parts], dtype=np.int64).view(np.uint64)
         self.starts = np.cumsum([0, *(p.size for p in self.parts)])
-        self.keys = [np.memmap(os.path.join(folder, f"{name}.{p.part}"), np.uint64, "r") for p in self.parts]
-        self.values = [np.memmap(os.path.join(folder, f"{values}.{p.part}"), kind, "r") for p in self.parts]
+        words = name == "words"
+        self.keys = [
+            _mapped(folder, f"{name}.{p.part}", np.uint64) if words else _HalfKeys(folder, f"{name}.{p.part}") for p in self.parts
+        ]
+        self.values = [
+            _mapped(folder, f"{values}.{p.part}", np.int64) if words else _SmallCounts(folder, f"{values}.{p.part}")
+            for p in self.parts
+        ]
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rank (-1 if missing) and the value (0 if missing) of each of the sorted ``keys``."""
@@ -276,7 +350,7 @@ class _Sorted:
         edges = [*np.searchsorted(keys, self._firsts).tolist(), len(keys)]
         for i, (a, b) in enumerate(zip(edges, edges[1:])):
             if b > a:
-                at = np.minimum(np.searchsorted(self.keys[i], keys[a:b]), len(self.keys[i]) - 1)
+                at = np.minimum(self.keys[i].searchsorted(keys[a:b]), len(self.keys[i]) - 1)
                 hit = self.keys[i][at] == keys[a:b]
                 rank[a:b] = np.where(hit, at + self.starts[i], -1)
                 value[a:b] = np.where(hit, self.values[i][at], 0)
@@ -291,7 +365,7 @@ class _Sorted:
 
 def _sorted_grams(model: Model) -> list[_Sorted]:
     return [
-        _Sorted(model.folder, f"grams{n}", f"gram_counts{n}", np.uint32, parts) for n, parts in enumerate(model.grams, 2)
+        _Sorted(model.folder, f"grams{n}", f"gram_counts{n}", parts) for n, parts in enumerate(model.grams, 2)
     ]
 
 
@@ -334,8 +408,8 @@ def _pack_grams(batches: Iterator[pa.RecordBatch], model: Model, before: dict[in
     rank, which keeps order and splits common words; longer grams by the rank
     of the gram before their last word.
     """
-    words = _Sorted(model.folder, "words", "word_counts", np.int64, model.words)
-    sums = _Sorted(model.folder, "words", "word_sums", np.int64, model.words).values
+    words = _Sorted(model.folder, "words", "word_counts", model.words)
+    sums = _Sorted(model.folder, "words", "word_sums", model.words).values
     grams = _sorted_grams(model)
     seen, size = _Counts(), np.uint64(model.vocabulary)
     for _, tokens, lengths in _token_blocks(batches, "text"):
@@ -369,12 +443,12 @@ def _pack_statistics(batches: Iterator[pa.RecordBatch], model: Model, length: in
     starts = dict(zip((p.part for p in longer), np.cumsum([0, *(p.size for p in longer)]).tolist(), strict=False))
     for batch in batches:
         for part in batch.column(0).to_pylist():
-            keys = np.fromfile(os.path.join(model.folder, f"grams{length + 1}.{part}"), np.uint64)
+            keys = _HalfKeys(model.folder, f"grams{length + 1}.{part}").all()
             if above:
                 ranks = np.arange(starts[part], starts[part] + len(keys))
                 counts = _statistics(model.folder, length + 1, above)(ranks)[:, 0].astype(np.int64)
             else:
-                counts = np.fromfile(os.path.join(model.folder, f"gram_counts{length + 1}.{part}"), np.uint32).astype(np.int64)
+                counts = _SmallCounts(model.folder, f"gram_counts{length + 1}.{part}").all()
             first = keys // np.uint64(model.vocabulary)
             found = [np.unique(_endings(keys, length + 1, model, grams).astype(np.uint64), return_counts=True)]
             found += [np.unique(first[np.minimum(counts, 3) == n], return_counts=True) for n in (1, 2, 3)]
@@ -394,12 +468,12 @@ def _write_statistics(table: pa.Table, folder: str, length: int, width: int) ->
     for kind in range(5):
         keys, counts = _unpack(table.filter(pa.array(kinds == kind)))
         values[(keys - np.uint64(part * width)).astype(np.int64), kind] = counts
-    _save(folder, f"statistics{length}.{part}", values if length == 1 else np.minimum(values, 2**32 - 1).astype(np.uint32))
+    _SmallCounts.save(folder, f"statistics{length}.{part}", values.ravel())
     return _summary(part, np.zeros(0, dtype=np.uint64), values[:, 0])
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: Model, column: str) -> Iterator[pa.RecordBatch]:
-    words = _Sorted(model.folder, "words", "word_counts", np.int64, model.words)
+    words = _Sorted(model.folder, "words", "word_counts", model.words)
     chances = _chances(model)
     for batch, tokens, lengths in _token_blocks(batches, column):
         distinct, place = np.unique(tokens, return_inverse=True)
@@ -416,7 +490,7 @@ def _score(batches: Iterator[pa.RecordBatch], model: Model, column: str) -> Iter
 
 def _statistics(folder: str, length: int, width: int) -> Callable[[np.ndarray], np.ndarray]:
     """A function from the ranks of grams to their rows of statistics."""
-    held: dict[int, np.ndarray] = {}
+    held: dict[int, _SmallCounts] = {}
 
     def get(ranks: np.ndarray) -> np.ndarray:
         rows = np.zeros((len(ranks), 5))
@@ -427,9 +501,8 @@ def _statistics(folder: str, length: int, width: int) -> Callable[[np.ndarray],
             at = order[a:b]
             p = int(part[at[0]])
             if p not in held:
-                path = os.path.join(folder, f"statistics{length}.{p}")
-                held[p] = np.memmap(path, np.int64 if length == 1 else np.uint32, "r").reshape(-1, 5)
-            rows[at] = held[p][ranks[at] - p * width]
+                held[p] = _SmallCounts(folder, f"statistics{length}.{p}")
+            rows[at] = held[p][(ranks[at] - p * width)[:, None] * 5 + np.arange(5)]
         return rows
 
     return get
