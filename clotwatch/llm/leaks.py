@@ -12,7 +12,7 @@ passage also holds most of both the item's question and its answer.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,10 +41,31 @@ class Rows:
         return np.arange(sizes.sum()) + np.repeat(shift, sizes), np.repeat(np.arange(len(rows)), sizes)
 
 
+class Statistics:
+    """What scores need to know of all items: their number and length, and how many hold each word.
+
+    As large as the benchmark's vocabulary.
+    """
+
+    def __init__(self):
+        self.items = self.words = self.longest = 0
+        self.spread: Counter[int] = Counter()
+
+    def add(self, texts: Iterable[np.ndarray]) -> None:
+        for text in texts:
+            self.items += 1
+            self.words += len(text)
+            self.longest = max(self.longest, len(text))
+            self.spread.update(np.unique(text).tolist())
+
+
 class ItemIndex:
-    """An inverted index of test items."""
+    """An inverted index of test items, or of a block of them with the ``statistics`` of all."""
 
-    def __init__(self, ids: list, questions: list[str | None], answers: list[str | None], overlap_words: int = 3):
+    def __init__(
+        self, ids: list, questions: list[str | None], answers: list[str | None], overlap_words: int = 3,
+        statistics: Statistics | None = None,
+    ):
         question = [w.copy() for w in word_hashes(pa.array(questions, pa.string()), lower=True)]
         answer = [w.copy() for w in word_hashes(pa.array(answers, pa.string()), lower=True)]
         for i, (q, a) in enumerate(zip(question, answer, strict=True)):
@@ -53,22 +74,24 @@ class ItemIndex:
         self.ids = ids
         self.parts = [tuple(self._grams(x, overlap_words) for x in pair) for pair in zip(question, answer, strict=True)]
         texts = [np.concatenate(pair) for pair in zip(question, answer, strict=True)]
-        self.passage_words = 2 * max([32, *map(len, texts)])
-        self._index(texts)
+        if statistics is None:
+            statistics = Statistics()
+            statistics.add(texts)
+        self.passage_words = 2 * max(32, statistics.longest)
+        self._index(texts, statistics)
 
     @staticmethod
     def _grams(words: np.ndarray, size: int) -> tuple[int, np.ndarray]:
         size = min(size, len(words))
         return size, np.unique(Ranges(words).windows(size)) if size else words
 
-    def _index(self, texts: list[np.ndarray]) -> None:
+    def _index(self, texts: list[np.ndarray], known: Statistics) -> None:
         counts = [Counter(t.tolist()) for t in texts]
-        spread = Counter(w for c in counts for w in c)
-        mean = np.mean([len(t) for t in texts]) or 1.0
+        spread, mean = known.spread, known.words / known.items or 1.0
         rows: dict[int, list[tuple[int, float]]] = {}
         for item, (text, count) in enumerate(zip(texts, counts, strict=True)):
             weight = {
-                w: np.log1p((len(texts) - spread[w] + 0.5) / (spread[w] + 0.5))
+                w: np.log1p((known.items - spread[w] + 0.5) / (spread[w] + 0.5))
                 * n * (_K1 + 1) / (n + _K1 * (1 - _B + _B * len(text) / mean))
                 for w, n in count.items()
             }
@@ -147,8 +170,11 @@ def with_leaks(
     of both question and answer in that passage. Without an answer column, an
     item's first half is the question. Items without words leak nowhere; null
     and empty texts hold none. Large benchmarks are indexed in blocks of about
-    ``words_per_index`` words, each sent to the workers in turn.
+    ``words_per_index`` words, each sent to the workers in turn; scores rest on
+    all items and do not depend on the blocks. Repeated rows are judged each by
+    itself. A column named leaks is replaced.
     """
+    documents = documents.drop("leaks")
     answer = F.col(answer_column) if answer_column else F.lit(None)
     items = benchmark.select(
         F.col(item_column).alias("id"), F.col(question_column).alias("question"), answer.cast("string").alias("answer")
@@ -157,10 +183,14 @@ def with_leaks(
     blocks = (items.agg(F.sum(size)).first()[0] or 0) // (6 * words_per_index) + 1
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema.fields), f"leaks {_LEAKS}"])
     found = documents.withColumn("leaks", F.array().cast(_LEAKS))
+    statistics = Statistics()
+    for row in items.toLocalIterator():
+        words = word_hashes(pa.array([row.question, row.answer], pa.string()), lower=True)
+        statistics.add([np.concatenate([w.copy() for w in words])])
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("id", "question"), F.lit(blocks)) == block).collect()
         if rows:
-            index = ItemIndex([r.id for r in rows], [r.question for r in rows], [r.answer for r in rows])
+            index = ItemIndex([r.id for r in rows], [r.question for r in rows], [r.answer for r in rows], statistics=statistics)
             sent = documents.sparkSession.sparkContext.broadcast(index)
             found = found.mapInArrow(_search(sent, text_column, threshold, overlap), schema)
     return found

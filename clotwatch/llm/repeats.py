@@ -71,8 +71,10 @@ def remove_repeats(documents: DataFrame, window: int = 50, id_column: str = "doc
     and ``_n_removed``. Passages are cut out of the text as it stands, so the
     rest keeps its line breaks and indentation, and a text that loses nothing
     comes back unchanged, a null text as null. Rows without an id rank last;
-    rows with equal ids never repeat each other.
+    rows with equal ids never repeat each other. Columns named like the counts
+    are replaced.
     """
+    documents = documents.drop("_n_words", "_n_removed")
     base = documents.select(
         *[F.col(f"`{c}`") for c in documents.columns if c != text_column],
         id_rank(id_column).alias("_rank"), F.xxhash64(text_column).alias("_text_key"),

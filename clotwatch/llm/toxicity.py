@@ -229,8 +229,10 @@ def _best_limit(ordinary: list[float], toxic: list[float]) -> float:
 def score_documents(documents: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """Every document with its columns and ``toxicity``, a score from 0 to 1 over its whole text.
 
-    Null and empty texts score as texts without toxic words.
+    Null and empty texts score as texts without toxic words, repeated rows each
+    by itself. A column named toxicity is replaced.
     """
+    documents = documents.drop("toxicity")
     fields = documents.schema.fields
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in fields), "toxicity double"])
     return documents.mapInArrow(_scores(documents, model, text_column), schema)
