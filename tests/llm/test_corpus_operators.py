@@ -315,7 +315,7 @@ def test_language_model_sums_to_one_and_matches_counts(spark, order):
         assert r.base_score == pytest.approx(base)
     # After "a", the chances of each known token and of an unseen word make up 1.
     tokens = np.array([*(next(iter(word_hashes(pa.array([w]))))[0] for w in "abcd"), language_model.END])
-    words = language_model._Sorted(model.folder, "words", "word_counts", np.int64, model.words)
+    words = language_model._Sorted(model.folder, "words", "word_counts", model.words)
     ranks = [int(words.find(tokens[i : i + 1])[0][0]) for i in range(len(tokens))]
     chances = language_model._chances(model)
     after = lambda *r: chances(np.array(r), np.array([len(r)]))[-1]
@@ -323,6 +323,65 @@ def test_language_model_sums_to_one_and_matches_counts(spark, order):
     assert sum(after(ranks[3], ranks[0], ranks[1], r) for r in [*ranks, -1]) == pytest.approx(1)
 
 
+def _plain_model(texts: list[str], order: int):
+    """Interpolated modified Kneser-Ney with dictionaries: log10 probability of a text."""
+    padded = lambda t: [*["<s>"] * (order - 1), *t.lower().split(), "</s>"]
+    counts = {order: Counter(tuple(p[i : i + order]) for p in map(padded, texts) for i in range(len(p) - order + 1))}
+    for n in range(order - 1, 0, -1):
+        counts[n] = Counter(g[1:] for g in counts[n + 1])
+    off = {}
+    for n, own in counts.items():
+        few = Counter(own.values())
+        by = language_model.discounts(*(few[i] for i in range(1, 5)))
+        off[n] = lambda c, by=by: by[min(c, 3) - 1] if c else 0
+    after: dict = defaultdict(list)
+    for own in counts.values():
+        for gram, c in own.items():
+            after[gram[:-1], len(gram)].append(c)
+
+    def chance(context: tuple, word: str) -> float:
+        n = len(context) + 1
+        back = chance(context[1:], word) if context else 1 / (len(counts[1]) + 1)
+        held = after.get((context, n))
+        if not held:
+            return back
+        c = counts[n][*context, word]
+        return (c - off[n](c) + sum(map(off[n], held)) * back) / sum(held)
+
+    def score(text: str) -> float:
+        p = padded(text)
+        return sum(math.log10(chance(tuple(p[i - order + 1 : i]), p[i])) for i in range(order - 1, len(p)))
+
+    return score
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_language_model_equals_a_plain_one(spark, order):
+    rng = random.Random(11)
+    train = [" ".join(rng.choices("abcdefghij", range(10, 0, -1), k=rng.randrange(12))) for _ in range(400)]
+    model = language_model.train(spark.createDataFrame([(t,) for t in train], "text string"), order=order)
+    texts = [*train[:40], "a zzz b", "j j j i", "new", ""]
+    plain = _plain_model(train, order)
+    scored = language_model.score_documents(spark.createDataFrame([(t,) for t in texts], "text string"), model)
+    for r in scored.collect():
+        assert r.score == pytest.approx(plain(r.text)), r.text
+
+
+def test_stored_counts_and_keys_come_back_whole(tmp_path):
+    rng = np.random.default_rng(1)
+    counts = rng.choice([0, 1, 2, 254, 255, 256, 10**12], 1000)
+    language_model._SmallCounts.save(str(tmp_path), "c", counts)
+    assert (language_model._SmallCounts(str(tmp_path), "c").all() == counts).all()
+    keys = np.unique(np.append(rng.integers(0, 2**36, 1000, dtype=np.uint64), np.array([0, 2**32, 2**50], dtype=np.uint64)))
+    language_model._HalfKeys.save(str(tmp_path), "k", keys)
+    held = language_model._HalfKeys(str(tmp_path), "k")
+    assert (held.all() == keys).all()
+    asked = np.unique(np.concatenate([keys, keys + np.uint64(1), rng.integers(0, 2**51, 500, dtype=np.uint64)]))
+    assert (held.searchsorted(asked) == np.searchsorted(keys, asked)).all()
+    language_model._HalfKeys.save(str(tmp_path), "none", keys[:0])
+    assert len(language_model._HalfKeys(str(tmp_path), "none").all()) == 0
+
+
 def test_words_further_back_change_a_score(spark):
     documents = spark.createDataFrame([("p x q",), ("r x s",)] * 20, "text string")
     model = language_model.train(documents)
