@@ -40,11 +40,10 @@ def fingerprint(text: Column, chain_words: int = 2, anchors: tuple[str, ...] | l
     return F.when(F.size(hashes) > 0, hashes).otherwise(F.array(F.hash(F.trim(words))))
 
 
-def likeness(a: Column, b: Column, floor: float = 0.1) -> Column:
-    """Jaccard similarity of two fingerprints; 0 where their sizes alone keep it under ``floor``."""
-    small, large = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
+def likeness(a: Column, b: Column) -> Column:
+    """Jaccard similarity of two fingerprints."""
     shared = F.size(F.array_intersect(a, b))
-    return F.when(small < large * floor, 0.0).otherwise(shared / (F.size(a) + F.size(b) - shared))
+    return shared / (F.size(a) + F.size(b) - shared)
 
 
 def as_text(prints: Column) -> Column:

@@ -221,6 +221,29 @@ def test_shards_are_contiguous_and_even(spark, texts):
     assert shards.balanced_shards(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_urls_follow_the_longest_rule(spark):
+    """Against every rule tried in turn, on made-up addresses with odd forms."""
+    rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+    rng = random.Random(7)
+    made = [None, "", "no scheme", "http://", "://NET", "a://b://c.net/x", "http://org?x/fr/", "http://é.org/fr/"]
+    for _ in range(300):
+        host = ".".join(rng.choices(["www", "a", "notexample", "example"], k=rng.randrange(3)) + [rng.choice(["Example.NET", "example.com", "org", "net", "network"])])
+        made.append(f"http://{host}{rng.choice(['/', '', '/en/', '/de/x', '/fr/?q', '/en', '/fr#/', ':80/en/'])}")
+    frame = spark.createDataFrame([(i, u) for i, u in enumerate(made)], "page_id long, url string")
+    found = {r.page_id: r for r in urls.judge_urls(frame, spark.createDataFrame(rules, "host string, path string, verdict string")).collect()}
+    assert len(found) == len(made)
+    for i, url in enumerate(made):
+        _, scheme, rest = (url or "").partition("://")
+        rest = (rest if scheme else "").split("?")[0].split("#")[0]
+        host, slash, path = rest.partition("/")
+        host = "".join(c.lower() if c.isascii() else c for c in host)
+        path = slash + path
+        fits = [r for r in rules if (host == r[0] or host.endswith(f".{r[0]}")) and path.startswith(r[1])]
+        best = max(fits, key=lambda r: len(r[0] + r[1]), default=None)
+        assert (found[i].host, found[i].path, found[i].rule) == (host, path, best and best[0] + best[1]), url
+        assert best is None or found[i].verdict == best[2]
+
+
 def test_fingerprints_follow_content(spark):
     chained = "the cat sat on the mat and the dog saw the bird " * 4
     rows = [(5, chained), (2, chained), (9, None), (7, "the " * 5000), (11, "plain words"), (None, "")]
@@ -235,6 +258,18 @@ def test_fingerprints_follow_content(spark):
     assert found[11].near_next == 0.0
 
 
+def test_likeness_is_true_for_very_unequal_texts(spark):
+    rng = random.Random(1)
+    long = " ".join(f"the {w}" for w in _words(rng, 900, 5000).split())
+    rows = [(1, long), (2, " ".join(long.split()[:24])), (3, long)]
+    found = spotsigs.compare_with_edits(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    for r, after in zip(found, [*found[1:], found[0]], strict=True):
+        for value, other in ((r.near_edited, r.edited_fingerprint), (r.near_next, after.fingerprint)):
+            a, b = set(r.fingerprint.split()), set(other.split())
+            assert value == pytest.approx(len(a & b) / len(a | b))
+    assert 0 < found[0].near_next < 0.1
+
+
 def test_leaks_are_found_and_clean_documents_left(spark):
     rng = random.Random(3)
     items = [(i, _words(rng, rng.randint(12, 40), 5000)) for i in range(60)]
