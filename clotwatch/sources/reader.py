@@ -39,6 +39,10 @@ def live(df: DataFrame, flag: str = "count") -> DataFrame:
     return df.where(F.col(flag) == 1)
 
 
+#: Tables whose columns were checked, by application and path: once is enough for the jobs of a session.
+_CHECKED: set[tuple[str, str]] = set()
+
+
 class Sources:
     """Lazy, typed access to the twelve sources of one location.
 
@@ -49,7 +53,6 @@ class Sources:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
-        self._checked: set[str] = set()
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
@@ -57,8 +60,9 @@ class Sources:
         raise AttributeError(name)
 
     def table(self, name: str) -> DataFrame:
-        df = read_table(self.spark, self.location, name, checked=name in self._checked)
-        self._checked.add(name)
+        key = (self.spark.sparkContext.applicationId, table_path(self.location, name))
+        df = read_table(self.spark, self.location, name, checked=key in _CHECKED)
+        _CHECKED.add(key)
         return df
 
     def patient_rows(self, name: str) -> DataFrame:
