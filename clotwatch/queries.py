@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from clotwatch.config import ScreeningConfig
 from clotwatch.functions.dates import decode_date_key, is_real_key
 from clotwatch.plans import (
-    cohort, demographics, diagnoses, exposure, labs, medications, outcomes, regimen, report, research, staging, visits,
-    vitals,
+    cohort, demographics, diagnoses, exposure, labs, medications, outcomes, regimen, report, research, risk_model, staging,
+    visits, vitals,
 )
 from clotwatch.sources import lookups, sinks, validation
 from clotwatch.sources.reader import Sources, read_table, table_path
@@ -319,6 +319,10 @@ def vte_incidence_by_statin_use(spark, location, config=DEFAULT):
     return _run(research.vte_incidence_by_statin_use, spark, location, config)
 
 
+def site_vte_risk_model(spark, location, config=DEFAULT):
+    return _run(risk_model.site_vte_risk_model, spark, location, config)
+
+
 def anticoagulant_treatment_periods(spark, location, config=DEFAULT):
     return _run(exposure.anticoagulant_treatment_periods, spark, location, config)
 
