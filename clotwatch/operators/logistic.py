@@ -24,7 +24,7 @@ def log_odds(counts: DataFrame, predictors: Sequence[str], outcome: str, weight:
     """
     columns = [*[F.col(c).cast("double").alias(c) for c in predictors], F.col(outcome).cast("double").alias("outcome"),
                F.col(weight).cast("double").alias("weight")]
-    unknown = counts.sparkSession.range(2).select(
+    unknown = counts.sparkSession.range(0, 2, 1, 1).select(
         *[F.lit(0.0).alias(c) for c in predictors], F.col("id").cast("double").alias("outcome"), F.lit(0.5).alias("weight")
     )
     rows = counts.select(*columns).unionByName(unknown)
