@@ -7,9 +7,9 @@ bands than a linked pair may differ in, the pair must agree on a band and meets
 in a join on it (the pigeonhole principle). Bands are planned per size class,
 since linked sets have similar sizes.
 
-Rows that meet form candidate groups. Their sets are compared exactly, group by
-group; large groups are split into blocks that meet pairwise. Pairs already
-connected are not compared again, so links stay fewer than documents.
+Rows that meet form candidate groups, whose sets are then compared exactly.
+Where many sets agree on a band, the tasks that read them tie them together, so
+only a few rows per task go on to meet those of others.
 """
 
 from __future__ import annotations
@@ -24,14 +24,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clotwatch.llm.groups import blocks, links_within_groups
 from clotwatch.llm.tables import LAST_ID, components, id_rank, join_spread, written
 from clotwatch.llm.words import Ranges, mix, signed, word_hashes
 
 _SKETCH_BITS = 2048
 #: Bands on which at most so many sets agree have all their pairs compared.
 _FEW = 6
-_BLOCK_SETS = 2048
 _SEEN = 1_000_000
+#: Band rows that a task gathers before it ties together those that agree.
+_GATHERED = 2_000_000
 
 
 def linked_documents(
@@ -56,7 +58,7 @@ def linked_documents(
             f"id {keyed.schema['id'].dataType.simpleString()}, rank long, text_key long, n long, digest long, sketch binary",
         ), "profiles",
     )
-    bands = keyed.select("text").mapInArrow(lambda it: _bands(it, shingle_words, percent), "band long, digest long")
+    bands = keyed.select("text").mapInArrow(lambda it: _bands(it, shingle_words, percent), "band long, digest long, tie long")
     groups = components(_met(bands, profile, percent))
     links = _links(keyed, profile, groups, shingle_words, percent)
     linked = components(links)
@@ -81,13 +83,13 @@ def _met(bands: DataFrame, profile: DataFrame, percent: int) -> DataFrame:
     agree, each is tied to the first unseen.
     """
     inside = Window.partitionBy("band").orderBy("digest")
-    before = [F.lag("digest", i).over(inside) for i in range(1, _FEW)]
-    first = F.first("digest").over(inside)
-    rows = F.count("*").over(Window.partitionBy("band"))
-    met = bands.select("digest", F.array(*before).alias("before"), first.alias("first"), rows.alias("rows"))
-    met = met.filter("rows > 1")
-    met = met.withColumn("sure", F.col("rows") > _FEW)
-    others = F.when(F.col("sure"), F.array("first")).otherwise(F.col("before"))
+    whole = Window.partitionBy("band")
+    met = bands.select(
+        "digest", "tie", F.array(*[F.lag("digest", i).over(inside) for i in range(1, _FEW)]).alias("before"),
+        F.first("digest").over(inside).alias("first"), F.count("*").over(whole).alias("rows"), F.count("tie").over(whole).alias("ties"),
+    ).filter("rows > 1 or ties > 0")
+    met = met.withColumn("sure", F.expr(f"rows > {_FEW} or ties > 0"))
+    others = F.when(F.col("sure"), F.array("first", "tie")).otherwise(F.col("before"))
     pairs = met.select("digest", "sure", F.explode(others).alias("other")).filter("other != digest")
     pairs = written(
         pairs.groupBy(F.col("digest").alias("a"), F.col("other").alias("b")).agg(F.max("sure").alias("sure")), "met"
@@ -119,34 +121,18 @@ def _links(keyed: DataFrame, profile: DataFrame, groups: DataFrame, shingle_word
         F.min(F.struct("rank", "text_key")).alias("row"), F.max("n").alias("n")
     )
     members = groups.join(holders, groups.node == holders.digest).select("row", "n", "digest", "root")
-    sizes = members.groupBy("root").agg((F.count("*") > _BLOCK_SETS).alias("large"))
+    sizes = members.groupBy("root").agg((blocks() > 1).alias("large"))
     members = join_spread(members, sizes, ["root"], "digest")
-    # Linked sets of a large group lie in the same size class or in neighbouring ones.
-    own = F.floor(F.log("n") / (math.log(100 / percent) + 1e-9)).cast("int")
-    classes = F.when(F.col("large"), F.array(own, own + 1)).otherwise(F.array(F.lit(-1)))
-    members = written(members.withColumn("class", F.explode(classes)), "members")
-    sizes = members.groupBy("root", "class").agg(F.ceil(F.count("*") / _BLOCK_SETS).cast("int").alias("blocks"))
-    members = join_spread(members, sizes, ["root", "class"], "digest").groupBy("row", "digest", "root").agg(
-        F.collect_list(F.struct("class", "blocks")).alias("places")
-    ).select("row.rank", "row.text_key", "digest", "root", "places")
-    texts = keyed.select("rank", "text_key", "text").join(members, ["rank", "text_key"])
-    sets = texts.select("text", "digest", "root", "places").mapInArrow(
-        lambda it: _sets(it, shingle_words),
-        "digest long, root long, places array<struct<class:int,blocks:int>>, shingles binary",
-    )
-    tasks = 4 * int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sets = sets.select("digest", "root", "shingles", F.explode("places").alias("place"))
-    sets = sets.select("digest", "root", "shingles", "place.class", "place.blocks")
-    sets = sets.withColumn("own", F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int"))
-    sets = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    sets = sets.select(
-        # Small groups share tasks; each pair of blocks of a large group is a task of its own.
-        F.when(F.col("class") < 0, F.pmod(F.xxhash64("root"), F.lit(tasks))).otherwise(F.xxhash64("root", "class")).alias("task"),
-        F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "root", "digest", "shingles",
-    )
-    return written(
-        sets.groupBy("task", "low", "high").applyInArrow(lambda t: _compare(t, percent), "a long, b long"), "links"
+    # Large groups are parted by size: linked sets lie in the same size class or in neighbouring ones.
+    own = F.floor(F.log("n") / (math.log(100 / percent) + 1e-9))
+    parted = F.array(*[F.xxhash64("root", own + i) for i in (0, 1)])
+    members = members.withColumn("roots", F.when(F.col("large"), parted).otherwise(F.array("root")))
+    texts = keyed.select("rank", "text_key", "text").join(members.select("row.*", "digest", "roots"), ["rank", "text_key"])
+    sets = texts.select("text", "digest", "roots").mapInArrow(
+        lambda it: _sets(it, shingle_words), "digest long, roots array<long>, n long, mark binary, shingles binary"
     )
+    sets = written(sets.select(F.explode("roots").alias("root"), "digest", "n", "mark", "shingles"), "sets")
+    return links_within_groups(sets, percent, lambda *group: _near_one(*group, percent))
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
@@ -235,8 +221,8 @@ def band_keys(found: np.ndarray, classes: _Classes) -> np.ndarray:
 
 def _bands(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
     classes, seen = _Classes(percent), set()
+    keys, digests, gathered = [], [], 0
     for batch in batches:
-        keys, digests, lengths = [], [], []
         for words in word_hashes(batch.column("text"), lower=True):
             found = shingles(words, size)
             if not len(found) or (digest := _digest(found)) in seen:
@@ -244,59 +230,55 @@ def _bands(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterat
             if len(seen) < _SEEN:
                 seen.add(digest)
             keys.append(band_keys(found, classes))
-            digests.append(digest)
-            lengths.append(len(keys[-1]))
-        if keys:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(signed(np.concatenate(keys))), pa.array(np.repeat(np.array(digests, dtype=np.int64), lengths))],
-                names=["band", "digest"],
-            )
+            digests.append(np.full(len(keys[-1]), digest))
+            gathered += len(keys[-1])
+            if gathered > _GATHERED:
+                yield _tied(np.concatenate(keys), np.concatenate(digests))
+                keys, digests, gathered = [], [], 0
+    if gathered:
+        yield _tied(np.concatenate(keys), np.concatenate(digests))
+
+
+def _tied(keys: np.ndarray, digests: np.ndarray) -> pa.RecordBatch:
+    """Rows of bands and sets, but one row only for a band on which many sets agree.
+
+    That row's ``tie`` is its own set, which marks the band as crowded. The
+    other sets are tied to it by rows with a band of their own.
+    """
+    order = np.argsort(keys)
+    keys, digests = keys[order], digests[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    counts = np.diff(np.append(starts, len(keys)))
+    crowded = np.repeat(counts > _FEW, counts)
+    first = np.repeat(digests[starts], counts)
+    kept = ~crowded
+    kept[starts] = True
+    others = np.unique(np.stack([digests[~kept], first[~kept]]), axis=1)
+    band = np.concatenate([keys[kept], mix(mix(others[0].view(np.uint64)) ^ others[1].view(np.uint64))])
+    tie = np.concatenate([first[kept], others[1]])
+    ordinary = np.append(~crowded[kept], np.zeros(others.shape[1], dtype=bool))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(signed(band)), pa.array(np.concatenate([digests[kept], others[0]])), pa.array(tie, mask=ordinary)],
+        names=["band", "digest", "tie"],
+    )
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [shingles(w, size).tobytes() for w in word_hashes(batch.column("text"), lower=True)]
+        found = [shingles(w, size) for w in word_hashes(batch.column("text"), lower=True)]
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns[1:], pa.array(found, pa.binary())], names=["digest", "root", "places", "shingles"]
+            [
+                *batch.columns[1:], pa.array(map(len, found), pa.int64()),
+                pa.array([_parity_bits(f).tobytes() for f in found], pa.binary()), pa.array([f.tobytes() for f in found], pa.binary()),
+            ], names=["digest", "roots", "n", "mark", "shingles"],
         )
 
 
-def _compare(table: pa.Table, percent: int) -> pa.Table:
-    """Links of the groups in one task: a spanning forest of all pairs that are similar enough."""
-    rows: dict[int, dict[int, tuple[int, np.ndarray]]] = {}
-    columns = (table.column(c).to_pylist() for c in ("root", "digest", "own", "shingles"))
-    for root, digest, own, found in zip(*columns, strict=True):
-        rows.setdefault(root, {})[digest] = own, np.frombuffer(found, dtype=np.uint64)
-    cross = table.column("low")[0].as_py() != table.column("high")[0].as_py()
-    links: list[tuple[int, int]] = []
-    for members in rows.values():
-        links += _forest(members, percent, cross)
-    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
-
-
-def _forest(members: dict[int, tuple[int, np.ndarray]], percent: int, cross: bool) -> list[tuple[int, int]]:
-    digests = list(members)
-    own = np.array([members[d][0] for d in digests])
-    sets = [members[d][1] for d in digests]
-    sizes = np.array([len(s) for s in sets])
-    sketches = np.stack([_parity_bits(s) for s in sets])
-    parent = np.arange(len(digests))
-    links = []
-    for i in range(len(digests) - 1):
-        rest = slice(i + 1, None)
-        differ = np.bitwise_count(sketches[rest] ^ sketches[i]).sum(axis=1)
-        near = differ * (100 + percent) <= (sizes[rest] + sizes[i]) * (100 - percent)
-        near &= parent[rest] != parent[i]
-        if cross:
-            near &= own[rest] != own[i]
-        for j in (np.flatnonzero(near) + i + 1).tolist():
-            if parent[j] == parent[i]:
-                continue
-            shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
-                links.append((digests[i], digests[j]))
-                parent[parent == parent[j]] = parent[i]
-    return links
+def _near_one(marks: np.ndarray, sizes: np.ndarray, one: int, rows: np.ndarray, percent: int) -> np.ndarray:
+    """Those ``rows`` whose sketches differ from that of ``one`` in no more bits than linked sets may."""
+    sketches = marks.view(np.uint64)
+    differ = np.bitwise_count(sketches[rows] ^ sketches[one]).sum(axis=1, dtype=np.int64)
+    return rows[differ * (100 + percent) <= (sizes[rows] + sizes[one]) * (100 - percent)]
 
 
 def _parity_bits(found: np.ndarray) -> np.ndarray:

@@ -7,9 +7,8 @@ A pair's places are compared batch by batch. It is dropped as soon as, after the
 agreements seen so far, the chance that the sets are alike enough is below the
 chosen miss probability. What survives is decided on the full shingle sets.
 
-Bands on which many agree are not paired out. Such candidates form groups; in
-a large one every set meets a few others first, and only those that stay apart
-from the group's bulk meet all the rest, block by block.
+Bands on which many agree are not paired out: their sets form groups that are
+compared as such.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clotwatch.llm.groups import MEMBER, links_within_groups
 from clotwatch.llm.jaccard import shingles
 from clotwatch.llm.tables import LAST_ID, components, id_rank, join_spread, written
 from clotwatch.llm.words import Ranges, mix, signed, word_hashes
@@ -30,18 +30,11 @@ PLACES = 128
 _BATCH = 32
 #: Bands on which at most so many sets agree have all their pairs compared.
 _FEW = 6
-#: Shingles that sets compared in one task hold together; each set counts some more for its signature.
-_BLOCK_SHINGLES = 2_000_000
-_SET_COST = 1000
-#: Sets of a large group that all others meet first.
-_MET_FIRST = 3
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 2**63, PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = _random.integers(0, 2**63, PLACES, dtype=np.uint64)
 
-_MEMBER = "root long, digest long, n long, signature binary, shingles binary"
-
 
 def near_duplicates(
     documents: DataFrame, shingle_words: int = 5, percent: int = 80, miss: float = 1e-6,
@@ -79,10 +72,11 @@ def near_duplicates(
     members = groups.withColumnRenamed("node", "digest").join(sets.select("digest", "n", "signature", "row.*"), "digest")
     members = keyed.select("rank", "text_key", "text").join(members, ["rank", "text_key"])
     members = written(
-        members.select("root", "digest", "n", "signature", "text").mapInArrow(lambda it: _sets(it, shingle_words), _MEMBER),
+        members.select("root", "digest", "n", "signature", "text").mapInArrow(lambda it: _sets(it, shingle_words), MEMBER),
         "members",
     )
-    linked = components(_links(members, percent, miss))
+    least = least_matches(percent, miss)
+    linked = components(links_within_groups(members, percent, lambda *group: _near(*group, least)))
 
     found = sets.join(linked, sets.digest == linked.node, "left").filter("copies > 1 or root is not null")
     found = written(found.select("digest", "own", F.coalesce("root", "digest").alias("root")), "linked")
@@ -152,7 +146,7 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
     for batch in batches:
         found = [shingles(w, size).tobytes() for w in word_hashes(batch.column("text"), lower=True)]
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:4], pa.array(found, pa.binary())], names=["root", "digest", "n", "signature", "shingles"]
+            [*batch.columns[:4], pa.array(found, pa.binary())], names=["root", "digest", "n", "mark", "shingles"]
         )
 
 
@@ -215,99 +209,6 @@ def _passed(a: np.ndarray, b: np.ndarray, rows: np.ndarray, least: list[int]) ->
     return rows
 
 
-def _links(members: DataFrame, percent: int, miss: float) -> DataFrame:
-    """Enough links (a, b) to connect every component of each candidate group."""
-    least = least_matches(percent, miss)
-    cost = F.sum(F.col("n") + _SET_COST)
-    groups = written(
-        members.groupBy("root").agg(
-            F.ceil(cost / _BLOCK_SHINGLES).cast("int").alias("blocks"),
-            F.array(*[F.min_by("digest", F.xxhash64("digest", F.lit(i))) for i in range(_MET_FIRST)]).alias("firsts"),
-        ), "groups",
-    )
-    small = members.join(groups.filter("blocks = 1").select("root"), "root", "left_semi")
-    small = small.repartition("root").sortWithinPartitions("root").mapInArrow(
-        lambda it: _within_groups(it, percent, least), "root long, a long, b long"
-    )
-
-    large = written(join_spread(members, groups.filter("blocks > 1"), ["root"], "digest"), "large_groups")
-    large = large.withColumn("block", F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int"))
-    asked = large.filter(F.array_contains("firsts", F.col("digest")))
-    found = written(_asked_of_all(large, asked.withColumn("part", F.lit(0)), percent, least), "first_links")
-    # The bulk: all sets linked to that one of the first which has most links.
-    links = found.groupBy("root", "a").agg(F.count("*").alias("links"))
-    centre = links.groupBy("root").agg(F.max_by("a", F.struct("links", "a")).alias("centre"))
-    bulk = found.join(centre, (found.root == centre.root) & (found.a == centre.centre)).select(F.col("b").alias("digest"))
-    bulk = bulk.unionByName(centre.select(F.col("centre").alias("digest"))).distinct().withColumn("tied", F.lit(True))
-    marked = written(large.join(bulk, "digest", "left").fillna(False, ["tied"]), "marked")
-    rest = marked.filter("not tied")
-    parts = rest.groupBy("root").agg(F.ceil(cost / _BLOCK_SHINGLES).cast("int").alias("parts"))
-    rest = join_spread(rest, parts, ["root"], "digest")
-    rest = rest.withColumn("part", F.pmod(F.xxhash64("digest", F.lit("part")), F.col("parts")).cast("int"))
-    more = _asked_of_all(join_spread(marked, parts, ["root"], "digest"), rest.drop("parts"), percent, least)
-    return written(small.unionByName(found).unionByName(more).select("a", "b"), "links")
-
-
-def _asked_of_all(members: DataFrame, asked: DataFrame, percent: int, least: list[int]) -> DataFrame:
-    """Links between the ``asked`` sets, in parts, and all members of their groups, in blocks."""
-    columns = ["root", "digest", "n", "signature", "shingles"]
-    parts = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)) if "parts" in members.columns else F.lit(0)
-    tied = F.col("tied") if "tied" in members.columns else F.lit(False)
-    own = members.select(*columns, "block", parts.alias("part"), F.lit(False).alias("asks"), tied.alias("tied"))
-    asked = asked.select(
-        *columns, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "part", F.lit(True).alias("asks"),
-        F.lit(False).alias("tied"),
-    )
-    return own.unionByName(asked).groupBy("root", "block", "part").applyInArrow(
-        lambda t: _compare(t, percent, least), "root long, a long, b long"
-    )
-
-
-def _within_groups(batches: Iterator[pa.RecordBatch], percent: int, least: list[int]) -> Iterator[pa.RecordBatch]:
-    """Links of whole groups, whose rows follow each other."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        roots = batch.column("root").to_numpy()
-        edges = [0, *(np.flatnonzero(roots[1:] != roots[:-1]) + 1).tolist(), len(roots)]
-        for start, stop in zip(edges[:-1], edges[1:], strict=True):
-            if start == stop:
-                continue
-            if held and held[-1].column("root")[0].as_py() != roots[start]:
-                yield from _compare(pa.Table.from_batches(held), percent, least).to_batches()
-                held = []
-            held.append(batch.slice(start, stop - start))
-    if held:
-        yield from _compare(pa.Table.from_batches(held), percent, least).to_batches()
-
-
-def _compare(group: pa.Table, percent: int, least: list[int]) -> pa.Table:
-    """Links from the sets that ask, or from all, to others; none between sets already connected here."""
-    marks = _matrix(group["signature"])
-    sizes = group["n"].to_numpy()
-    sets = [np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()]
-    digests = group["digest"].to_pylist()
-    parent = np.arange(len(digests))
-    if "asks" in group.column_names:
-        asks = group["asks"].to_numpy()
-        asking, others = np.flatnonzero(asks), np.flatnonzero(~asks)
-        parent[group["tied"].to_numpy()] = len(digests)
-        same = {d: i for i, d in enumerate(digests) if not asks[i]}
-        for i in asking:  # a set that also lies in this block is one set
-            if (twin := same.get(digests[i])) is not None:
-                parent[i] = parent[twin]
-    else:
-        asking, others = np.arange(len(digests)), None
-    links = []
-    for i in asking:
-        rest = np.arange(i + 1, len(digests)) if others is None else others
-        fits = (parent[rest] != parent[i]) & (100 * sizes[rest] >= percent * sizes[i]) & (100 * sizes[i] >= percent * sizes[rest])
-        for j in _passed(marks, marks[i : i + 1], rest[fits], least):
-            if parent[j] == parent[i]:
-                continue
-            shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
-                links.append((digests[i], digests[j]))
-                parent[parent == parent[j]] = parent[i]
-    root = group["root"][0].as_py()
-    a, b = zip(*links, strict=True) if links else ((), ())
-    return pa.table({"root": pa.array([root] * len(links), pa.int64()), "a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+def _near(marks: np.ndarray, sizes: np.ndarray, one: int, rows: np.ndarray, least: list[int]) -> np.ndarray:
+    marks = marks.view(np.uint16)
+    return _passed(marks, marks[one : one + 1], rows, least)

@@ -1,12 +1,13 @@
-"""MinHash groups against all pairs, on invented texts."""
+"""Groups of near copies, by MinHash and by parity sketches, against all pairs, on invented texts."""
 
 from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
-from clotwatch.llm import minhash
+from clotwatch.llm import groups, jaccard, minhash
 
 SCHEMA = "doc_id long, text string, digest string, n long"
 
@@ -61,12 +62,29 @@ def _expected(rows: list[tuple], size: int, percent: int) -> list[tuple]:
 
 @pytest.mark.parametrize(("size", "percent", "block"), [(3, 85, 2_000_000), (5, 80, 30_000)])
 def test_groups_equal_all_pairs(spark, monkeypatch, rows, size, percent, block):
-    monkeypatch.setattr(minhash, "_BLOCK_SHINGLES", block)  # small blocks, so that groups are split
+    monkeypatch.setattr(groups, "_BLOCK_SHINGLES", block)  # small blocks, so that groups are split
     found = minhash.near_duplicates(spark.createDataFrame(rows, SCHEMA), size, percent).collect()
     ranked = [tuple(2**63 - 1 if v is None else v for v in r) for r in found]
     assert sorted(ranked) == _expected(rows, size, percent)
 
 
+@pytest.mark.parametrize(("size", "percent", "block"), [(4, 85, 2_000_000), (5, 80, 30_000)])
+def test_parity_sketch_groups_equal_all_pairs(spark, monkeypatch, rows, size, percent, block):
+    monkeypatch.setattr(groups, "_BLOCK_SHINGLES", block)
+    found = jaccard.linked_documents(spark.createDataFrame(rows, SCHEMA), size, percent).collect()
+    ranked = [tuple(2**63 - 1 if v is None else v for v in r) for r in found]
+    assert sorted(ranked) == [r[:3] for r in _expected(rows, size, percent)]
+
+
+def test_sets_that_agree_on_a_crowded_band_stay_connected():
+    keys = np.array([5] * 9 + [7] * 2, dtype=np.uint64)
+    found = jaccard._tied(keys, np.array([*range(9), 1, 20])).to_pylist()
+    assert sorted(r["digest"] for r in found if r["tie"] is None) == [1, 20]
+    crowded = [r for r in found if r["band"] == 5]
+    assert [r["tie"] for r in crowded] == [crowded[0]["digest"]]
+    assert {r["digest"] for r in found if r["tie"] == crowded[0]["digest"]} == set(range(9))
+
+
 def test_no_documents_no_groups(spark):
     assert minhash.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
