@@ -246,20 +246,20 @@ def _tied(keys: np.ndarray, digests: np.ndarray) -> pa.RecordBatch:
     other sets are tied to it by rows with a band of their own.
     """
     order = np.argsort(keys)
-    keys, digests = keys[order], digests[order]
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    ranked = keys[order]
+    starts = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
     counts = np.diff(np.append(starts, len(keys)))
-    crowded = np.repeat(counts > _FEW, counts)
-    first = np.repeat(digests[starts], counts)
-    kept = ~crowded
-    kept[starts] = True
-    others = np.unique(np.stack([digests[~kept], first[~kept]]), axis=1)
-    band = np.concatenate([keys[kept], mix(mix(others[0].view(np.uint64)) ^ others[1].view(np.uint64))])
-    tie = np.concatenate([first[kept], others[1]])
-    ordinary = np.append(~crowded[kept], np.zeros(others.shape[1], dtype=bool))
+    many = counts > _FEW
+    places, firsts = order[np.repeat(many, counts)], np.repeat(order[starts[many]], counts[many])
+    kept, crowded = np.ones(len(keys), dtype=bool), np.zeros(len(keys), dtype=bool)
+    kept[places] = False
+    kept[firsts] = crowded[firsts] = True
+    tied, first = np.unique(np.stack([digests[places], digests[firsts]])[:, places != firsts], axis=1)
+    band = np.concatenate([keys[kept], mix(mix(tied.view(np.uint64)) ^ first.view(np.uint64))])
+    digest, tie = np.concatenate([digests[kept], tied]), np.concatenate([digests[kept], first])
+    ordinary = np.append(~crowded[kept], np.zeros(len(tied), dtype=bool))
     return pa.RecordBatch.from_arrays(
-        [pa.array(signed(band)), pa.array(np.concatenate([digests[kept], others[0]])), pa.array(tie, mask=ordinary)],
-        names=["band", "digest", "tie"],
+        [pa.array(signed(band)), pa.array(digest), pa.array(tie, mask=ordinary)], names=["band", "digest", "tie"]
     )
 
 
