@@ -113,6 +113,28 @@ def test_barely_linked_sets_share_a_band_key(percent):
     assert pairs > 300
 
 
+@pytest.mark.parametrize("percent", [50, 80, 85, 95])
+def test_barely_linked_sets_share_several_band_keys_in_any_order(percent):
+    rng = np.random.default_rng(percent)
+    classes = jaccard._Classes(percent, rng.integers(0, 50, 1 << jaccard._COUNT_BITS).astype(np.uint16))
+    for size in [*range(1, 12), *rng.integers(12, 900, 300).tolist()]:
+        for other in {size, size + 1, classes.partner(size)}:
+            shared = -(-percent * (size + other) // (100 + percent))
+            if shared > size or shared == other:
+                continue
+            pool = rng.integers(0, 1 << 64, size + other - shared, dtype=np.uint64)
+            a, b = np.sort(pool[:size]), np.sort(np.concatenate([pool[:shared], pool[size:]]))
+            assert len(np.intersect1d(jaccard.band_keys(a, classes), jaccard.band_keys(b, classes))) >= jaccard._SHARED
+
+
+def test_a_phrase_in_all_texts_gives_them_no_common_band_key(spark):
+    rng, phrase = np.random.default_rng(3), " ".join(f"same{i}" for i in range(12))
+    texts = [" ".join([*(f"w{i}" for i in rng.integers(0, 10**9, 60)), phrase]) for _ in range(40)]
+    classes = jaccard._Classes(80, jaccard._commonness(spark.createDataFrame([(t,) for t in texts], "text string"), 5))
+    keys = [jaccard.band_keys(jaccard.shingles(w, 5), classes) for w in word_hashes(pa.array(texts), lower=True)]
+    assert len(np.unique(np.concatenate(keys))) == sum(map(len, keys)) > 0
+
+
 def test_rows_without_ids_have_no_component_of_their_own(spark):
     rows = spark.createDataFrame([(None, "a b c d e f"), (None, None), (4, "x y")], "doc_id long, text string")
     assert {(r.doc_id, r.component_id) for r in jaccard.linked_documents(rows).collect()} == {(None, None), (4, 4)}
