@@ -292,6 +292,12 @@ def test_lab_unit_review_matches_brute_force(spark, data_dir, scale):
         assert below <= 0.5 * n + 1 and at_most >= 0.5 * n - 1, key
 
 
+def test_lab_unit_review_keeps_one_sketch_per_unit_not_per_patient(spark, location):
+    plan = queries.lab_unit_review(spark, location)._jdf.queryExecution().executedPlan().toString()
+    sketches = [line for line in plan.splitlines() if "percentile_approx(" in line and "keys=[" in line]
+    assert sketches and not any("patient_durable_key" in line.split("keys=[")[1].split("]")[0] for line in sketches)
+
+
 def test_patient_scoped_sources_keep_only_listed_patients(spark, location):
     src = Sources(spark, location)
     keep = spark.createDataFrame([(900000000001,), (None,), (900000000001,)], "patient_durable_key bigint")
