@@ -14,23 +14,26 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clotwatch.llm.tables import written
+from clotwatch.llm.words import mix
 
 ORDER = 6
 _DISCOUNT = 0.75
 #: Weight of the shared counts in letters, so that a class must see a rare context often to differ from the other.
 _STRENGTH = 10
 _CACHED = 100_000
+_WORDS_AT_ONCE = 100_000
+_BASE = np.uint64(0x9E3779B97F4A7C55)
 #: Where the curves of whole texts and of runs lie if no documents are left to place them.
 _DEFAULT_MIDDLES = (1.0, 3.0)
 _SLOPES = (80.0, 8.0)
@@ -42,21 +45,6 @@ def letter_grams(word: str) -> list[str]:
     return [s[max(0, i - ORDER + 1) : i + 1] for i in range(1, len(s))]
 
 
-class Remembered(dict):
-    """A dictionary that computes a missing value once."""
-
-    def __init__(self, compute: Callable[[str], float]):
-        super().__init__()
-        self._compute = compute
-
-    def __missing__(self, key: str) -> float:
-        found = self[key] = self._compute(key)
-        return found
-
-    def __reduce__(self):
-        return Remembered, (self._compute,)
-
-
 class LetterModels:
     """Log-likelihood ratios of words under the toxic and the ordinary model.
 
@@ -85,24 +73,40 @@ class LetterModels:
         self._seen = _Table({g: ratio(n, contexts[g[:-1]], shared.chance(g[1:])) for g, n in counts.items()})
         # For a letter that neither class has seen after a context, the shared chance cancels out.
         self._unseen = _Table({c: ratio((0, 0), n, 1.0) for c, n in contexts.items()})
-        self._grams = Remembered(self._gram_ratio)
-        self._words = Remembered(self._word_ratio)
-
-    def _gram_ratio(self, gram: str) -> float:
-        found = self._seen.get(gram)
-        return found if found is not None else self._unseen.get(gram[:-1]) or 0.0
+        self._words: dict[str, float] = {}
+
+    def evidence(self, texts: pa.Array) -> np.ndarray:
+        """Per text, the mean log P(word | toxic) - log P(word | ordinary) of all words, and that of the most toxic run; 0 without words."""
+        found = np.zeros((len(texts), 2))
+        held: list[list[str]] = []
+        count = 0
+        for row, text in enumerate(texts, 1):
+            held.append((text.as_py() or "").lower().split())
+            count += len(held[-1])
+            if count >= _WORDS_AT_ONCE or row == len(texts):
+                self._learn(held)
+                for at, words in enumerate(held, row - len(held)):
+                    if words:
+                        ratios = np.fromiter(map(self._words.__getitem__, words), dtype=float, count=len(words))
+                        found[at] = ratios.mean(), most_toxic_run(ratios)
+                held, count = [], 0
+        return found
 
-    def evidence(self, text: str) -> tuple[float, float]:
-        """The mean log P(word | toxic) - log P(word | ordinary) of all words, and that of the most toxic run; 0 without words."""
+    def _learn(self, texts: list[list[str]]) -> None:
+        """Work out the ratios of all words of the texts that are not known yet."""
         if len(self._words) > _CACHED:
             self._words.clear()
-        if len(self._grams) > _CACHED:
-            self._grams.clear()
-        ratios = np.fromiter(map(self._words.__getitem__, text.lower().split()), dtype=float)
-        return (float(ratios.mean()), most_toxic_run(ratios)) if len(ratios) else (0.0, 0.0)
+        for words in batched(set().union(*texts).difference(self._words), _WORDS_AT_ONCE):
+            self._words.update(zip(words, self._word_ratios(words).tolist(), strict=True))
 
-    def _word_ratio(self, word: str) -> float:
-        return sum(map(self._grams.__getitem__, letter_grams(word)))
+    def _word_ratios(self, words: Sequence[str]) -> np.ndarray:
+        letters, place = _spelt([f"\x02{w}\x03" for w in words])
+        ratios = self._seen.get(_hashes(letters, place, ORDER))
+        new = np.flatnonzero(np.isnan(ratios) & (place > 0))
+        ratios[new] = self._unseen.get(_hashes(letters, place, ORDER - 1)[new - 1])
+        starts = np.flatnonzero(place == 0)
+        ratios[starts] = 0
+        return np.add.reduceat(np.nan_to_num(ratios), starts)
 
 
 class _SharedCounts:
@@ -133,22 +137,39 @@ class _SharedCounts:
 
 
 class _Table:
-    """Numbers by text, as sorted arrays of hashes and values."""
+    """Numbers by letter gram, as sorted arrays of hashes and values."""
 
     def __init__(self, values: dict[str, float]):
-        keys = np.fromiter(map(_hash, values), dtype=np.uint64, count=len(values))
+        letters, place = _spelt(values)
+        keys = _hashes(letters, place, ORDER)[np.append(place[1:] == 0, True)[: len(place)]]
         order = np.argsort(keys)
         self._keys = keys[order]
         self._values = np.fromiter(values.values(), dtype=float, count=len(values))[order]
 
-    def get(self, text: str) -> float | None:
-        key = np.uint64(_hash(text))
-        at = int(self._keys.searchsorted(key))
-        return float(self._values[at]) if at < len(self._keys) and self._keys[at] == key else None
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        """The numbers of the grams with these hashes, NaN for those without one."""
+        if not len(self._keys):
+            return np.full(len(keys), np.nan)
+        at = np.minimum(self._keys.searchsorted(keys), len(self._keys) - 1)
+        return np.where(self._keys[at] == keys, self._values[at], np.nan)
+
+
+def _spelt(words: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all words, none of them empty, and each one's place in its word."""
+    words = list(words)
+    letters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+    return letters, np.arange(len(letters)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
-def _hash(text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass"))
+def _hashes(letters: np.ndarray, place: np.ndarray, most: int) -> np.ndarray:
+    """For each letter, a hash of it and those before it in its word, ``most`` letters in all."""
+    values = letters.astype(np.uint64) + np.uint64(1)
+    found = values.copy()
+    for back in range(1, most):
+        values = values[:-1] * _BASE
+        found[back:] += values * (place[back:] >= back)
+    return mix(found)
 
 
 def most_toxic_run(ratios: np.ndarray) -> float:
@@ -261,7 +282,7 @@ def _evidence(frame: DataFrame, models: LetterModels):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = sent.value
         for batch in batches:
-            found = np.array([models.evidence(t.as_py() or "") for t in batch.column(0)], dtype=float).reshape(-1, 2)
+            found = models.evidence(batch.column(0))
             yield pa.RecordBatch.from_arrays([batch.column(1), *map(pa.array, found.T.copy())], names=["toxic", "whole", "run"])
 
     return run
@@ -274,8 +295,7 @@ def _scores(frame: DataFrame, model: ToxicityModel, text_column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = sent.value
         for batch in batches:
-            texts = batch.column(batch.schema.names.index(text_column))
-            found = np.array([models.evidence(t.as_py() or "") for t in texts], dtype=float).reshape(-1, 2)
+            found = models.evidence(batch.column(batch.schema.names.index(text_column)))
             above = ((found - middles) * _SLOPES).max(axis=1)
             scores = 1 / (1 + np.exp(np.clip(-above, -500, 500)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*batch.schema.names, "toxicity"])

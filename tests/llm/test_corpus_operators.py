@@ -349,6 +349,20 @@ def test_toxicity_spread_over_many_words_is_found(spark):
     assert all((r.toxicity >= 0.3) == bool(r.toxic) for r in scored)
 
 
+def test_new_words_are_weighed_together_and_by_their_letters():
+    """The words are invented."""
+    grams = {g: (0, 90) if w == "zamor" else (90, 0) for w in ("zamor", "lorum", "üz") for g in toxicity.letter_grams(w)}
+    models = toxicity.LetterModels(grams)
+    calls, weigh = [], models._word_ratios
+    models._word_ratios = lambda words: calls.append(words) or weigh(words)
+    texts = ["zamor", "lorum", "üz", "zamor lorum üz", "", None, "lorum"]
+    found = models.evidence(pa.array(texts))[:, 0]
+    assert len(calls) == 1 and sorted(calls[0]) == ["lorum", "zamor", "üz"]
+    assert found[0] > 0 > found[1] == found[6] and found[3] == pytest.approx(found[:3].mean()) and not found[4:6].any()
+    inflected = models.evidence(pa.array(["zamoris", "loruma"]))[:, 0]
+    assert inflected[0] > 0 > inflected[1]
+
+
 def test_most_toxic_run_is_the_best_of_all_runs():
     rng = np.random.default_rng(3)
     for n in (1, 2, 7, 60):
