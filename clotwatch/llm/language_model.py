@@ -6,13 +6,14 @@ word's rank, so all arrays are sorted and a lookup is a binary search. Every tas
 own pairs first and ships them sorted, as differences; each part of the key
 space is merged by one task and written to the shared folder. Workers map these
 files into memory, so the system keeps one copy of what is used per machine and
-the model may be larger than a worker's memory.
+the model may be larger than a worker's memory. What a task holds besides does
+not grow with its input: it ships its counts whenever they are many.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -26,6 +27,10 @@ from clotwatch.sources.sinks import shared_dir
 #: The token after a text's last word. Before its first word stands the rank after the last word's.
 END = mix(np.array([0x656E64], dtype=np.uint64))[0]
 _TOKENS_AT_ONCE = 500_000
+#: A task ships its counts once it holds so many keys.
+_KEYS_AT_ONCE = 500_000
+#: A part of the longer grams is merged in one task, so a large corpus gets more parts.
+_TOKENS_PER_PART = 4_000_000
 _PACKED = "part int, keys binary, counts binary"
 _WRITTEN = "part int, first long, size long, total long, ones long, twos long, threes long, fours long"
 _FEW = ("ones", "twos", "threes", "fours")
@@ -94,6 +99,7 @@ def train(documents: DataFrame, text_column: str = "text", order: int = 3) -> Mo
     model = Model(folder, words, vocabulary, tokens)
     if not tokens:
         return model
+    parts = max(parts, tokens // _TOKENS_PER_PART)
 
     for length in range(2, order + 1):
         found = texts.mapInArrow(lambda it: _pack_grams(it, model, before, parts), _PACKED)
@@ -190,24 +196,22 @@ def _spread(span: int, parts: int) -> np.ndarray:
     return np.array([span * i // parts for i in range(parts)], dtype=np.uint64)
 
 
-class _Counts:
-    """Counts of a task, merged whenever as many new ones as old ones have come in."""
-
-    def __init__(self):
-        self.keys, self.counts, self._new = [], [], 0
-
-    def add(self, keys: np.ndarray) -> None:
-        found = np.unique(keys, return_counts=True)
-        self.keys.append(found[0])
-        self.counts.append(found[1])
-        self._new += len(found[0])
-        if self._new > max(1_000_000, len(self.keys[0])):
-            self.merge()
-
-    def merge(self) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = _merge(self.keys, self.counts)
-        self.keys, self.counts, self._new = [keys], [counts], 0
-        return keys, counts
+def _counted(blocks: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The blocks' sorted distinct keys with their counts, handed on whenever many are held, so a key may come again."""
+    keys, counts, new = [], [], 0
+    for block in blocks:
+        found = np.unique(block, return_counts=True)
+        keys.append(found[0])
+        counts.append(found[1])
+        new += len(found[0])
+        if new >= _KEYS_AT_ONCE:
+            merged = _merge(keys, counts)
+            keys, counts, new = [merged[0]], [merged[1]], 0
+            if len(merged[0]) >= _KEYS_AT_ONCE:
+                keys, counts = [], []
+                yield merged
+    if keys:
+        yield _merge(keys, counts)
 
 
 def _packed(keys: np.ndarray, counts: np.ndarray, part: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -223,11 +227,8 @@ def _packed(keys: np.ndarray, counts: np.ndarray, part: np.ndarray) -> Iterator[
 
 
 def _pack_words(batches: Iterator[pa.RecordBatch], spread: np.ndarray) -> Iterator[pa.RecordBatch]:
-    seen = _Counts()
-    for _, tokens, _ in _token_blocks(batches, "text"):
-        seen.add(tokens)
-    keys, counts = seen.merge()
-    yield from _packed(keys, counts, np.searchsorted(spread, keys, "right") - 1)
+    for keys, counts in _counted(tokens for _, tokens, _ in _token_blocks(batches, "text")):
+        yield from _packed(keys, counts, np.searchsorted(spread, keys, "right") - 1)
 
 
 def _save(folder: str, name: str, values: np.ndarray) -> None:
@@ -316,15 +317,15 @@ class _HalfKeys:
         return self[np.arange(len(self._low))]
 
     def searchsorted(self, keys: np.ndarray) -> np.ndarray:
-        """Where each of the sorted ``keys`` would stand."""
-        high = keys >> np.uint64(32)
+        """Where each of the ``keys`` would stand: all are halved in on at once, among those with the same upper bits."""
+        high, low = keys >> np.uint64(32), keys.astype(np.uint32)
         found = self._starts[np.searchsorted(self._high, high)]
-        edges = [0, *(np.flatnonzero(high[1:] != high[:-1]) + 1).tolist(), len(keys)]
-        for a, b in zip(edges[:-1], edges[1:], strict=True):
-            at = int(np.searchsorted(self._high, high[a])) if b > a else len(self._high)
-            if at < len(self._high) and self._high[at] == high[a]:
-                start, stop = self._starts[at], self._starts[at + 1]
-                found[a:b] = start + np.searchsorted(self._low[start:stop], keys[a:b].astype(np.uint32))
+        stop = self._starts[np.searchsorted(self._high, high, "right")]
+        for _ in range(int((stop - found).max(initial=0)).bit_length()):
+            middle = (found + stop) >> 1
+            # Where the search has ended, the middle is its result, which may lie behind the last key.
+            after = (self._low[np.minimum(middle, len(self._low) - 1)] < low) & (found < stop)
+            found, stop = np.where(after, middle + 1, found), np.where(after, stop, middle)
         return found
 
 
@@ -411,27 +412,29 @@ def _pack_grams(batches: Iterator[pa.RecordBatch], model: Model, before: dict[in
     words = _Sorted(model.folder, "words", "word_counts", model.words)
     sums = _Sorted(model.folder, "words", "word_sums", model.words).values
     grams = _sorted_grams(model)
-    seen, size = _Counts(), np.uint64(model.vocabulary)
-    for _, tokens, lengths in _token_blocks(batches, "text"):
-        last = rank = _find(words, tokens)[0]
-        for length, array in enumerate(grams, 1):
-            rank = _find(array, _keys(_before(rank, lengths, model.size(length)), last, model.vocabulary))[0]
-        seen.add(_keys(_before(rank, lengths, model.size(len(grams) + 1)), last, model.vocabulary))
-    keys, counts = seen.merge()
-    if not len(keys):
-        return
-    first, second = (keys // size).astype(np.int64), (keys % size) / model.vocabulary
-    if grams:
-        yield from _packed(keys, counts, first * parts // (model.size(len(grams) + 1) + 1))
-        return
-    # The starts of texts follow all other pairs and take parts of their own.
-    part = parts + np.floor(second * max(1, parts // 500)).astype(np.int64)
-    edges = np.searchsorted(first, words.starts)
-    for i, (a, b) in enumerate(zip(edges, edges[1:])):
-        held = first[a:b] - words.starts[i]
-        tokens_before = before[words.parts[i].part] + sums[i][held] + second[a:b] * words.values[i][held]
-        part[a:b] = np.minimum(tokens_before / model.tokens * parts, parts - 1)
-    yield from _packed(keys, counts, part)
+    size = np.uint64(model.vocabulary)
+
+    def found() -> Iterator[np.ndarray]:
+        for _, tokens, lengths in _token_blocks(batches, "text"):
+            last = rank = _find(words, tokens)[0]
+            for length, array in enumerate(grams, 1):
+                rank = _find(array, _keys(_before(rank, lengths, model.size(length)), last, model.vocabulary))[0]
+            yield _keys(_before(rank, lengths, model.size(len(grams) + 1)), last, model.vocabulary)
+
+    for keys, counts in _counted(found()):
+        first = (keys // size).astype(np.int64)
+        if grams:
+            yield from _packed(keys, counts, first * parts // (model.size(len(grams) + 1) + 1))
+            continue
+        second = (keys % size) / model.vocabulary
+        # The starts of texts follow all other pairs and take parts of their own.
+        part = parts + np.floor(second * max(1, parts // 500)).astype(np.int64)
+        edges = np.searchsorted(first, words.starts)
+        for i, (a, b) in enumerate(zip(edges, edges[1:])):
+            held = first[a:b] - words.starts[i]
+            tokens_before = before[words.parts[i].part] + sums[i][held] + second[a:b] * words.values[i][held]
+            part[a:b] = np.minimum(tokens_before / model.tokens * parts, parts - 1)
+        yield from _packed(keys, counts, part)
 
 
 def _pack_statistics(batches: Iterator[pa.RecordBatch], model: Model, length: int, width: int, above: int) -> Iterator[pa.RecordBatch]:
@@ -443,22 +446,25 @@ def _pack_statistics(batches: Iterator[pa.RecordBatch], model: Model, length: in
     starts = dict(zip((p.part for p in longer), np.cumsum([0, *(p.size for p in longer)]).tolist(), strict=False))
     for batch in batches:
         for part in batch.column(0).to_pylist():
-            keys = _HalfKeys(model.folder, f"grams{length + 1}.{part}").all()
-            if above:
-                ranks = np.arange(starts[part], starts[part] + len(keys))
-                counts = _statistics(model.folder, length + 1, above)(ranks)[:, 0].astype(np.int64)
-            else:
-                counts = _SmallCounts(model.folder, f"gram_counts{length + 1}.{part}").all()
-            first = keys // np.uint64(model.vocabulary)
-            found = [np.unique(_endings(keys, length + 1, model, grams).astype(np.uint64), return_counts=True)]
-            found += [np.unique(first[np.minimum(counts, 3) == n], return_counts=True) for n in (1, 2, 3)]
-            found.append(_merge([first], [counts]))
-            for kind, (word, n) in enumerate(found):
-                for rows in _packed(word, n, (word // np.uint64(width)).astype(np.int64)):
-                    yield pa.RecordBatch.from_arrays(
-                        [rows.column(0), pa.array([kind] * rows.num_rows, pa.int32()), *rows.columns[1:]],
-                        names=["part", "kind", "keys", "counts"],
-                    )
+            array = _HalfKeys(model.folder, f"grams{length + 1}.{part}")
+            how_often = _SmallCounts(model.folder, f"gram_counts{length + 1}.{part}")
+            for start in range(0, len(array), _KEYS_AT_ONCE):
+                at = np.arange(start, min(start + _KEYS_AT_ONCE, len(array)))
+                keys = array[at]
+                if above:
+                    counts = _statistics(model.folder, length + 1, above)(starts[part] + at)[:, 0].astype(np.int64)
+                else:
+                    counts = how_often[at]
+                first = keys // np.uint64(model.vocabulary)
+                found = [np.unique(_endings(keys, length + 1, model, grams).astype(np.uint64), return_counts=True)]
+                found += [np.unique(first[np.minimum(counts, 3) == n], return_counts=True) for n in (1, 2, 3)]
+                found.append(_merge([first], [counts]))
+                for kind, (word, n) in enumerate(found):
+                    for rows in _packed(word, n, (word // np.uint64(width)).astype(np.int64)):
+                        yield pa.RecordBatch.from_arrays(
+                            [rows.column(0), pa.array([kind] * rows.num_rows, pa.int32()), *rows.columns[1:]],
+                            names=["part", "kind", "keys", "counts"],
+                        )
 
 
 def _write_statistics(table: pa.Table, folder: str, length: int, width: int) -> pa.Table:

@@ -438,6 +438,23 @@ def test_language_model_equals_a_plain_one(spark, order):
         assert r.score == pytest.approx(plain(r.text)), r.text
 
 
+def test_language_model_ships_counts_before_its_input_ends():
+    read = []
+
+    def batches():
+        for i in range(12):
+            read.append(i)
+            text = " ".join(map(str, range(i * 100_000, (i + 1) * 100_000)))
+            yield pa.RecordBatch.from_arrays([pa.array([text])], names=["text"])
+
+    rows = language_model._pack_words(batches(), language_model._spread(1 << 64, 1))
+    first = next(rows)
+    assert len(read) < 12
+    counts = [language_model._unpack(pa.Table.from_batches([r])) for r in (first, *rows)]
+    keys, counts = language_model._merge(*map(list, zip(*counts, strict=True)))
+    assert len(keys) == 1_200_001 and counts.sum() == 1_200_012
+
+
 def test_stored_counts_and_keys_come_back_whole(tmp_path):
     rng = np.random.default_rng(1)
     counts = rng.choice([0, 1, 2, 254, 255, 256, 10**12], 1000)
