@@ -12,9 +12,10 @@ of a few tokens, rounded up, which keeps the program small.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +27,37 @@ from clotwatch.llm.tables import written
 
 _PIECES = "id {}, start long, length int, steps int, ids_crc32 long, doc_tokens long, part int, place long"
 _CACHED_WORDS = 1_000_000
-#: How byte-level vocabularies write a blank.
-_BLANK = "\u0120"
+#: How byte-level vocabularies write the bytes that have no letter or sign of their own.
+_BYTES = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
+#: Characters that all Unicode versions sort alike into letters, digits, white space and others; "_" is left out.
+_PLAIN = re.compile("[\\t\\n\\r -^`-~\u00a1-\u00b1\u00b4-\u00b8\u00ba\u00bb\u00bf-\u052f\u2010-\u2027\u2030-\u205e]*")
+#: How byte-level vocabularies part such characters; no token crosses two parts.
+_PARTS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d]+| ?\d+| ?[^\s\w]+|\s+(?!\S)|\s+")
+_LONE_BLANK = re.compile(r"(?<=\S) (?=\S)")
 _ENCODERS: dict[str, Encoder] = {}
 
 
+class _Remembered(dict):
+    """Token ids by text, found when first asked for; all are forgotten once they are too many."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        self._find = find
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self._find(text)
+        if len(self) >= _CACHED_WORDS:
+            self.clear()
+        self[text] = ids
+        return ids
+
+
 class Encoder:
     """Token ids as little-endian bytes, remembering the words it has seen.
 
     Byte-level vocabularies split a text at least before every single blank
     between two words, so each word with its blank can be encoded on its own.
+    A new word is put together from its parts, such as letters and the full
+    stop behind them, most of which are known.
     """
 
     def __init__(self, path: str):
@@ -43,28 +65,38 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        vocabulary = self._tokenizer.get_vocab()
-        self._after_blank = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self._after_blank[[i for token, i in vocabulary.items() if token.startswith(_BLANK)]] = True
-        self._known: dict[str, bytes] = {}
+        self._tokens = self._tokenizer.model.tokenize
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._parts, self._words = _Remembered(self._part), _Remembered(self._word)
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def _part(self, part: str) -> bytes:
+        tokens = self._tokens(part.encode().decode("latin-1").translate(_BYTES))
+        return b"".join([token.id.to_bytes(4, "little") for token in tokens])
+
+    def _ids(self, text: str) -> bytes:
+        if _PLAIN.fullmatch(text):
+            return b"".join(map(self._parts.__getitem__, _PARTS.findall(text)))
+        return self._whole(text)
 
-    def _ids(self, text: str) -> np.ndarray:
-        found = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(found[0].ids, dtype="<u4")
+    def _word(self, word: str) -> bytes:
+        if word.strip() != word or not word:
+            raise KeyError(word)  # blanks beside other white space belong together
+        return self._ids(" " + word)
 
     def encode(self, text: str) -> bytes:
+        if any(token in text for token in self._added):
+            return self._whole(text)
         first, *rest = text.split(" ")
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        new = list(set(rest).difference(self._known))
-        if first[-1:].isspace() or "" in new or list(map(str.strip, new)) != new:
-            return self._ids(text).tobytes()  # blanks beside other white space belong together
-        if new:
-            ids = self._ids(" " + " ".join(new))
-            found, starts = ids.tobytes(), (4 * np.flatnonzero(self._after_blank[ids])).tolist()
-            stops = [*starts[1:], len(found)]
-            self._known.update(zip(new, map(found.__getitem__, map(slice, starts, stops)), strict=True))
-        return self._ids(first).tobytes() + b"".join(map(self._known.__getitem__, rest))
+        try:
+            if not first[-1:].isspace():
+                return self._ids(first) + b"".join(map(self._words.__getitem__, rest))
+        except KeyError:
+            pass
+        first, *rest = _LONE_BLANK.split(text)
+        return self._ids(first) + b"".join([self._ids(" " + word) for word in rest])
 
 
 def pack_documents(

@@ -163,6 +163,28 @@ def test_packed_pieces_cover_every_token_once(spark, texts):
     assert packing.pack_documents(spark.createDataFrame([], SCHEMA), path).count() == 0
 
 
+def test_new_words_are_put_together_from_known_parts():
+    encoder = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder.encode("a river and a stone")
+    asked, tokens = [], encoder._tokens
+    encoder._tokens = lambda part: asked.append(part) or tokens(part)
+    encoder.encode("a river, a stone. and, stone, river.")
+    assert asked == [",", "."]
+
+
+def test_words_encoded_from_parts_have_the_ids_of_the_whole_text():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, tokenizer = packing.Encoder(path), Tokenizer.from_file(path)
+    plain = [c for c in map(chr, range(0x2100)) if packing._PLAIN.fullmatch(c)]
+    odd = ["", " ", "a ", " a", "a  b", "a \nb", "\na b", "a\n b", "a\n\n\nb  \n\n  c   d", "a b \n\n", "x\u00a0: y", "a_b _ c",
+           "x<|endoftext|> y", "don't we'll 'tis l'eau 12ab \u00b2 \u4e00\u4e8c, \u3002"]
+    for text in odd + [f"a{c}b {c}1{c}. '{c}{c} {c}" for c in plain]:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text) == np.array(ids, "<u4").tobytes(), text
+
+
 def test_patterns_use_every_piece_and_waste_little():
     rng = np.random.default_rng(2)
     sizes = rng.integers(1, 65, 20_000)
