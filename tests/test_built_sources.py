@@ -9,7 +9,7 @@ import pytest
 
 from clotwatch import queries
 from clotwatch.config import ScreeningConfig
-from clotwatch.sources.reader import read_table
+from clotwatch.sources.reader import Sources, read_table
 from clotwatch.sources.schemas import COLUMNS, SCHEMAS, TABLES
 from clotwatch.streaming.lab_latest import compact, latest_results, run_lab_latest_stream
 
@@ -103,6 +103,16 @@ def _report(spark, folder, config=SITE, **changes):
     return [r.asDict() for r in found]
 
 
+def test_runs_of_several_days_read_each_patient_fact_once(spark, tmp_path, monkeypatch):
+    folder, read, table = write_sources(spark, tmp_path, **PATIENT), [], Sources.table
+    monkeypatch.setattr(Sources, "table", lambda self, name: read.append((self.location, name)) or table(self, name))
+    found = queries.screening_report_daily_rerun(spark, folder, SITE, n_days=3).collect()
+    assert sorted(r.run_date for r in found) == [date(2026, 3, 16), date(2026, 3, 17), DAY]
+    (last,) = [r.asDict() for r in found if r.run_date == DAY]
+    assert {k: last[k] for k in EXPECTED} == EXPECTED
+    assert [read.count((folder, name)) for name in ("lab_results", "vitals", "encounters", "diagnosis_events")] == [1] * 4
+
+
 def test_report_of_a_patient_worked_out_by_hand(spark, tmp_path):
     (row,) = _report(spark, tmp_path)
     assert {k: row[k] for k in EXPECTED} == EXPECTED
