@@ -16,6 +16,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from clotwatch.llm.tables import written
 
 _PIECES = "id {}, start long, length int, steps int, ids_crc32 long, doc_tokens long, part int, place long"
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 1_300_000
 #: How byte-level vocabularies write the bytes that have no letter or sign of their own.
 _BYTES = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 #: Characters that all Unicode versions sort alike into letters, digits, white space and others; "_" is left out.
@@ -74,7 +75,7 @@ class Encoder:
 
     def _part(self, part: str) -> bytes:
         tokens = self._tokens(part.encode().decode("latin-1").translate(_BYTES))
-        return b"".join([token.id.to_bytes(4, "little") for token in tokens])
+        return pack(f"<{len(tokens)}I", *[token.id for token in tokens])
 
     def _ids(self, text: str) -> bytes:
         if _PLAIN.fullmatch(text):
@@ -82,9 +83,15 @@ class Encoder:
         return self._whole(text)
 
     def _word(self, word: str) -> bytes:
-        if word.strip() != word or not word:
+        """The ids of a word and the blank before it."""
+        if not word or word[0].isspace() or word[-1].isspace():
             raise KeyError(word)  # blanks beside other white space belong together
-        return self._ids(" " + word)
+        if not _PLAIN.fullmatch(word):
+            return self._whole(" " + word)
+        first, *rest = _PARTS.findall(" " + word)
+        if not rest:
+            return self._part(first)
+        return self._words[first[1:]] + b"".join(map(self._parts.__getitem__, rest))
 
     def encode(self, text: str) -> bytes:
         if any(token in text for token in self._added):
