@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import gzip
 import hashlib
 import math
@@ -185,6 +186,38 @@ def test_words_encoded_from_parts_have_the_ids_of_the_whole_text():
         assert encoder.encode(text) == np.array(ids, "<u4").tobytes(), text
 
 
+def test_workers_forget_words_once_they_turn_to_another_job(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rows = spark.createDataFrame([(i, f"word{i} " * 20) for i in range(400)], "doc_id long, text string").repartition(8)
+    assert packing.pack_documents(rows, path).count() == 400
+
+    def remembered(batches):
+        for _ in batches:
+            gc.collect()
+            yield pa.RecordBatch.from_pydict({"n": [sum(isinstance(x, packing.Encoder) for x in gc.get_objects())]})
+
+    assert {r.n for r in rows.select("doc_id").mapInArrow(remembered, "n long").collect()} == {0}
+
+
+def test_words_in_use_are_kept_when_others_are_forgotten(monkeypatch):
+    monkeypatch.setattr(packing, "_CACHED_WORDS", 10)
+    encoder = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    asked, tokens = Counter(), encoder._tokens
+    encoder._tokens = lambda part: asked.update([part]) or tokens(part)
+    for i in range(100):
+        encoder.encode(f"start river word{chr(97 + i % 26)}{chr(97 + i // 26)}")
+    assert asked["\u0120river"] == 1
+    assert len(encoder._words) <= 10
+
+
+def test_rows_of_many_texts_leave_in_small_batches():
+    rng = random.Random(8)
+    texts = pa.array([_words(rng, 3000, 10**6) for _ in range(900)])
+    rows = pa.RecordBatch.from_arrays([pa.array(range(900)), pa.array(range(900)), texts], names=["rank", "text_key", "text"])
+    sizes = [b.num_rows for b in repeats._runs(iter([rows]), 50, 16)]
+    assert len(sizes) > 1 and max(sizes) < 101_000
+
+
 def test_patterns_use_every_piece_and_waste_little():
     rng = np.random.default_rng(2)
     sizes = rng.integers(1, 65, 20_000)
